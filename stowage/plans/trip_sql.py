@@ -225,10 +225,3 @@ SELECT vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, t
        source_year, source_month
 FROM valid
 """
-
-MISSING_FACT_MONTHS_SQL = TRIP_CTES + """
-SELECT DISTINCT source_year, source_month FROM raw
-EXCEPT
-SELECT DISTINCT source_year, source_month FROM valid WHERE source_year = 2015
-ORDER BY 1, 2
-"""

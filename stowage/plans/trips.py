@@ -146,12 +146,14 @@ def delivered_trips(first: DataFrame, later: DataFrame) -> DataFrame:
     return latest_deliveries(first, later, FILE_COLUMN)
 
 
-def conform_raw(delivered: DataFrame) -> DataFrame:
-    """Delivered rows shaped as the raw table (see ``RAW_TYPES``)."""
-    kept = delivered.select(*SOURCE_COLUMNS, FILE_COLUMN)
-    kept = add_file_lineage(nans_to_nulls(kept), FILE_COLUMN)
+def conform_raw(delivered: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """Delivered rows shaped as the raw table (see ``RAW_TYPES``); ``carry``
+    columns (lower-case names) are passed through after them."""
+    carry = carry or []
+    kept = delivered.select(*SOURCE_COLUMNS, FILE_COLUMN, *carry)
+    kept = add_file_lineage(nans_to_nulls(kept, SOURCE_COLUMNS), FILE_COLUMN)
     conformed = cast_columns(normalize_names(kept), RAW_TYPES)
-    return conformed.select(*RAW_COLUMNS)
+    return conformed.select(*RAW_COLUMNS, *carry)
 
 
 def raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,14 +166,16 @@ def valid_trips(raw: DataFrame) -> DataFrame:
     return keep_passing(raw, TRIP_RULES)
 
 
-def fact_trips(valid: DataFrame) -> DataFrame:
+def fact_trips(valid: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Fact-shaped rows of valid raw trips, carrying natural codes.
 
     Codes are rounded half to even to int (``vendor_id``, ``payment_id``,
     ``pickup_id``, ``dropoff_id``); measures are the raw floats widened to
-    double; the passenger count is rounded half to even.
+    double; the passenger count is rounded half to even.  ``carry`` columns
+    are passed through unchanged.
     """
     return valid.select(
+        *(carry or []),
         to_int_half_even("vendorid").alias("vendor_id"),
         to_int_half_even("payment_type").alias("payment_id"),
         to_int_half_even("pulocationid").alias("pickup_id"),
