@@ -21,10 +21,19 @@ _RAW_NUMBERS = [
 ]
 
 
+def nan_test(expr: str) -> str:
+    """SQL true when ``expr`` is NaN.
+
+    Compared as text: DuckDB folds ``isnan`` on Parquet columns to false using
+    the files' min/max statistics, which leave NaN out.
+    """
+    return f"lower(CAST({expr} AS VARCHAR)) IN ('nan', '-nan')"
+
+
 def _raw_number(name: str, floating: bool) -> str:
     value = f"CAST({name} AS DOUBLE)"
     if floating:
-        value = f"CASE WHEN isnan(CAST({name} AS DOUBLE)) THEN NULL ELSE CAST({name} AS DOUBLE) END"
+        value = f"CASE WHEN {nan_test(name)} THEN NULL ELSE CAST({name} AS DOUBLE) END"
     return f"CAST({value} AS FLOAT) AS {name.lower()}"
 
 
@@ -225,3 +234,244 @@ SELECT vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, t
        source_year, source_month
 FROM valid
 """
+
+# ---------------------------------------------------------------------------
+# Landed files, staging and zones
+
+SCAN_MONTHLY_TRIPS_SQL = """
+SELECT CAST(VendorID AS TINYINT) AS VendorID, tpep_pickup_datetime, tpep_dropoff_datetime,
+       CAST(CASE WHEN lower(CAST(passenger_count AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE passenger_count END AS FLOAT) AS passenger_count,
+       CAST(CASE WHEN lower(CAST(trip_distance AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE trip_distance END AS FLOAT) AS trip_distance,
+       CAST(CASE WHEN lower(CAST(RatecodeID AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE RatecodeID END AS FLOAT) AS RatecodeID,
+       CAST(PULocationID AS FLOAT) AS PULocationID, CAST(DOLocationID AS FLOAT) AS DOLocationID,
+       CAST(payment_type AS FLOAT) AS payment_type,
+       CAST(CASE WHEN lower(CAST(fare_amount AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE fare_amount END AS FLOAT) AS fare_amount,
+       CAST(CASE WHEN lower(CAST(tip_amount AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE tip_amount END AS FLOAT) AS tip_amount,
+       CAST(CASE WHEN lower(CAST(tolls_amount AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE tolls_amount END AS FLOAT) AS tolls_amount,
+       CAST(CASE WHEN lower(CAST(total_amount AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE total_amount END AS FLOAT) AS total_amount,
+       CAST(regexp_extract(delivery_file, '(\\d{4})-(\\d{2})\\.[A-Za-z0-9]+$', 1) AS SMALLINT) AS source_year,
+       CAST(regexp_extract(delivery_file, '(\\d{4})-(\\d{2})\\.[A-Za-z0-9]+$', 2) AS TINYINT) AS source_month
+FROM taxi_trips
+WHERE CAST(regexp_extract(delivery_file, '(\\d{4})-(\\d{2})\\.[A-Za-z0-9]+$', 1) AS INTEGER) BETWEEN 2015 AND 2017
+"""
+
+UNION_DELIVERIES_SQL = """
+SELECT CAST(VendorID AS BIGINT) AS VendorID, tpep_pickup_datetime, tpep_dropoff_datetime,
+       CAST(passenger_count AS DOUBLE) AS passenger_count, trip_distance, CAST(RatecodeID AS DOUBLE) AS RatecodeID,
+       store_and_fwd_flag, PULocationID, DOLocationID, payment_type, fare_amount, extra, mta_tax, tip_amount,
+       tolls_amount, improvement_surcharge, total_amount, delivery_file, CAST(NULL AS DOUBLE) AS airport_fee
+FROM taxi_trips
+UNION ALL
+SELECT CAST(VendorID AS BIGINT), tpep_pickup_datetime, tpep_dropoff_datetime,
+       CAST(passenger_count AS DOUBLE), trip_distance, CAST(RatecodeID AS DOUBLE),
+       store_and_fwd_flag, PULocationID, DOLocationID, payment_type, fare_amount, extra, mta_tax, tip_amount,
+       tolls_amount, improvement_surcharge, total_amount, delivery_file, airport_fee
+FROM trip_resends
+"""
+
+SKIPPED_MONTHS_SQL = """
+WITH spine AS (
+    SELECT y AS year, m AS month FROM range(2015, 2018) t(y), range(1, 13) s(m)
+), landed AS (
+    SELECT DISTINCT CAST(regexp_extract(delivery_file, '(\\d{4})-(\\d{2})\\.[A-Za-z0-9]+$', 1) AS INTEGER) AS year,
+                    CAST(regexp_extract(delivery_file, '(\\d{4})-(\\d{2})\\.[A-Za-z0-9]+$', 2) AS INTEGER) AS month
+    FROM taxi_trips
+)
+SELECT printf('%04d-%02d', year, month) AS label, CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month,
+       'missing' AS reason
+FROM spine WHERE (year, month) NOT IN (SELECT (year, month) FROM landed)
+"""
+
+PREVIEW_ROWS_SQL = """
+SELECT * FROM taxi_trips
+ORDER BY tpep_pickup_datetime NULLS FIRST, VendorID NULLS FIRST, tpep_dropoff_datetime NULLS FIRST,
+         passenger_count NULLS FIRST, trip_distance NULLS FIRST, RatecodeID NULLS FIRST,
+         store_and_fwd_flag NULLS FIRST, PULocationID NULLS FIRST, DOLocationID NULLS FIRST,
+         payment_type NULLS FIRST, fare_amount NULLS FIRST, extra NULLS FIRST, mta_tax NULLS FIRST,
+         tip_amount NULLS FIRST, tolls_amount NULLS FIRST, improvement_surcharge NULLS FIRST,
+         total_amount NULLS FIRST, delivery_file NULLS FIRST
+LIMIT 5
+"""
+
+SNAPSHOT_LOAD_TRIPS_SQL = """
+SELECT VendorID AS vendor_id, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance,
+       RatecodeID AS rate_code_id, store_and_fwd_flag, PULocationID AS pu_location_id,
+       DOLocationID AS do_location_id, payment_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount,
+       improvement_surcharge, total_amount, delivery_file
+FROM taxi_trips
+"""
+
+_STAGED = """
+staged AS (
+    SELECT CAST(round_even(CAST(VendorID AS DOUBLE), 0) AS INTEGER) AS vendor_id,
+           tpep_pickup_datetime AS pickup_ts, tpep_dropoff_datetime AS dropoff_ts,
+           CAST(round_even(CASE WHEN lower(CAST(passenger_count AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE passenger_count END, 0) AS INTEGER) AS passengers_count,
+           CAST(CASE WHEN lower(CAST(trip_distance AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE trip_distance END AS DECIMAL(10,2)) AS trip_distance,
+           CAST(round_even(CAST(PULocationID AS DOUBLE), 0) AS INTEGER) AS pickup_location,
+           CAST(round_even(CAST(DOLocationID AS DOUBLE), 0) AS INTEGER) AS dropoff_location,
+           CAST(round_even(CASE WHEN lower(CAST(RatecodeID AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE RatecodeID END, 0) AS INTEGER) AS rate_code_id,
+           CAST(round_even(CAST(payment_type AS DOUBLE), 0) AS INTEGER) AS payment_type,
+           CAST(CASE WHEN lower(CAST(fare_amount AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE fare_amount END AS DECIMAL(10,2)) AS fare_amount,
+           CAST(CASE WHEN lower(CAST(tip_amount AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE tip_amount END AS DECIMAL(10,2)) AS tip_amount,
+           CAST(CASE WHEN lower(CAST(tolls_amount AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE tolls_amount END AS DECIMAL(10,2)) AS tolls_amount,
+           CAST(CASE WHEN lower(CAST(total_amount AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE total_amount END AS DECIMAL(10,2)) AS total_amount,
+           date_diff('microsecond', tpep_pickup_datetime, tpep_dropoff_datetime) / 60000000.0 AS trip_duration_minutes
+    FROM delivered
+),
+zones AS (
+    SELECT CAST(LocationID AS INTEGER) AS location_id,
+           CASE WHEN Borough IN ('NA', 'N/A') THEN NULL ELSE Borough END AS borough,
+           CASE WHEN Zone IN ('NA', 'N/A') THEN NULL ELSE Zone END AS zone_name,
+           CASE WHEN service_zone IN ('NA', 'N/A') THEN NULL ELSE service_zone END AS service_zone
+    FROM taxi_zones
+),
+zoned AS (
+    SELECT s.*, pz.zone_name AS pickup_location_name, dz.zone_name AS dropoff_location_name,
+           pz.borough AS pickup_borough, dz.borough AS dropoff_borough
+    FROM staged s
+    JOIN zones pz ON s.pickup_location = pz.location_id
+    JOIN zones dz ON s.dropoff_location = dz.location_id
+    WHERE s.passengers_count IS NOT NULL
+)
+"""
+
+_DELIVERED_ONLY = TRIP_CTES[: TRIP_CTES.index("raw AS (")].rstrip().rstrip(",")
+ZONE_CTES = _DELIVERED_ONLY + ",\n" + _STAGED
+
+STAGE_TRIPS_SQL = ZONE_CTES + "SELECT * FROM staged\n"
+
+STAGE_ZONES_SQL = ZONE_CTES + "SELECT * FROM zones\n"
+
+LOAD_ZONES_SQL = """
+SELECT LocationID AS locationid,
+       CASE WHEN Borough IN ('NA', 'N/A') THEN NULL ELSE Borough END AS borough,
+       CASE WHEN Zone IN ('NA', 'N/A') THEN NULL ELSE Zone END AS _zone,
+       CASE WHEN service_zone IN ('NA', 'N/A') THEN NULL ELSE service_zone END AS service_zone
+FROM taxi_zones
+"""
+
+BUILD_ZONED_TRIPS_SQL = ZONE_CTES + """
+SELECT vendor_id, pickup_ts, dropoff_ts, passengers_count, trip_distance, pickup_location, dropoff_location,
+       rate_code_id, payment_type, fare_amount, tip_amount, tolls_amount, total_amount, trip_duration_minutes,
+       pickup_location_name, dropoff_location_name
+FROM zoned
+"""
+
+CHECK_ZONED_NOT_NULL_SQL = ZONE_CTES + """
+, counts AS (
+    SELECT COUNT(*) FILTER (WHERE pickup_ts IS NULL) AS a, COUNT(*) FILTER (WHERE dropoff_ts IS NULL) AS b,
+           COUNT(*) FILTER (WHERE pickup_location IS NULL) AS c, COUNT(*) FILTER (WHERE passengers_count IS NULL) AS d
+    FROM zoned
+)
+SELECT 'pickup_ts' AS column_name, a AS failing_rows, a = 0 AS passed FROM counts
+UNION ALL SELECT 'dropoff_ts', b, b = 0 FROM counts
+UNION ALL SELECT 'pickup_location', c, c = 0 FROM counts
+UNION ALL SELECT 'passengers_count', d, d = 0 FROM counts
+"""
+
+CHECK_PICKUP_ZONE_RELATIONSHIP_SQL = ZONE_CTES + """
+SELECT pickup_location, COUNT(*) AS failing_rows
+FROM staged
+WHERE pickup_location IS NOT NULL AND pickup_location NOT IN (SELECT location_id FROM zones WHERE location_id IS NOT NULL)
+GROUP BY 1
+"""
+
+CHECK_PASSENGER_ACCEPTED_VALUES_SQL = ZONE_CTES + """
+SELECT passengers_count, COUNT(*) AS failing_rows
+FROM zoned
+WHERE passengers_count IS NOT NULL AND passengers_count NOT BETWEEN 0 AND 10
+GROUP BY 1
+"""
+
+BOROUGH_FLOW_MATRIX_SQL = ZONE_CTES + """
+SELECT pickup_borough, dropoff_borough, COUNT(*) AS trips, AVG(trip_duration_minutes) AS avg_duration_minutes,
+       CAST(SUM(CAST(total_amount AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS revenue
+FROM zoned GROUP BY 1, 2
+"""
+
+# ---------------------------------------------------------------------------
+# Raw loads
+
+_RAW_SELECT = """
+SELECT vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance, ratecodeid,
+       pulocationid, dolocationid, payment_type, fare_amount, tip_amount, tolls_amount, total_amount,
+       source_year, source_month
+"""
+
+INGEST_RAW_TRIPS_SQL = TRIP_CTES + _RAW_SELECT + "FROM raw WHERE source_year BETWEEN 2015 AND 2017\n"
+
+RELOAD_REVISED_MONTHS_SQL = TRIP_CTES + _RAW_SELECT + """
+FROM raw WHERE (source_year, source_month) IN (
+    SELECT DISTINCT (CAST(regexp_extract(delivery_file, '(\\d{4})-(\\d{2})\\.[A-Za-z0-9]+$', 1) AS INTEGER),
+                     CAST(regexp_extract(delivery_file, '(\\d{4})-(\\d{2})\\.[A-Za-z0-9]+$', 2) AS INTEGER))
+    FROM trip_resends)
+"""
+
+RESUME_MONTH_PLAN_SQL = """
+WITH stored AS (
+    SELECT CAST(regexp_extract(delivery_file, '(\\d{4})-(\\d{2})\\.[A-Za-z0-9]+$', 1) AS INTEGER) AS y,
+           CAST(regexp_extract(delivery_file, '(\\d{4})-(\\d{2})\\.[A-Za-z0-9]+$', 2) AS INTEGER) AS m, COUNT(*) AS n
+    FROM taxi_trips GROUP BY 1, 2
+), incoming AS (
+    SELECT CAST(regexp_extract(delivery_file, '(\\d{4})-(\\d{2})\\.[A-Za-z0-9]+$', 1) AS INTEGER) AS y,
+           CAST(regexp_extract(delivery_file, '(\\d{4})-(\\d{2})\\.[A-Za-z0-9]+$', 2) AS INTEGER) AS m, COUNT(*) AS n
+    FROM trip_resends GROUP BY 1, 2
+), joined AS (
+    SELECT i.y, i.m, coalesce(s.n, 0) AS stored_rows, i.n AS incoming_rows
+    FROM incoming i LEFT JOIN stored s ON i.y = s.y AND i.m = s.m
+)
+SELECT y AS source_year, m AS source_month, stored_rows, incoming_rows,
+       CASE WHEN stored_rows = 0 THEN 'fresh' WHEN stored_rows >= incoming_rows THEN 'skip' ELSE 'resume' END AS action,
+       CASE WHEN stored_rows >= incoming_rows AND stored_rows > 0 THEN stored_rows ELSE incoming_rows END AS rows_after
+FROM joined
+"""
+
+BACKFILL_TRIPS_SQL = TRIP_CTES + """
+, r AS (SELECT source_year, source_month, COUNT(*) AS raw_rows FROM raw WHERE source_year BETWEEN 2015 AND 2017 GROUP BY 1, 2),
+f AS (SELECT source_year, source_month, COUNT(*) AS fact_rows FROM valid WHERE source_year BETWEEN 2015 AND 2017 GROUP BY 1, 2)
+SELECT r.source_year, r.source_month, r.raw_rows, coalesce(f.fact_rows, 0) AS fact_rows
+FROM r LEFT JOIN f USING (source_year, source_month)
+"""
+
+CHECK_SOURCE_READY_SQL = TRIP_CTES + """
+SELECT TRUE AS table_exists, COUNT(*) AS row_count, COUNT(*) > 0 AS ready FROM raw WHERE source_year BETWEEN 2015 AND 2017
+"""
+
+QUARANTINE_REJECTED_TRIPS_SQL = TRIP_CTES + """
+, flagged AS (
+    SELECT vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance, ratecodeid,
+           pulocationid, dolocationid, payment_type, fare_amount, tip_amount, tolls_amount, total_amount,
+           source_year, source_month,
+           list_filter([
+               CASE WHEN NOT coalesce(trip_distance > 0 AND trip_distance <= 100, FALSE) THEN 'distance' END,
+               CASE WHEN NOT coalesce(fare_amount > 0 AND fare_amount <= 500, FALSE) THEN 'fare' END,
+               CASE WHEN NOT coalesce(total_amount > 0 AND total_amount <= 500, FALSE) THEN 'total' END,
+               CASE WHEN NOT coalesce(passenger_count BETWEEN 1 AND 6, FALSE) THEN 'passengers' END,
+               CASE WHEN NOT coalesce(tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL
+                                      AND tpep_dropoff_datetime > tpep_pickup_datetime, FALSE) THEN 'timestamps' END,
+               CASE WHEN NOT coalesce(date_diff('microsecond', tpep_pickup_datetime, tpep_dropoff_datetime) / 60000000.0
+                                      BETWEEN 1 AND 180, FALSE) THEN 'duration' END
+           ], lambda x: x IS NOT NULL) AS reasons
+    FROM raw WHERE source_year BETWEEN 2015 AND 2017
+)
+SELECT * FROM flagged WHERE len(reasons) > 0
+"""
+
+# ---------------------------------------------------------------------------
+# Passenger manifest
+
+UPPER_MEDIAN_SQL = """
+WITH v AS (
+    SELECT 'Age' AS column_name, CAST(Age AS DOUBLE) AS x FROM passengers WHERE Age IS NOT NULL AND NOT lower(CAST(Age AS VARCHAR)) IN ('nan', '-nan')
+    UNION ALL SELECT 'Fare', CAST(Fare AS DOUBLE) FROM passengers WHERE Fare IS NOT NULL AND NOT lower(CAST(Fare AS VARCHAR)) IN ('nan', '-nan')
+    UNION ALL SELECT 'Parch', CAST(Parch AS DOUBLE) FROM passengers WHERE Parch IS NOT NULL
+    UNION ALL SELECT 'Pclass', CAST(Pclass AS DOUBLE) FROM passengers WHERE Pclass IS NOT NULL
+    UNION ALL SELECT 'SibSp', CAST(SibSp AS DOUBLE) FROM passengers WHERE SibSp IS NOT NULL
+    UNION ALL SELECT 'Survived', CAST(Survived AS DOUBLE) FROM passengers WHERE Survived IS NOT NULL
+), ranked AS (
+    SELECT column_name, x, ROW_NUMBER() OVER (PARTITION BY column_name ORDER BY x) - 1 AS pos,
+           COUNT(*) OVER (PARTITION BY column_name) AS n
+    FROM v
+)
+SELECT column_name, x AS upper_median, n AS non_missing FROM ranked WHERE pos = n // 2
+"""
