@@ -67,8 +67,9 @@ def decode(c: Column | str, labels: Mapping[int, str], default: str) -> Column:
 
 
 def month_label(year: Column | str, month: Column | str) -> Column:
-    """``YYYY-MM`` label of a year and month."""
-    return F.format_string("%04d-%02d", _col(year), _col(month))
+    """``YYYY-MM`` label of a year and month; NULL when either is NULL."""
+    y, m = _col(year), _col(month)
+    return F.when(y.isNotNull() & m.isNotNull(), F.format_string("%04d-%02d", y, m))
 
 
 def file_year(c: Column | str, pattern: str = FILE_MONTH_PATTERN) -> Column:
