@@ -27,10 +27,7 @@ Month = tuple[int, int]
 def month_filter(months: list[Month], year_col: str = "source_year", month_col: str = "source_month") -> Column:
     """Predicate selecting the given load months; on partition columns it
     prunes whole partitions at planning time."""
-    cond = F.lit(False)
-    for y, m in months:
-        cond = cond | ((F.col(year_col) == F.lit(y)) & (F.col(month_col) == F.lit(m)))
-    return cond
+    return (F.col(year_col) * 100 + F.col(month_col)).isin([y * 100 + m for y, m in months])
 
 
 def month_counts(df: DataFrame) -> DataFrame:

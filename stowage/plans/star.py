@@ -13,17 +13,17 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.operators import checks
-from stowage.operators.dimensions import max_key, new_members
-from stowage.operators.joins import broadcast_if_small
-from stowage.operators.keys import key_by_position
+from stowage.operators.dimensions import max_key
+from stowage.operators.keys import key_by_position, number_within_groups
 from stowage.plans import reports, trips
 from stowage.plans.raw_load import Month, ingest_raw, load_raw_months, month_filter, reload_revised
 from stowage.plans.warehouse import Warehouse, new_warehouse
-from stowage.settings import ensure_checkpoint_dir
+from stowage.settings import BROADCAST_ROW_LIMIT, ensure_checkpoint_dir
 from stowage.sinks import append_rows, overwrite_partitions, write_clustered
 from stowage.sources.files import table_exists, with_row_position
 
@@ -57,35 +57,65 @@ class StarBuildRefused(RuntimeError):
 
 
 def read_dimension(spark: SparkSession, wh: Warehouse, dim: Dimension) -> DataFrame:
-    path = wh.dimension(dim.name)
-    if table_exists(spark, path):
-        return spark.read.parquet(path)
-    return spark.createDataFrame([], dim.schema())
+    """A stored dimension, or an empty one when it was never written.
 
+    The schema is known, so no file footer is read to infer it."""
+    try:
+        return spark.read.schema(dim.schema()).parquet(wh.dimension(dim.name))
+    except AnalysisException:
+        return spark.createDataFrame([], dim.schema())
+
+
+@dataclass
+class DimensionUpdate:
+    added: dict[str, int]  # members added per dimension
+    sizes: dict[str, int]  # members per dimension after the update
 
-def update_dimensions(spark: SparkSession, wh: Warehouse, raw: DataFrame, names: list[str] | None = None) -> dict[str, int]:
-    """Add unseen codes of ``raw`` to each dimension; returns rows added per dimension.
 
-    The distinct codes of all four dimensions come from one pass over the raw
-    rows; that small result is reused for every dimension.
+def update_dimensions(spark: SparkSession, wh: Warehouse, raw: DataFrame, names: list[str] | None = None) -> DimensionUpdate:
+    """Add unseen codes of ``raw`` to each dimension.
+
+    One plan finds the new members of all four dimensions: the distinct codes
+    of one pass over the raw rows, minus the stored members, numbered above
+    each dimension's largest key.  Only the per-dimension counts reach the
+    driver; each dimension with new members gets one append.
     """
-    codes = reports.dimension_codes(raw).cache()
-    added = {}
+    dims = [d for d in DIMENSIONS if not names or d.name in names]
+    stored = None
+    for dim in dims:
+        part = read_dimension(spark, wh, dim).select(
+            F.lit(dim.name).alias("dimension"), F.col(dim.id_col).alias("code"), F.col(dim.key_col).alias("key")
+        )
+        stored = part if stored is None else stored.unionByName(part)
+    stats = stored.groupBy("dimension").agg(F.max("key").alias("_start"), F.count(F.lit(1)).alias("_size")).collect()
+    before = {r["dimension"]: int(r["_size"]) for r in stats}
+    starts = spark.createDataFrame([(r["dimension"], r["_start"]) for r in stats], "dimension string, _start long")
+    codes = reports.dimension_codes(raw).where(F.col("dimension").isin([d.name for d in dims]))
+    fresh = codes.join(stored.select("dimension", "code"), on=["dimension", "code"], how="left_anti")
+    numbered = number_within_groups(fresh, "dimension", "code", starts, "key").cache()
     try:
-        for dim in DIMENSIONS:
-            if names and dim.name not in names:
-                continue
-            existing = read_dimension(spark, wh, dim)
-            candidates = codes.where(F.col("dimension") == dim.name).select(F.col("code").alias(dim.id_col))
-            fresh = new_members(existing, candidates, dim.id_col, dim.key_col, dim.label, dim.label_col).cache()
-            n = fresh.count()
-            if n:
-                append_rows(fresh, wh.dimension(dim.name))
-            fresh.unpersist()
-            added[dim.name] = n
+        counts = {r["dimension"]: r["n"] for r in numbered.groupBy("dimension").agg(F.count(F.lit(1)).alias("n")).collect()}
+        for dim in dims:
+            if counts.get(dim.name):
+                rows = numbered.where(F.col("dimension") == dim.name)
+                cols = [F.col("key").alias(dim.key_col), F.col("code").alias(dim.id_col)]
+                if dim.label is not None:
+                    cols.append(dim.label(F.col("code")).alias(dim.label_col))
+                append_rows(rows.select(*cols), wh.dimension(dim.name), known_rows=counts[dim.name])
     finally:
-        codes.unpersist()
-    return added
+        numbered.unpersist()
+    added = {d.name: int(counts.get(d.name, 0)) for d in dims}
+    return DimensionUpdate(added=added, sizes={d.name: before.get(d.name, 0) + added[d.name] for d in dims})
+
+
+def dimension_sizes(spark: SparkSession, wh: Warehouse) -> dict[str, int]:
+    """Row count of every dimension, in one job."""
+    parts = None
+    for dim in DIMENSIONS:
+        part = read_dimension(spark, wh, dim).select(F.lit(dim.name).alias("dimension"))
+        parts = part if parts is None else parts.unionByName(part)
+    counted = {r[0]: int(r[1]) for r in parts.groupBy("dimension").count().collect()}
+    return {d.name: counted.get(d.name, 0) for d in DIMENSIONS}
 
 
 def months_of(df: DataFrame) -> list[Month]:
@@ -94,41 +124,67 @@ def months_of(df: DataFrame) -> list[Month]:
     return sorted((int(r[0]), int(r[1])) for r in rows if r[0] is not None and r[1] is not None)
 
 
-def keyed_facts(spark: SparkSession, wh: Warehouse, raw: DataFrame, start_key: int) -> DataFrame:
+def keyed_facts(spark: SparkSession, wh: Warehouse, raw: DataFrame, start_key: int, sizes: dict[str, int] | None = None) -> DataFrame:
     """Fact rows for the valid trips of raw rows carrying ``_file``/``_row``.
 
     Natural codes are swapped for surrogate keys by left joins against the
-    dimensions (a missing or NULL code keeps the row with a NULL key); each
-    dimension is broadcast after its size check.  ``trip_key`` values lie
-    above ``start_key``.
+    dimensions (a missing or NULL code keeps the row with a NULL key).  A
+    dimension is broadcast when its counted size is within the limit, else
+    joined by shuffle.  ``trip_key`` values lie above ``start_key``.
     """
+    sizes = sizes if sizes is not None else dimension_sizes(spark, wh)
     facts = trips.fact_trips(trips.valid_trips(raw), carry=["_file", "_row"])
     for dim in DIMENSIONS:
         lookup = read_dimension(spark, wh, dim).select(F.col(dim.id_col).alias(dim.fact_code), dim.key_col)
-        facts = facts.join(broadcast_if_small(lookup), on=dim.fact_code, how="left")
+        if sizes[dim.name] <= BROADCAST_ROW_LIMIT:
+            lookup = F.broadcast(lookup)
+        facts = facts.join(lookup, on=dim.fact_code, how="left")
     return key_by_position(facts, start_key, "trip_key").select(*trips.FACT_COLUMNS)
 
 
-def fact_rows(spark: SparkSession, wh: Warehouse, months: list[Month], start_key: int) -> DataFrame:
+def fact_rows(spark: SparkSession, wh: Warehouse, months: list[Month], start_key: int, sizes: dict[str, int] | None = None) -> DataFrame:
     """Fact rows for the valid raw trips of ``months``, keyed above ``start_key``."""
     raw = with_row_position(spark.read.parquet(wh.raw_trips)).where(month_filter(months))
-    return keyed_facts(spark, wh, raw, start_key)
+    return keyed_facts(spark, wh, raw, start_key, sizes)
+
+
+def fact_state(spark: SparkSession, wh: Warehouse) -> tuple[list[Month], int]:
+    """Load months present in the fact and its largest ``trip_key`` (0 when
+    empty), from one aggregation with one row per month."""
+    if not table_exists(spark, wh.fact):
+        return [], 0
+    rows = spark.read.parquet(wh.fact).groupBy(*trips.PARTITION_COLUMNS).agg(F.max("trip_key").alias("k")).collect()
+    months = sorted((int(r[0]), int(r[1])) for r in rows)
+    top = max((int(r["k"]) for r in rows if r["k"] is not None), default=0)
+    return months, top
+
+
+def raw_month_counts(spark: SparkSession, wh: Warehouse) -> dict[Month, int] | None:
+    """Rows per load month of the raw table; None when the table is absent."""
+    if not table_exists(spark, wh.raw_trips):
+        return None
+    rows = spark.read.parquet(wh.raw_trips).groupBy(*trips.PARTITION_COLUMNS).count().collect()
+    return {(r[0], r[1]): int(r[2]) for r in rows}
 
 
 def fact_months(spark: SparkSession, wh: Warehouse) -> list[Month]:
-    return months_of(spark.read.parquet(wh.fact)) if table_exists(spark, wh.fact) else []
+    return fact_state(spark, wh)[0]
 
 
 def fact_max_key(spark: SparkSession, wh: Warehouse) -> int:
-    return max_key(spark.read.parquet(wh.fact), "trip_key") if table_exists(spark, wh.fact) else 0
+    return fact_state(spark, wh)[1]
 
 
-def append_fact_months(spark: SparkSession, wh: Warehouse, months: list[Month]) -> list[Month]:
-    """Write fact rows for ``months`` (replacing those month partitions)."""
+def append_fact_months(
+    spark: SparkSession, wh: Warehouse, months: list[Month], start: int | None = None, sizes: dict[str, int] | None = None
+) -> list[Month]:
+    """Write fact rows for ``months`` (replacing those month partitions),
+    keyed above ``start`` (default: the fact's largest key)."""
     if not months:
         return []
-    start = fact_max_key(spark, wh)
-    overwrite_partitions(fact_rows(spark, wh, months, start), wh.fact, trips.PARTITION_COLUMNS)
+    if start is None:
+        start = fact_max_key(spark, wh)
+    overwrite_partitions(fact_rows(spark, wh, months, start, sizes), wh.fact, trips.PARTITION_COLUMNS)
     return months
 
 
@@ -141,13 +197,18 @@ def missing_fact_months(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return raw.join(fact, on=trips.PARTITION_COLUMNS, how="left_anti").orderBy(*trips.PARTITION_COLUMNS)
 
 
-def append_missing_fact_months(spark: SparkSession, wh: Warehouse) -> list[Month]:
+def append_missing_fact_months(
+    spark: SparkSession, wh: Warehouse, raw_months: list[Month] | None = None, sizes: dict[str, int] | None = None
+) -> list[Month]:
     """Add fact rows for raw months the fact lacks; a no-op when there are none.
 
     The month list and the largest key are fixed before the fact is written.
     """
-    missing = [(int(r[0]), int(r[1])) for r in missing_fact_months(spark, wh).collect()]
-    return append_fact_months(spark, wh, missing)
+    if raw_months is None:
+        raw_months = sorted(raw_month_counts(spark, wh) or {})
+    done, top = fact_state(spark, wh)
+    missing = sorted(set(raw_months) - set(done))
+    return append_fact_months(spark, wh, missing, top, sizes)
 
 
 @dataclass
@@ -157,24 +218,26 @@ class StarBuild:
     quality: DataFrame
 
 
-def precheck(spark: SparkSession, wh: Warehouse) -> None:
+def precheck(spark: SparkSession, wh: Warehouse) -> dict[Month, int]:
     """Refuse the build unless the raw table exists, has rows, and every load
-    month's year lies in the allowed range."""
-    ready = checks.source_ready(spark, wh.raw_trips).first()
-    if not ready["ready"]:
-        raise StarBuildRefused(f"raw table not ready: exists={ready['table_exists']} rows={ready['row_count']}")
-    years = reports.check_source_year_range(spark.read.parquet(wh.raw_trips)).first()
-    if not years["passed"]:
-        raise StarBuildRefused(f"{years['failing_months']} load months have a year outside {trips.YEAR_RANGE}")
+    month's year lies in the allowed range.  Returns rows per raw month."""
+    counts = raw_month_counts(spark, wh)
+    if not counts:
+        raise StarBuildRefused(f"raw table not ready: exists={counts is not None} rows=0")
+    lo, hi = trips.YEAR_RANGE
+    bad = [m for m in counts if m[0] is None or not lo <= m[0] <= hi]
+    if bad:
+        raise StarBuildRefused(f"{len(bad)} load months have a year outside {trips.YEAR_RANGE}")
+    return counts
 
 
 def build_star(spark: SparkSession, wh: Warehouse) -> StarBuild:
     """Precheck, update the dimensions, append missing fact months, report fact quality."""
-    precheck(spark, wh)
-    added = update_dimensions(spark, wh, spark.read.parquet(wh.raw_trips))
-    months = append_missing_fact_months(spark, wh)
+    counts = precheck(spark, wh)
+    update = update_dimensions(spark, wh, spark.read.parquet(wh.raw_trips))
+    months = append_missing_fact_months(spark, wh, sorted(counts), update.sizes)
     quality = reports.fact_quality_report(spark.read.parquet(wh.fact), "vendor_key", "payment_key")
-    return StarBuild(added_members=added, added_months=months, quality=quality)
+    return StarBuild(added_members=update.added, added_months=months, quality=quality)
 
 
 def refresh_fact_months(spark: SparkSession, wh: Warehouse, months: list[Month]) -> list[Month]:
@@ -186,8 +249,8 @@ def refresh_fact_months(spark: SparkSession, wh: Warehouse, months: list[Month])
     """
     if not months:
         return []
-    update_dimensions(spark, wh, spark.read.parquet(wh.raw_trips).where(month_filter(months)))
-    return append_fact_months(spark, wh, months)
+    update = update_dimensions(spark, wh, spark.read.parquet(wh.raw_trips).where(month_filter(months)))
+    return append_fact_months(spark, wh, months, sizes=update.sizes)
 
 
 def cluster_fact(spark: SparkSession, wh: Warehouse) -> None:
@@ -196,7 +259,7 @@ def cluster_fact(spark: SparkSession, wh: Warehouse) -> None:
     from the folder being rewritten; rows and keys are unchanged."""
     ensure_checkpoint_dir(spark)
     snapshot = spark.read.parquet(wh.fact).checkpoint(eager=True)
-    write_clustered(snapshot, wh.fact, trips.PARTITION_COLUMNS, ["tpep_pickup_datetime"])
+    write_clustered(snapshot, wh.fact, trips.PARTITION_COLUMNS, ["tpep_pickup_datetime"], ["trip_key"])
 
 
 def quarantine_rejected(spark: SparkSession, wh: Warehouse, months: list[Month] | None = None) -> None:

@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowage.functions import decode, to_int_half_even, wall_minutes
-from stowage.operators.conform import add_file_lineage, cast_columns, nans_to_nulls, normalize_names
+from stowage.functions import decode, file_month, file_year, nan_to_null, to_int_half_even, wall_minutes
 from stowage.operators.rules import Rule, keep_passing
 from stowage.sources.deliveries import latest_deliveries
 
@@ -150,10 +149,15 @@ def conform_raw(delivered: DataFrame, carry: list[str] | None = None) -> DataFra
     """Delivered rows shaped as the raw table (see ``RAW_TYPES``); ``carry``
     columns (lower-case names) are passed through after them."""
     carry = carry or []
-    kept = delivered.select(*SOURCE_COLUMNS, FILE_COLUMN, *carry)
-    kept = add_file_lineage(nans_to_nulls(kept, SOURCE_COLUMNS), FILE_COLUMN)
-    conformed = cast_columns(normalize_names(kept), RAW_TYPES)
-    return conformed.select(*RAW_COLUMNS, *carry)
+    floating = {f.name for f in delivered.schema.fields if f.dataType.typeName() in ("double", "float")}
+    cols = []
+    for name in SOURCE_COLUMNS:
+        value = nan_to_null(name) if name in floating else F.col(name)
+        target = name.lower()
+        cols.append(value.cast(RAW_TYPES[target]).alias(target))
+    cols.append(file_year(FILE_COLUMN).alias("source_year"))
+    cols.append(file_month(FILE_COLUMN).alias("source_month"))
+    return delivered.select(*cols, *carry)
 
 
 def raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,8 +35,19 @@ def overwrite_partitions(
     writer.parquet(path)
 
 
-def append_rows(df: DataFrame, path: str, partition_cols: Sequence[str] = ()) -> None:
-    """Append ``df`` to the Parquet table at ``path``."""
+# Rows per file when a write knows how many rows it holds.
+ROWS_PER_FILE = 1_000_000
+
+
+def append_rows(df: DataFrame, path: str, partition_cols: Sequence[str] = (), known_rows: int | None = None) -> None:
+    """Append ``df`` to the Parquet table at ``path``.
+
+    With ``known_rows`` (a count taken before the write) the rows are spread
+    over one task per ``ROWS_PER_FILE`` rows, so a small append writes one
+    file rather than one per upstream partition.
+    """
+    if known_rows is not None:
+        df = df.repartition(max(1, -(-known_rows // ROWS_PER_FILE)))
     writer = df.write.mode("append")
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
@@ -71,19 +82,22 @@ def write_clustered(
     path: str,
     partition_cols: Sequence[str],
     order_cols: Sequence[str],
+    tiebreak_cols: Sequence[str] = (),
     files_hint: int | None = None,
 ) -> None:
     """Write ``df`` partitioned by ``partition_cols`` with rows ordered by
     ``order_cols`` inside every file.
 
-    A range repartition on the partition and order columns splits each
-    partition into contiguous slices of the order column, so a hot partition
-    spreads over many tasks and each file covers a narrow time range; the
-    Parquet min/max statistics then let range reads skip most row groups.
-    Only the partitions present in ``df`` are replaced.
+    A range repartition on the partition, order and tie-break columns splits
+    each partition into contiguous slices of the order column, so a hot
+    partition spreads over many tasks, and a unique tie-break column keeps
+    even a run of identical order values from landing in one task.  Each file
+    then covers a narrow range, so Parquet min/max statistics let range reads
+    skip most row groups.  Only the partitions present in ``df`` are replaced.
     """
     n = files_hint or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, *partition_cols, *order_cols).sortWithinPartitions(*partition_cols, *order_cols)
+    keys = [*partition_cols, *order_cols, *tiebreak_cols]
+    ordered = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     (
         ordered.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -17,6 +17,7 @@ from pyspark.sql.types import (
     ShortType,
 )
 
+from stowage.operators.joins import join_small
 from stowage.settings import IN_LIST_LIMIT
 
 _INTEGRAL_RANK = {ByteType: 1, ShortType: 2, IntegerType: 3, LongType: 4}
@@ -74,15 +75,18 @@ def latest_deliveries(first: DataFrame, later: DataFrame, file_col: str = "deliv
     """Rows of the latest delivery of each file.
 
     ``later`` holds complete re-deliveries: a file name present there supersedes
-    every ``first`` row carrying that name.  The re-delivered names are one per
-    monthly file, so they are gathered as a list (after checking its size) and
-    the exclusion becomes a scan filter on ``first``; past the limit it is a
-    left anti join instead.
+    every ``first`` row carrying that name.  Re-delivered names number one per
+    monthly file.  Up to ``IN_LIST_LIMIT`` of them become an IN-list filter
+    that reaches the Parquet scan of ``first``; up to ``BROADCAST_ROW_LIMIT``
+    they are broadcast to a left anti join; beyond that the anti join
+    shuffles (adaptive execution splits a file holding many rows).
+
+    ``BROADCAST_ROW_LIMIT`` applies through ``join_small``.
     """
     names = later.select(file_col).where(F.col(file_col).isNotNull()).distinct()
     sample = [r[0] for r in names.limit(IN_LIST_LIMIT + 1).collect()]
     if len(sample) <= IN_LIST_LIMIT:
         kept = first.where(F.col(file_col).isNull() | ~F.col(file_col).isin(sample)) if sample else first
     else:
-        kept = first.join(names, on=file_col, how="left_anti")
+        kept = join_small(first, names, on=file_col, how="left_anti")
     return union_drifting([kept, later])

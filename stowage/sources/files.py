@@ -57,7 +57,7 @@ def table_exists(spark: SparkSession, name_or_path: str) -> bool:
     if "/" not in name_or_path:
         return spark.catalog.tableExists(name_or_path)
     try:
-        spark.read.parquet(name_or_path).schema
+        spark.read.parquet(name_or_path)
         return True
     except AnalysisException:
         return False

@@ -37,8 +37,8 @@ def write_fact_batch(spark: SparkSession, batch: DataFrame, batch_id: int, wh: W
     rows = batch.persist()
     try:
         raw = trips.conform_raw(rows, carry=["_file", "_row"])
-        star.update_dimensions(spark, wh, raw)
-        append_rows(star.keyed_facts(spark, wh, raw, low - 1), wh.fact, trips.PARTITION_COLUMNS)
+        update = star.update_dimensions(spark, wh, raw)
+        append_rows(star.keyed_facts(spark, wh, raw, low - 1, update.sizes), wh.fact, trips.PARTITION_COLUMNS)
     finally:
         rows.unpersist()
 
