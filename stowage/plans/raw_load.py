@@ -36,6 +36,9 @@ def month_counts(df: DataFrame) -> DataFrame:
 
 
 def stored_counts(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Rows per load month of the raw table (empty when it does not exist).
+
+    Only partition values and row counts are read, from file metadata."""
     if table_exists(spark, wh.raw_trips):
         return month_counts(spark.read.parquet(wh.raw_trips))
     return spark.createDataFrame([], "source_year int, source_month int, n bigint")
@@ -74,12 +77,22 @@ def load_raw_months(spark: SparkSession, wh: Warehouse, incoming: DataFrame) ->
     """Load raw-shaped ``incoming`` rows month by month per the resume rule.
 
     Only the per-month counts (one row per month) reach the driver.  All
-    months to write go out in one partitioned write.
+    months to write go out in one partitioned write.  Into an empty raw table
+    every month is fresh, so the rows are written without counting them
+    first; the plan is then read from the written partitions' metadata.
     """
-    plan = sorted(resume_plan(stored_counts(spark, wh), month_counts(incoming)).collect(), key=lambda r: (r[0], r[1]))
-    written = [(r["source_year"], r["source_month"]) for r in plan if r["action"] != "skip"]
-    if written:
-        overwrite_partitions(incoming.where(month_filter(written)), wh.raw_trips, trips.PARTITION_COLUMNS)
+    if not table_exists(spark, wh.raw_trips):
+        overwrite_partitions(incoming, wh.raw_trips, trips.PARTITION_COLUMNS)
+        empty = spark.createDataFrame([], "source_year int, source_month int, n bigint")
+        plan = resume_plan(empty, month_counts(spark.read.parquet(wh.raw_trips))).collect()
+        written = [(r["source_year"], r["source_month"]) for r in plan]
+    else:
+        plan = resume_plan(stored_counts(spark, wh), month_counts(incoming)).collect()
+        written = [(r["source_year"], r["source_month"]) for r in plan if r["action"] != "skip"]
+        if written:
+            overwrite_partitions(incoming.where(month_filter(written)), wh.raw_trips, trips.PARTITION_COLUMNS)
+    plan = sorted(plan, key=lambda r: (r[0], r[1]))
+    written = sorted(written)
     loaded = [(r["source_year"], r["source_month"]) for r in plan]
     quality = reports.raw_quality_report(spark.read.parquet(wh.raw_trips).where(month_filter(loaded))) if plan else None
     return RawLoad(plan=plan, written=written, quality=quality)

@@ -139,7 +139,8 @@ def keyed_facts(spark: SparkSession, wh: Warehouse, raw: DataFrame, start_key: i
         if sizes[dim.name] <= BROADCAST_ROW_LIMIT:
             lookup = F.broadcast(lookup)
         facts = facts.join(lookup, on=dim.fact_code, how="left")
-    return key_by_position(facts, start_key, "trip_key").select(*trips.FACT_COLUMNS)
+    positions = raw.select("_file", "_row")
+    return key_by_position(facts, start_key, "trip_key", sizes_from=positions).select(*trips.FACT_COLUMNS)
 
 
 def fact_rows(spark: SparkSession, wh: Warehouse, months: list[Month], start_key: int, sizes: dict[str, int] | None = None) -> DataFrame:
