@@ -1,7 +1,10 @@
 """Writers: partitioned appends and overwrites, table replacement, CSV, external tables."""
 
 from stowage.sinks.writers import (
+    LAYER_MATERIALIZATION,
     append_rows,
+    ensure_table,
+    materialize,
     export_table,
     overwrite_partitions,
     replace_table,
@@ -10,6 +13,9 @@ from stowage.sinks.writers import (
 )
 
 __all__ = [
+    "LAYER_MATERIALIZATION",
+    "ensure_table",
+    "materialize",
     "append_rows",
     "export_table",
     "overwrite_partitions",

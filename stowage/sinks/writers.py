@@ -104,3 +104,38 @@ def write_clustered(
         .partitionBy(*partition_cols)
         .parquet(path)
     )
+
+
+def ensure_table(df_or_schema, path: str) -> bool:
+    """Create an empty Parquet table at ``path`` with the given DataFrame's or
+    DDL schema when none exists; returns True when it was created."""
+    from pyspark.errors import AnalysisException
+    from pyspark.sql import SparkSession
+
+    spark = SparkSession.getActiveSession()
+    try:
+        spark.read.parquet(path)
+        return False
+    except AnalysisException:
+        pass
+    empty = df_or_schema.limit(0) if isinstance(df_or_schema, DataFrame) else spark.createDataFrame([], df_or_schema)
+    empty.write.mode("ignore").parquet(path)
+    return True
+
+
+# How each model layer is stored unless a model says otherwise.
+LAYER_MATERIALIZATION = {"bronze": "table", "silver": "view", "gold": "table"}
+
+
+def materialize(df: DataFrame, name: str, layer: str, path: str | None = None, kind: str | None = None) -> DataFrame:
+    """Store a model as a table (Parquet at ``path``) or as a temporary view
+    named ``name``, by its layer's default unless ``kind`` overrides it.
+    Returns the stored model as a DataFrame."""
+    kind = kind or LAYER_MATERIALIZATION[layer]
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+        return df.sparkSession.table(name)
+    if path is None:
+        raise ValueError(f"table model {name} needs a path")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

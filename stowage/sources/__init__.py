@@ -9,9 +9,12 @@ from stowage.sources.files import (
     table_exists,
     with_row_position,
 )
+from stowage.sources.monthly import MonthlyRead, read_monthly
 from stowage.sources.spine import month_spine, skipped_months
 
 __all__ = [
+    "MonthlyRead",
+    "read_monthly",
     "latest_deliveries",
     "month_spine",
     "null_tokens_to_null",
