@@ -155,6 +155,28 @@ def pickup_heavy_hitters(facts: DataFrame, min_share: float = 0.05) -> DataFrame
     return hh.select(*trips.PARTITION_COLUMNS, F.col("pickup_id").alias("pickup_location"), "trips_est", "share_est")
 
 
+def payment_mix_by_month(facts: DataFrame) -> DataFrame:
+    """Per load month and payment label: trips, revenue, and their shares of
+    the month's trips and revenue (trips without a payment code count in the
+    month's totals under a NULL label).  The shares' denominators are windows
+    over the per-label rows of a month, a handful of rows each."""
+    per_code = facts.groupBy(*trips.PARTITION_COLUMNS, "payment_id").agg(
+        F.count(F.lit(1)).alias("n"), _revenue().alias("r")
+    )
+    per_label = per_code.groupBy(
+        *trips.PARTITION_COLUMNS, trips.payment_description(F.col("payment_id")).alias("payment_description")
+    ).agg(F.sum("n").cast("bigint").alias("trips"), _money(F.sum("r")).alias("revenue"))
+    month = Window.partitionBy(*trips.PARTITION_COLUMNS)
+    return per_label.select(
+        *trips.PARTITION_COLUMNS,
+        "payment_description",
+        "trips",
+        "revenue",
+        (F.col("trips") / F.sum("trips").over(month)).alias("trip_share"),
+        (F.col("revenue").cast("double") / F.sum(F.col("revenue").cast("double")).over(month)).alias("revenue_share"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Raw reports
 
@@ -338,3 +360,7 @@ def approx_distinct_zones_per_month_job(spark: SparkSession, data_dir: str) -> D
 
 def filter_valid_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.valid_trips(trips.raw_trips(spark, data_dir))
+
+
+def payment_mix_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payment_mix_by_month(_facts(spark, data_dir))

@@ -389,3 +389,29 @@ def quarantine_rejected_trips_job(spark: SparkSession, data_dir: str) -> DataFra
     wh = _ingested(spark, data_dir, "quarantine")
     quarantine_rejected(spark, wh)
     return spark.read.parquet(wh.rejected).select(*trips.RAW_COLUMNS, "reasons")
+
+
+def reconcile_fact_months(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Per raw load month: raw rows, rows the cleaning rules reject, fact rows,
+    and whether raw - rejected equals the fact (``balanced``).
+
+    Each side is counted per month (partial aggregation) and the three
+    one-row-per-month tables are joined, so no trip row is shuffled.
+    """
+    raw = spark.read.parquet(wh.raw_trips)
+    counts = reports.rejected_trip_reasons(raw).select(*trips.PARTITION_COLUMNS, "raw_rows", "rejected")
+    if table_exists(spark, wh.fact):
+        fact = spark.read.parquet(wh.fact).groupBy(*trips.PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("fact_rows"))
+        counts = counts.join(fact, on=trips.PARTITION_COLUMNS, how="full")
+    else:
+        counts = counts.withColumn("fact_rows", F.lit(0).cast("bigint"))
+    return counts.select(
+        *trips.PARTITION_COLUMNS,
+        F.coalesce("raw_rows", F.lit(0)).cast("bigint").alias("raw_rows"),
+        F.coalesce("rejected", F.lit(0)).cast("bigint").alias("rejected_rows"),
+        F.coalesce("fact_rows", F.lit(0)).cast("bigint").alias("fact_rows"),
+    ).withColumn("balanced", F.col("raw_rows") - F.col("rejected_rows") == F.col("fact_rows"))
+
+
+def fact_month_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reconcile_fact_months(spark, _built(spark, data_dir, "reconcile"))

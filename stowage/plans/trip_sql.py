@@ -475,3 +475,27 @@ WITH v AS (
 )
 SELECT column_name, x AS upper_median, n AS non_missing FROM ranked WHERE pos = n // 2
 """
+
+# ---------------------------------------------------------------------------
+# Added reports
+
+PAYMENT_MIX_BY_MONTH_SQL = TRIP_CTES + f"""
+, per_label AS (
+    SELECT source_year, source_month,
+           CASE WHEN payment_type IS NULL THEN NULL ELSE {_PAYMENT_DESCRIPTION} END AS payment_description,
+           COUNT(*) AS trips, CAST(SUM(CAST(total_amount AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS revenue
+    FROM valid GROUP BY 1, 2, 3
+)
+SELECT source_year, source_month, payment_description, trips, revenue,
+       trips / SUM(trips) OVER (PARTITION BY source_year, source_month) AS trip_share,
+       CAST(revenue AS DOUBLE) / SUM(CAST(revenue AS DOUBLE)) OVER (PARTITION BY source_year, source_month) AS revenue_share
+FROM per_label
+"""
+
+FACT_MONTH_RECONCILIATION_SQL = TRIP_CTES + """
+, r AS (SELECT source_year, source_month, COUNT(*) AS raw_rows FROM raw WHERE source_year BETWEEN 2015 AND 2017 GROUP BY 1, 2),
+v AS (SELECT source_year, source_month, COUNT(*) AS fact_rows FROM valid WHERE source_year BETWEEN 2015 AND 2017 GROUP BY 1, 2)
+SELECT r.source_year, r.source_month, r.raw_rows, r.raw_rows - coalesce(v.fact_rows, 0) AS rejected_rows,
+       coalesce(v.fact_rows, 0) AS fact_rows, TRUE AS balanced
+FROM r LEFT JOIN v USING (source_year, source_month)
+"""

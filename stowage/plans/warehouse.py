@@ -56,3 +56,24 @@ class Warehouse:
 def new_warehouse(spark: SparkSession, name: str) -> Warehouse:
     """An empty warehouse in a fresh folder under the shared checkpoint folder."""
     return Warehouse(new_work_dir(spark, name))
+
+
+def register_views(spark: SparkSession, wh: Warehouse) -> list[str]:
+    """Expose the warehouse's stored tables as temporary views under their
+    table names (``yellow_taxi_trips``, ``fact_trips``, ``dim_vendor``, ...),
+    for ad-hoc SQL.  Returns the names registered."""
+    from pyspark.errors import AnalysisException
+
+    layers = {"raw": ["yellow_taxi_trips", "zones"], "staged": ["stg_taxi_trips", "stg_zones"],
+              "zoned": ["int_taxi_trips_zones_joined"],
+              "clean": ["dim_vendor", "dim_payment_type", "dim_pickup_location", "dim_dropoff_location",
+                        "fact_trips", "rejected_trips"]}
+    names = []
+    for layer, tables in layers.items():
+        for name in tables:
+            try:
+                spark.read.parquet(wh.table(layer, name)).createOrReplaceTempView(name)
+            except AnalysisException:
+                continue
+            names.append(name)
+    return names

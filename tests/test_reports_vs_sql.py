@@ -33,3 +33,7 @@ def test_report_matches_sql(spark, small_dir, job, sql):
 @pytest.mark.parametrize("job,sql", CASES[:4], ids=[c[0].__name__ for c in CASES[:4]])
 def test_report_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same_rows(job(spark, odd_dir), odd_dir, sql)
+
+
+def test_payment_mix_matches_sql(spark, small_dir):
+    assert_same_rows(reports.payment_mix_by_month_job(spark, small_dir), small_dir, trip_sql.PAYMENT_MIX_BY_MONTH_SQL)

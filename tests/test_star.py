@@ -116,3 +116,26 @@ def test_quarantine_plus_fact_equals_raw(spark, scratch_dir):
     q = spark.read.parquet(wh.rejected)
     assert q.count() + spark.read.parquet(wh.fact).count() == spark.read.parquet(wh.raw_trips).count()
     assert {tuple(r[0]) for r in q.select("reasons").collect()} == {("distance",)}
+
+
+def test_reconciliation_balances_and_views_answer_sql(spark, scratch_dir):
+    from stowage.plans.warehouse import register_views
+
+    wh = _loaded(spark, scratch_dir, _rows())
+    star.build_star(spark, wh)
+    rows = star.reconcile_fact_months(spark, wh).collect()
+    assert len(rows) == 3 and all(r["balanced"] for r in rows)
+    assert sum(r["fact_rows"] for r in rows) == 21
+    assert {"fact_trips", "dim_vendor", "yellow_taxi_trips"} <= set(register_views(spark, wh))
+    by_sql = spark.sql(
+        "SELECT v.vendor_name, SUM(CAST(f.total_amount AS DECIMAL(18,2))) AS total "
+        "FROM fact_trips f JOIN dim_vendor v ON f.vendor_key = v.vendor_key GROUP BY v.vendor_name"
+    ).collect()
+    by_df = reports.revenue_by_vendor(trips.fact_trips(trips.valid_trips(spark.read.parquet(wh.raw_trips)))).collect()
+    assert sorted((r[0], r[1]) for r in by_sql) == sorted((r[0], r[1]) for r in by_df)
+    # A copy whose fact lost a month is no longer balanced there.
+    broken = Warehouse(tempfile.mkdtemp(prefix="broken-", dir=scratch_dir))
+    spark.read.parquet(wh.raw_trips).write.partitionBy(*trips.PARTITION_COLUMNS).parquet(broken.raw_trips)
+    spark.read.parquet(wh.fact).where("source_month != 2").write.partitionBy(*trips.PARTITION_COLUMNS).parquet(broken.fact)
+    flags = {r["source_month"]: r["balanced"] for r in star.reconcile_fact_months(spark, broken).collect()}
+    assert flags == {1: True, 2: False, 3: True}
