@@ -23,7 +23,7 @@ from stowage.operators.keys import key_by_position, number_within_groups
 from stowage.plans import reports, trips
 from stowage.plans.raw_load import Month, ingest_raw, load_raw_months, month_filter, reload_revised
 from stowage.plans.warehouse import Warehouse, new_warehouse
-from stowage.settings import BROADCAST_ROW_LIMIT, ensure_checkpoint_dir
+from stowage.settings import BROADCAST_ROW_LIMIT
 from stowage.sinks import append_rows, overwrite_partitions, write_clustered
 from stowage.sources.files import table_exists, with_row_position
 
@@ -92,7 +92,7 @@ def update_dimensions(spark: SparkSession, wh: Warehouse, raw: DataFrame, names:
     starts = spark.createDataFrame([(r["dimension"], r["_start"]) for r in stats], "dimension string, _start long")
     codes = reports.dimension_codes(raw).where(F.col("dimension").isin([d.name for d in dims]))
     fresh = codes.join(stored.select("dimension", "code"), on=["dimension", "code"], how="left_anti")
-    numbered = number_within_groups(fresh, "dimension", "code", starts, "key").cache()
+    numbered = number_within_groups(fresh, "dimension", "code", starts, "key", max_groups=len(dims)).cache()
     try:
         counts = {r["dimension"]: r["n"] for r in numbered.groupBy("dimension").agg(F.count(F.lit(1)).alias("n")).collect()}
         for dim in dims:
@@ -256,23 +256,37 @@ def refresh_fact_months(spark: SparkSession, wh: Warehouse, months: list[Month])
 
 def cluster_fact(spark: SparkSession, wh: Warehouse) -> None:
     """Rewrite the fact partitioned by load month with rows ordered by pickup
-    time in every file.  The fact is checkpointed first, which cuts the read
-    from the folder being rewritten; rows and keys are unchanged."""
-    ensure_checkpoint_dir(spark)
-    snapshot = spark.read.parquet(wh.fact).checkpoint(eager=True)
-    write_clustered(snapshot, wh.fact, trips.PARTITION_COLUMNS, ["tpep_pickup_datetime"], ["trip_key"])
+    time in every file; rows and keys are unchanged.
+
+    The rewrite reads and replaces the same table without an intermediate
+    copy: with a dynamic partition overwrite the new files go to a staging
+    folder and each month's folder is swapped in only when the job commits,
+    after every task has finished reading the old files.  A retried task
+    reads the old files again; a failure leaves each month old or new, never
+    half written.
+    """
+    write_clustered(spark.read.parquet(wh.fact), wh.fact, trips.PARTITION_COLUMNS, ["tpep_pickup_datetime"], ["trip_key"])
 
 
 def quarantine_rejected(spark: SparkSession, wh: Warehouse, months: list[Month] | None = None) -> None:
-    """Store the raw trips the fact load rejects, each with the rules it fails,
-    replacing the quarantined rows of every month written."""
+    """Store the raw trips the fact load rejects, each with the rules it fails.
+
+    With ``months`` only those month partitions are replaced; without, the
+    whole quarantine table is rebuilt, so a month that no longer has rejected
+    rows keeps none.  Either way a rerun never duplicates rows.
+    """
     from stowage.operators.rules import failed_rule_names, keep_failing
+    from stowage.sinks import replace_partitioned
 
     raw = spark.read.parquet(wh.raw_trips)
     if months:
         raw = raw.where(month_filter(months))
     rejected = keep_failing(raw, trips.TRIP_RULES).withColumn("reasons", failed_rule_names(trips.TRIP_RULES))
-    overwrite_partitions(rejected.select(*trips.RAW_COLUMNS, "reasons"), wh.rejected, trips.PARTITION_COLUMNS)
+    rows = rejected.select(*trips.RAW_COLUMNS, "reasons")
+    if months:
+        overwrite_partitions(rows, wh.rejected, trips.PARTITION_COLUMNS)
+    else:
+        replace_partitioned(rows, wh.rejected, trips.PARTITION_COLUMNS)
 
 
 # ---------------------------------------------------------------------------

@@ -38,13 +38,3 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder under the shared checkpoint folder."""
     return f"{shared_dir(spark)}/stowage/{name}-{uuid.uuid4().hex[:12]}"
 
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Give the SparkContext a checkpoint folder when it has none yet.
-
-    ``DataFrame.checkpoint`` writes to the SparkContext's checkpoint folder;
-    the session setting is copied there when only the setting is present.
-    """
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(shared_dir(spark))

@@ -7,6 +7,7 @@ from stowage.sinks.writers import (
     materialize,
     export_table,
     overwrite_partitions,
+    replace_partitioned,
     replace_table,
     write_clustered,
     write_csv,
@@ -19,6 +20,7 @@ __all__ = [
     "append_rows",
     "export_table",
     "overwrite_partitions",
+    "replace_partitioned",
     "replace_table",
     "write_clustered",
     "write_csv",

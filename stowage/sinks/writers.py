@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def overwrite_partitions(
@@ -18,13 +19,21 @@ def overwrite_partitions(
     path: str,
     partition_cols: Sequence[str],
     max_records_per_file: int | None = None,
+    cluster_tasks: int | None = None,
 ) -> None:
     """Replace the partitions of ``path`` that ``df`` has rows for; keep the rest.
 
-    No shuffle is added: each task writes the partitions its own rows fall in,
-    so a month holding a third of all rows is still written by many tasks.
-    Each partition is swapped in when the job commits.
+    By default no shuffle is added: each task writes the partitions its own
+    rows fall in, which suits inputs delivered as one file per partition, and
+    a month holding a third of all rows is still written by many tasks.  For
+    inputs that mix many partitions in every file, ``cluster_tasks`` range-
+    partitions the rows on the partition columns and a row hash first, so
+    each task writes few partitions and a hot partition still spans several
+    tasks.  Each partition is swapped in when the job commits.
     """
+    if cluster_tasks:
+        spread = F.xxhash64(*[F.col(c) for c in df.columns])
+        df = df.repartitionByRange(cluster_tasks, *partition_cols, spread)
     writer = (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -39,6 +48,11 @@ def overwrite_partitions(
 ROWS_PER_FILE = 1_000_000
 
 
+def replace_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
+    """Replace the whole table at ``path`` with ``df``, partitioned."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_cols).parquet(path)
+
+
 def append_rows(df: DataFrame, path: str, partition_cols: Sequence[str] = (), known_rows: int | None = None) -> None:
     """Append ``df`` to the Parquet table at ``path``.
 

@@ -72,3 +72,15 @@ def test_redelivery_with_more_rows_replaces_month(spark, scratch_dir):
     resent = delivered(spark, [trip(delivery_file=month_file(2015, 6), tip_amount=2.0)] * 4)
     raw_load.reload_revised(spark, wh, resent)
     assert sorted(r[0] for r in spark.read.parquet(wh.raw_trips).select("tip_amount").collect()) == [2.0] * 4
+
+
+def test_clustered_partition_write_keeps_rows(spark, scratch_dir):
+    from stowage.sinks import overwrite_partitions
+
+    path = tempfile.mkdtemp(prefix="cl-", dir=scratch_dir) + "/t"
+    rows = [trip(delivery_file=month_file(2015, 1 + i % 3), fare_amount=float(i)) for i in range(60)]
+    raw = trips.conform_raw(delivered(spark, rows)).repartition(4)
+    overwrite_partitions(raw, path, trips.PARTITION_COLUMNS, cluster_tasks=3)
+    back = spark.read.parquet(path)
+    assert sorted(r[0] for r in back.select("fare_amount").collect()) == [float(i) for i in range(60)]
+    assert len(_files(path)) <= 3 + 2
