@@ -177,6 +177,46 @@ def payment_mix_by_month(facts: DataFrame) -> DataFrame:
     )
 
 
+def zone_pair_duration_outliers(
+    facts: DataFrame, quantile: float = 0.99, min_trips: int = 100, accuracy: int = 10_000
+) -> DataFrame:
+    """Fact trips lasting longer than the approximate ``quantile`` duration of
+    their pickup-dropoff zone pair, for pairs with at least ``min_trips`` trips.
+
+    The per-pair thresholds come from ``percentile_approx`` (rank error at
+    most ``n / accuracy`` per pair), whose summaries merge across tasks, so a
+    pair holding a third of all trips is combined partially like any other.
+    The per-pair table is checkpointed to the shared checkpoint folder, which
+    fixes its contents and lets its size be counted once before it is
+    broadcast to the trips.
+    """
+    from stowage.operators.joins import broadcast_if_small
+
+    located = facts.where(F.col("pickup_id").isNotNull() & F.col("dropoff_id").isNotNull())
+    pairs = (
+        located.groupBy("pickup_id", "dropoff_id")
+        .agg(
+            F.count(F.lit(1)).alias("pair_trips"),
+            F.percentile_approx("trip_duration_minutes", quantile, accuracy).alias("pair_threshold_minutes"),
+        )
+        .where(F.col("pair_trips") >= min_trips)
+        .checkpoint(eager=True)
+    )
+    joined = located.join(broadcast_if_small(pairs), on=["pickup_id", "dropoff_id"])
+    return joined.where(F.col("trip_duration_minutes") > F.col("pair_threshold_minutes")).select(
+        *trips.PARTITION_COLUMNS,
+        F.col("pickup_id").alias("pickup_location"),
+        F.col("dropoff_id").alias("dropoff_location"),
+        "tpep_pickup_datetime",
+        "tpep_dropoff_datetime",
+        "trip_duration_minutes",
+        "pair_threshold_minutes",
+        "pair_trips",
+        "trip_distance",
+        "total_amount",
+    )
+
+
 # ---------------------------------------------------------------------------
 # Raw reports
 
@@ -364,3 +404,7 @@ def filter_valid_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_mix_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return payment_mix_by_month(_facts(spark, data_dir))
+
+
+def zone_pair_duration_outliers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zone_pair_duration_outliers(_facts(spark, data_dir))
