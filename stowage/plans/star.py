@@ -405,6 +405,30 @@ def quarantine_rejected_trips_job(spark: SparkSession, data_dir: str) -> DataFra
     return spark.read.parquet(wh.rejected).select(*trips.RAW_COLUMNS, "reasons")
 
 
+def star_facts(spark: SparkSession, wh: Warehouse, months: list[Month] | None = None) -> DataFrame:
+    """The stored fact with each surrogate key swapped back for its natural
+    code (``vendor_id``, ``payment_id``, ``pickup_id``, ``dropoff_id``), the
+    shape every report in ``reports`` takes.
+
+    The dimensions are joined by broadcast after their sizes are counted, so
+    fact rows are never shuffled; ``months`` prunes fact partitions.
+    """
+    fact = spark.read.parquet(wh.fact)
+    if months:
+        fact = fact.where(month_filter(months))
+    sizes = dimension_sizes(spark, wh)
+    for dim in DIMENSIONS:
+        lookup = read_dimension(spark, wh, dim).select(dim.key_col, F.col(dim.id_col).alias(dim.fact_code))
+        if sizes[dim.name] <= BROADCAST_ROW_LIMIT:
+            lookup = F.broadcast(lookup)
+        fact = fact.join(lookup, on=dim.key_col, how="left")
+    return fact.select(
+        *[d.fact_code for d in DIMENSIONS],
+        *[c for c in trips.FACT_COLUMNS if c != "trip_key" and not c.endswith("_key")],
+        "trip_key",
+    )
+
+
 def reconcile_fact_months(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Per raw load month: raw rows, rows the cleaning rules reject, fact rows,
     and whether raw - rejected equals the fact (``balanced``).

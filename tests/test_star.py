@@ -139,3 +139,16 @@ def test_reconciliation_balances_and_views_answer_sql(spark, scratch_dir):
     spark.read.parquet(wh.fact).where("source_month != 2").write.partitionBy(*trips.PARTITION_COLUMNS).parquet(broken.fact)
     flags = {r["source_month"]: r["balanced"] for r in star.reconcile_fact_months(spark, broken).collect()}
     assert flags == {1: True, 2: False, 3: True}
+
+
+def test_reports_on_stored_star_equal_reports_on_raw(spark, scratch_dir):
+    from tests.helpers import normalized
+
+    wh = _loaded(spark, scratch_dir, _rows())
+    star.build_star(spark, wh)
+    stored = star.star_facts(spark, wh)
+    direct = trips.fact_trips(trips.valid_trips(spark.read.parquet(wh.raw_trips)))
+    for report in (reports.revenue_by_vendor, reports.revenue_by_payment_type, reports.monthly_trip_summary,
+                   reports.top_routes_per_month, reports.fact_quality_report):
+        assert normalized(report(stored).collect()) == normalized(report(direct).collect())
+    assert star.star_facts(spark, wh, [(2015, 2)]).count() == 7
