@@ -168,10 +168,6 @@ def raw_month_counts(spark: SparkSession, wh: Warehouse) -> dict[Month, int] | N
     return {(r[0], r[1]): int(r[2]) for r in rows}
 
 
-def fact_months(spark: SparkSession, wh: Warehouse) -> list[Month]:
-    return fact_state(spark, wh)[0]
-
-
 def fact_max_key(spark: SparkSession, wh: Warehouse) -> int:
     return fact_state(spark, wh)[1]
 
