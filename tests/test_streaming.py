@@ -87,3 +87,15 @@ def test_stream_fact_keys_unique_across_restarts(spark, scratch_dir):
     keys = [r[0] for r in fact.select("trip_key").collect()]
     assert len(set(keys)) == len(keys)
     assert fact.where(F.col("pickup_key").isNull()).count() == 0
+
+
+def test_redelivery_in_the_same_batch_wins(spark, scratch_dir):
+    import time
+
+    work = tempfile.mkdtemp(prefix="st-", dir=scratch_dir)
+    wh, landing = Warehouse(work + "/wh"), work + "/landing"
+    _land(spark, [trip(delivery_file=month_file(2015, 2), fare_amount=1.0)] * 3, landing)
+    time.sleep(1.1)  # the re-delivery lands later
+    _land(spark, [trip(delivery_file=month_file(2015, 2), fare_amount=2.0)] * 4, landing)
+    start_raw_ingest(spark, landing, _schema(spark), wh, work + "/ck").awaitTermination()
+    assert sorted(r[0] for r in spark.read.parquet(wh.raw_trips).select("fare_amount").collect()) == [2.0] * 4
