@@ -22,6 +22,7 @@ from pyspark.sql import SparkSession
 
 from stowage.plans import raw_load, reports, star, trips, zoned
 from stowage.plans.warehouse import Warehouse
+from stowage.sources import read_csv
 
 # Reports that run on the stored star, by name.
 STAR_REPORTS = {
@@ -80,7 +81,7 @@ def _parser() -> argparse.ArgumentParser:
     quarantine = add("quarantine", help="store rejected raw trips with their failed rules")
     quarantine.add_argument("--months", help="comma-separated YYYY-MM; all months when omitted")
     zones = add("zoned", help="load zones, build staged and zoned trips, run their tests")
-    zones.add_argument("--zones", required=True, help="Parquet path of the zone lookup")
+    zones.add_argument("--zones", required=True, help="zone lookup: Parquet, or CSV with a header when it ends in .csv")
     report = add("report", help="run a report on the warehouse")
     report.add_argument("name", choices=sorted({**STAR_REPORTS, **RAW_REPORTS}))
     report.add_argument("--output", help="write the report here as Parquet instead of printing it")
@@ -111,7 +112,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         star.quarantine_rejected(spark, wh, _months(args.months) or None)
     elif args.command == "zoned":
         # Staging reads the raw table, whose names are the lower-cased source names.
-        built = zoned.build_zoned_trips(spark, wh, spark.read.parquet(wh.raw_trips), spark.read.parquet(args.zones))
+        lookup = read_csv(spark, args.zones, null_tokens=()) if args.zones.endswith(".csv") else spark.read.parquet(args.zones)
+        built = zoned.build_zoned_trips(spark, wh, spark.read.parquet(wh.raw_trips), lookup)
         for name in ("not_null", "relationship", "accepted_values"):
             print(name)
             getattr(built, name).show(truncate=False)

@@ -23,3 +23,17 @@ def test_cli_ingest_build_report(spark, scratch_dir, capsys):
     assert main(["cluster", "--warehouse", wh], spark) == 0
     assert main(["refresh", "--warehouse", wh, "--months", "2015-02"], spark) == 0
     assert spark.read.parquet(wh + "/clean/fact_trips").count() == 7
+
+
+def test_cli_zoned_from_csv(spark, scratch_dir, capsys):
+    root = tempfile.mkdtemp(prefix="cli-", dir=scratch_dir)
+    first, wh = root + "/first", root + "/wh"
+    rows = [trip(PULocationID=1, DOLocationID=2), trip(PULocationID=1, DOLocationID=9), trip(PULocationID=7, DOLocationID=2)]
+    delivered(spark, rows).write.parquet(first)
+    with open(root + "/zones.csv", "w") as f:
+        f.write("LocationID,Borough,Zone,service_zone\n1,Alpha,One,Boro Zone\n2,N/A,NA,N/A\n9,Beta,Nine ,Core Zone\n")
+    assert main(["ingest", "--warehouse", wh, "--first", first, "--end-year", "2016"], spark) == 0
+    assert main(["zoned", "--warehouse", wh, "--zones", root + "/zones.csv"], spark) == 0
+    zoned_rows = spark.read.parquet(wh + "/zoned/int_taxi_trips_zones_joined").select("pickup_location_name", "dropoff_location_name").collect()
+    assert sorted((tuple(r) for r in zoned_rows), key=str) == sorted([("One", None), ("One", "Nine ")], key=str)
+    assert "pickup_location" in capsys.readouterr().out
