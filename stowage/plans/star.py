@@ -92,18 +92,18 @@ def update_dimensions(spark: SparkSession, wh: Warehouse, raw: DataFrame, names:
     starts = spark.createDataFrame([(r["dimension"], r["_start"]) for r in stats], "dimension string, _start long")
     codes = reports.dimension_codes(raw).where(F.col("dimension").isin([d.name for d in dims]))
     fresh = codes.join(stored.select("dimension", "code"), on=["dimension", "code"], how="left_anti")
-    numbered = number_within_groups(fresh, "dimension", "code", starts, "key", max_groups=len(dims)).cache()
-    try:
-        counts = {r["dimension"]: r["n"] for r in numbered.groupBy("dimension").agg(F.count(F.lit(1)).alias("n")).collect()}
-        for dim in dims:
-            if counts.get(dim.name):
-                rows = numbered.where(F.col("dimension") == dim.name)
-                cols = [F.col("key").alias(dim.key_col), F.col("code").alias(dim.id_col)]
-                if dim.label is not None:
-                    cols.append(dim.label(F.col("code")).alias(dim.label_col))
-                append_rows(rows.select(*cols), wh.dimension(dim.name), known_rows=counts[dim.name])
-    finally:
-        numbered.unpersist()
+    # The new members are fixed in the shared checkpoint folder before any
+    # dimension is appended to: a recomputation after a lost executor would
+    # otherwise read dimensions this update has already extended.
+    numbered = number_within_groups(fresh, "dimension", "code", starts, "key", max_groups=len(dims)).checkpoint(eager=True)
+    counts = {r["dimension"]: r["n"] for r in numbered.groupBy("dimension").agg(F.count(F.lit(1)).alias("n")).collect()}
+    for dim in dims:
+        if counts.get(dim.name):
+            rows = numbered.where(F.col("dimension") == dim.name)
+            cols = [F.col("key").alias(dim.key_col), F.col("code").alias(dim.id_col)]
+            if dim.label is not None:
+                cols.append(dim.label(F.col("code")).alias(dim.label_col))
+            append_rows(rows.select(*cols), wh.dimension(dim.name), known_rows=counts[dim.name])
     added = {d.name: int(counts.get(d.name, 0)) for d in dims}
     return DimensionUpdate(added=added, sizes={d.name: before.get(d.name, 0) + added[d.name] for d in dims})
 
