@@ -26,8 +26,19 @@ Month = tuple[int, int]
 
 def month_filter(months: list[Month], year_col: str = "source_year", month_col: str = "source_month") -> Column:
     """Predicate selecting the given load months; on partition columns it
-    prunes whole partitions at planning time."""
-    return (F.col(year_col) * 100 + F.col(month_col)).isin([y * 100 + m for y, m in months])
+    prunes whole partitions at planning time.  A month given as
+    ``(None, None)`` selects rows whose load month could not be parsed."""
+    known = [y * 100 + m for y, m in months if y is not None and m is not None]
+    cond = (F.col(year_col) * 100 + F.col(month_col)).isin(known) if known else F.lit(False)
+    if any(y is None or m is None for y, m in months):
+        cond = cond | F.col(year_col).isNull() | F.col(month_col).isNull()
+    return cond
+
+
+def month_order(month: Month) -> tuple:
+    """Sort key for load months; an unparsed (NULL) month sorts first."""
+    y, m = month
+    return (y is not None, y or 0, m is not None, m or 0)
 
 
 def month_counts(df: DataFrame) -> DataFrame:
@@ -47,9 +58,14 @@ def stored_counts(spark: SparkSession, wh: Warehouse) -> DataFrame:
 def resume_plan(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """One row per incoming month: stored and incoming rows, the action and
     the month's row count after the load.  Both inputs hold one row per month."""
-    s = stored.select(*trips.PARTITION_COLUMNS, F.col("n").alias("stored_rows"))
+    s = stored.select(*[F.col(c).alias(f"_s_{c}") for c in trips.PARTITION_COLUMNS], F.col("n").alias("stored_rows"))
     i = incoming.select(*trips.PARTITION_COLUMNS, F.col("n").alias("incoming_rows"))
-    joined = i.join(s, on=trips.PARTITION_COLUMNS, how="left").withColumn(
+    # NULL-safe, so an unparsed (NULL) load month meets its stored counterpart.
+    same = None
+    for c in trips.PARTITION_COLUMNS:
+        cond = F.col(c).eqNullSafe(F.col(f"_s_{c}"))
+        same = cond if same is None else same & cond
+    joined = i.join(s, on=same, how="left").withColumn(
         "stored_rows", F.coalesce(F.col("stored_rows"), F.lit(0)).cast("bigint")
     )
     action = (
@@ -91,8 +107,8 @@ def load_raw_months(spark: SparkSession, wh: Warehouse, incoming: DataFrame) ->
         written = [(r["source_year"], r["source_month"]) for r in plan if r["action"] != "skip"]
         if written:
             overwrite_partitions(incoming.where(month_filter(written)), wh.raw_trips, trips.PARTITION_COLUMNS)
-    plan = sorted(plan, key=lambda r: (r[0], r[1]))
-    written = sorted(written)
+    plan = sorted(plan, key=lambda r: month_order((r[0], r[1])))
+    written = sorted(written, key=month_order)
     loaded = [(r["source_year"], r["source_month"]) for r in plan]
     quality = reports.raw_quality_report(spark.read.parquet(wh.raw_trips).where(month_filter(loaded))) if plan else None
     return RawLoad(plan=plan, written=written, quality=quality)

@@ -21,7 +21,7 @@ from stowage.operators import checks
 from stowage.operators.dimensions import max_key
 from stowage.operators.keys import key_by_position, number_within_groups
 from stowage.plans import reports, trips
-from stowage.plans.raw_load import Month, ingest_raw, load_raw_months, month_filter, reload_revised
+from stowage.plans.raw_load import Month, ingest_raw, load_raw_months, month_filter, month_order, reload_revised
 from stowage.plans.warehouse import Warehouse, new_warehouse
 from stowage.settings import BROADCAST_ROW_LIMIT
 from stowage.sinks import append_rows, overwrite_partitions, write_clustered
@@ -121,7 +121,7 @@ def dimension_sizes(spark: SparkSession, wh: Warehouse) -> dict[str, int]:
 def months_of(df: DataFrame) -> list[Month]:
     """Distinct load months of a table, sorted (one row per month reaches the driver)."""
     rows = df.select(*trips.PARTITION_COLUMNS).distinct().collect()
-    return sorted((int(r[0]), int(r[1])) for r in rows if r[0] is not None and r[1] is not None)
+    return sorted(((r[0], r[1]) for r in rows), key=month_order)
 
 
 def keyed_facts(spark: SparkSession, wh: Warehouse, raw: DataFrame, start_key: int, sizes: dict[str, int] | None = None) -> DataFrame:
@@ -155,7 +155,7 @@ def fact_state(spark: SparkSession, wh: Warehouse) -> tuple[list[Month], int]:
     if not table_exists(spark, wh.fact):
         return [], 0
     rows = spark.read.parquet(wh.fact).groupBy(*trips.PARTITION_COLUMNS).agg(F.max("trip_key").alias("k")).collect()
-    months = sorted((int(r[0]), int(r[1])) for r in rows)
+    months = sorted(((r[0], r[1]) for r in rows), key=month_order)
     top = max((int(r["k"]) for r in rows if r["k"] is not None), default=0)
     return months, top
 
@@ -202,9 +202,9 @@ def append_missing_fact_months(
     The month list and the largest key are fixed before the fact is written.
     """
     if raw_months is None:
-        raw_months = sorted(raw_month_counts(spark, wh) or {})
+        raw_months = sorted(raw_month_counts(spark, wh) or {}, key=month_order)
     done, top = fact_state(spark, wh)
-    missing = sorted(set(raw_months) - set(done))
+    missing = sorted(set(raw_months) - set(done), key=month_order)
     return append_fact_months(spark, wh, missing, top, sizes)
 
 
@@ -232,7 +232,7 @@ def build_star(spark: SparkSession, wh: Warehouse) -> StarBuild:
     """Precheck, update the dimensions, append missing fact months, report fact quality."""
     counts = precheck(spark, wh)
     update = update_dimensions(spark, wh, spark.read.parquet(wh.raw_trips))
-    months = append_missing_fact_months(spark, wh, sorted(counts), update.sizes)
+    months = append_missing_fact_months(spark, wh, sorted(counts, key=month_order), update.sizes)
     quality = reports.fact_quality_report(spark.read.parquet(wh.fact), "vendor_key", "payment_key")
     return StarBuild(added_members=update.added, added_months=months, quality=quality)
 

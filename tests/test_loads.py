@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from stowage.plans import raw_load, trips
@@ -84,3 +85,19 @@ def test_clustered_partition_write_keeps_rows(spark, scratch_dir):
     back = spark.read.parquet(path)
     assert sorted(r[0] for r in back.select("fare_amount").collect()) == [float(i) for i in range(60)]
     assert len(_files(path)) <= 3 + 2
+
+
+def test_unparsed_file_name_loads_and_blocks_the_star(spark, scratch_dir):
+    from stowage.plans import star
+
+    wh = _wh(scratch_dir)
+    rows = [trip(delivery_file=month_file(2015, 1)), trip(delivery_file="trips_latest.parquet")]
+    first = raw_load.load_raw_months(spark, wh, trips.conform_raw(delivered(spark, rows)))
+    assert [(r["source_year"], r["source_month"]) for r in first.plan] == [(None, None), (2015, 1)]
+    again = raw_load.load_raw_months(spark, wh, trips.conform_raw(delivered(spark, rows + [trip(delivery_file="trips_latest.parquet")])))
+    assert again.written == [(None, None)]
+    assert [r["action"] for r in again.plan] == ["resume", "skip"]
+    stored = spark.read.parquet(wh.raw_trips)
+    assert stored.count() == 3 and stored.where(F.col("source_year").isNull()).count() == 2
+    with pytest.raises(star.StarBuildRefused):
+        star.build_star(spark, wh)
