@@ -21,7 +21,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from stowage.plans import raw_load, reports, star, trips, zoned
-from stowage.plans.warehouse import Warehouse
+from stowage.plans.warehouse import Warehouse, read_fact, read_raw
 from stowage.sources import read_csv
 
 # Reports that run on the stored star, by name.
@@ -113,7 +113,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     elif args.command == "zoned":
         # Staging reads the raw table, whose names are the lower-cased source names.
         lookup = read_csv(spark, args.zones, null_tokens=()) if args.zones.endswith(".csv") else spark.read.parquet(args.zones)
-        built = zoned.build_zoned_trips(spark, wh, spark.read.parquet(wh.raw_trips), lookup)
+        built = zoned.build_zoned_trips(spark, wh, read_raw(spark, wh), lookup)
         for name in ("not_null", "relationship", "accepted_values"):
             print(name)
             getattr(built, name).show(truncate=False)
@@ -121,7 +121,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         if args.name in STAR_REPORTS:
             out = STAR_REPORTS[args.name](star.star_facts(spark, wh))
         else:
-            out = RAW_REPORTS[args.name](spark.read.parquet(wh.raw_trips))
+            out = RAW_REPORTS[args.name](read_raw(spark, wh))
         if args.output:
             out.write.mode("overwrite").parquet(args.output)
         else:

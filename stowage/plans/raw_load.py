@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.plans import reports, trips
-from stowage.plans.warehouse import Warehouse, new_warehouse
+from stowage.plans.warehouse import Warehouse, new_warehouse, read_fact, read_raw
 from stowage.sinks import overwrite_partitions
 from stowage.sources.files import table_exists
 from stowage.sources.spine import month_spine, skipped_months
@@ -51,7 +51,7 @@ def stored_counts(spark: SparkSession, wh: Warehouse) -> DataFrame:
 
     Only partition values and row counts are read, from file metadata."""
     if table_exists(spark, wh.raw_trips):
-        return month_counts(spark.read.parquet(wh.raw_trips))
+        return month_counts(read_raw(spark, wh))
     return spark.createDataFrame([], "source_year int, source_month int, n bigint")
 
 
@@ -100,7 +100,7 @@ def load_raw_months(spark: SparkSession, wh: Warehouse, incoming: DataFrame) ->
     if not table_exists(spark, wh.raw_trips):
         overwrite_partitions(incoming, wh.raw_trips, trips.PARTITION_COLUMNS)
         empty = spark.createDataFrame([], "source_year int, source_month int, n bigint")
-        plan = resume_plan(empty, month_counts(spark.read.parquet(wh.raw_trips))).collect()
+        plan = resume_plan(empty, month_counts(read_raw(spark, wh))).collect()
         written = [(r["source_year"], r["source_month"]) for r in plan]
     else:
         plan = resume_plan(stored_counts(spark, wh), month_counts(incoming)).collect()
@@ -110,7 +110,7 @@ def load_raw_months(spark: SparkSession, wh: Warehouse, incoming: DataFrame) ->
     plan = sorted(plan, key=lambda r: month_order((r[0], r[1])))
     written = sorted(written, key=month_order)
     loaded = [(r["source_year"], r["source_month"]) for r in plan]
-    quality = reports.raw_quality_report(spark.read.parquet(wh.raw_trips).where(month_filter(loaded))) if plan else None
+    quality = reports.raw_quality_report(read_raw(spark, wh).where(month_filter(loaded))) if plan else None
     return RawLoad(plan=plan, written=written, quality=quality)
 
 
@@ -154,7 +154,7 @@ def reload_revised(spark: SparkSession, wh: Warehouse, resent: DataFrame) -> Raw
 def ingest_raw_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = new_warehouse(spark, "ingest")
     ingest_raw(spark, wh, trips.first_deliveries(spark, data_dir), trips.re_deliveries(spark, data_dir))
-    return spark.read.parquet(wh.raw_trips).select(*trips.RAW_COLUMNS)
+    return read_raw(spark, wh).select(*trips.RAW_COLUMNS)
 
 
 def resume_month_plan_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,4 +170,4 @@ def reload_revised_months_job(spark: SparkSession, data_dir: str) -> DataFrame:
     load_raw_months(spark, wh, trips.conform_raw(trips.first_deliveries(spark, data_dir)))
     done = reload_revised(spark, wh, trips.re_deliveries(spark, data_dir))
     months = [(r["source_year"], r["source_month"]) for r in done.plan]
-    return spark.read.parquet(wh.raw_trips).where(month_filter(months)).select(*trips.RAW_COLUMNS)
+    return read_raw(spark, wh).where(month_filter(months)).select(*trips.RAW_COLUMNS)

@@ -22,7 +22,7 @@ from stowage.operators.dimensions import max_key
 from stowage.operators.keys import key_by_position, number_within_groups
 from stowage.plans import reports, trips
 from stowage.plans.raw_load import Month, ingest_raw, load_raw_months, month_filter, month_order, reload_revised
-from stowage.plans.warehouse import Warehouse, new_warehouse
+from stowage.plans.warehouse import Warehouse, new_warehouse, read_fact, read_raw
 from stowage.settings import BROADCAST_ROW_LIMIT
 from stowage.sinks import append_rows, overwrite_partitions, write_clustered
 from stowage.sources.files import table_exists, with_row_position
@@ -145,7 +145,7 @@ def keyed_facts(spark: SparkSession, wh: Warehouse, raw: DataFrame, start_key: i
 
 def fact_rows(spark: SparkSession, wh: Warehouse, months: list[Month], start_key: int, sizes: dict[str, int] | None = None) -> DataFrame:
     """Fact rows for the valid raw trips of ``months``, keyed above ``start_key``."""
-    raw = with_row_position(spark.read.parquet(wh.raw_trips)).where(month_filter(months))
+    raw = with_row_position(read_raw(spark, wh)).where(month_filter(months))
     return keyed_facts(spark, wh, raw, start_key, sizes)
 
 
@@ -154,7 +154,7 @@ def fact_state(spark: SparkSession, wh: Warehouse) -> tuple[list[Month], int]:
     empty), from one aggregation with one row per month."""
     if not table_exists(spark, wh.fact):
         return [], 0
-    rows = spark.read.parquet(wh.fact).groupBy(*trips.PARTITION_COLUMNS).agg(F.max("trip_key").alias("k")).collect()
+    rows = read_fact(spark, wh).groupBy(*trips.PARTITION_COLUMNS).agg(F.max("trip_key").alias("k")).collect()
     months = sorted(((r[0], r[1]) for r in rows), key=month_order)
     top = max((int(r["k"]) for r in rows if r["k"] is not None), default=0)
     return months, top
@@ -164,7 +164,7 @@ def raw_month_counts(spark: SparkSession, wh: Warehouse) -> dict[Month, int] | N
     """Rows per load month of the raw table; None when the table is absent."""
     if not table_exists(spark, wh.raw_trips):
         return None
-    rows = spark.read.parquet(wh.raw_trips).groupBy(*trips.PARTITION_COLUMNS).count().collect()
+    rows = read_raw(spark, wh).groupBy(*trips.PARTITION_COLUMNS).count().collect()
     return {(r[0], r[1]): int(r[2]) for r in rows}
 
 
@@ -187,10 +187,10 @@ def append_fact_months(
 
 def missing_fact_months(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Raw load months with no fact row, in order."""
-    raw = spark.read.parquet(wh.raw_trips).select(*trips.PARTITION_COLUMNS).distinct()
+    raw = read_raw(spark, wh).select(*trips.PARTITION_COLUMNS).distinct()
     if not table_exists(spark, wh.fact):
         return raw.orderBy(*trips.PARTITION_COLUMNS)
-    fact = spark.read.parquet(wh.fact).select(*trips.PARTITION_COLUMNS).distinct()
+    fact = read_fact(spark, wh).select(*trips.PARTITION_COLUMNS).distinct()
     return raw.join(fact, on=trips.PARTITION_COLUMNS, how="left_anti").orderBy(*trips.PARTITION_COLUMNS)
 
 
@@ -231,9 +231,9 @@ def precheck(spark: SparkSession, wh: Warehouse) -> dict[Month, int]:
 def build_star(spark: SparkSession, wh: Warehouse) -> StarBuild:
     """Precheck, update the dimensions, append missing fact months, report fact quality."""
     counts = precheck(spark, wh)
-    update = update_dimensions(spark, wh, spark.read.parquet(wh.raw_trips))
+    update = update_dimensions(spark, wh, read_raw(spark, wh))
     months = append_missing_fact_months(spark, wh, sorted(counts, key=month_order), update.sizes)
-    quality = reports.fact_quality_report(spark.read.parquet(wh.fact), "vendor_key", "payment_key")
+    quality = reports.fact_quality_report(read_fact(spark, wh), "vendor_key", "payment_key")
     return StarBuild(added_members=update.added, added_months=months, quality=quality)
 
 
@@ -246,7 +246,7 @@ def refresh_fact_months(spark: SparkSession, wh: Warehouse, months: list[Month])
     """
     if not months:
         return []
-    update = update_dimensions(spark, wh, spark.read.parquet(wh.raw_trips).where(month_filter(months)))
+    update = update_dimensions(spark, wh, read_raw(spark, wh).where(month_filter(months)))
     return append_fact_months(spark, wh, months, sizes=update.sizes)
 
 
@@ -261,7 +261,7 @@ def cluster_fact(spark: SparkSession, wh: Warehouse) -> None:
     reads the old files again; a failure leaves each month old or new, never
     half written.
     """
-    write_clustered(spark.read.parquet(wh.fact), wh.fact, trips.PARTITION_COLUMNS, ["tpep_pickup_datetime"], ["trip_key"])
+    write_clustered(read_fact(spark, wh), wh.fact, trips.PARTITION_COLUMNS, ["tpep_pickup_datetime"], ["trip_key"])
 
 
 def quarantine_rejected(spark: SparkSession, wh: Warehouse, months: list[Month] | None = None) -> None:
@@ -274,7 +274,7 @@ def quarantine_rejected(spark: SparkSession, wh: Warehouse, months: list[Month]
     from stowage.operators.rules import failed_rule_names, keep_failing
     from stowage.sinks import replace_partitioned
 
-    raw = spark.read.parquet(wh.raw_trips)
+    raw = read_raw(spark, wh)
     if months:
         raw = raw.where(month_filter(months))
     rejected = keep_failing(raw, trips.TRIP_RULES).withColumn("reasons", failed_rule_names(trips.TRIP_RULES))
@@ -307,7 +307,7 @@ def build_star_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _dimension_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     wh = _ingested(spark, data_dir, name)
-    update_dimensions(spark, wh, spark.read.parquet(wh.raw_trips), [name])
+    update_dimensions(spark, wh, read_raw(spark, wh), [name])
     dim = DIMENSION_BY_NAME[name]
     return read_dimension(spark, wh, dim).select(*[c.split()[0] for c in dim.schema().split(", ")])
 
@@ -349,7 +349,7 @@ def check_unique_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = [checks.unique_keys(trips.zone_lookup(spark, data_dir), "taxi_zones", ["LocationID"])]
     for dim in DIMENSIONS:
         parts.append(checks.unique_keys(read_dimension(spark, wh, dim), dim.name, [dim.key_col, dim.id_col]))
-    parts.append(checks.unique_keys(spark.read.parquet(wh.fact), "fact_trips", ["trip_key"]))
+    parts.append(checks.unique_keys(read_fact(spark, wh), "fact_trips", ["trip_key"]))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -368,8 +368,8 @@ def backfill_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_report(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Raw and fact rows per load month (both counted per month, then joined)."""
-    raw = spark.read.parquet(wh.raw_trips).groupBy(*trips.PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("raw_rows"))
-    fact = spark.read.parquet(wh.fact).groupBy(*trips.PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("fact_rows"))
+    raw = read_raw(spark, wh).groupBy(*trips.PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("raw_rows"))
+    fact = read_fact(spark, wh).groupBy(*trips.PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("fact_rows"))
     return raw.join(fact, on=trips.PARTITION_COLUMNS, how="left").select(
         *trips.PARTITION_COLUMNS,
         F.col("raw_rows").cast("bigint"),
@@ -386,13 +386,13 @@ def refresh_fact_months_job(spark: SparkSession, data_dir: str) -> DataFrame:
     reloaded = reload_revised(spark, wh, trips.re_deliveries(spark, data_dir))
     months = [(r["source_year"], r["source_month"]) for r in reloaded.plan]
     refresh_fact_months(spark, wh, months)
-    return spark.read.parquet(wh.fact).where(month_filter(months)).select(*trips.FACT_COLUMNS)
+    return read_fact(spark, wh).where(month_filter(months)).select(*trips.FACT_COLUMNS)
 
 
 def cluster_fact_layout_job(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _built(spark, data_dir, "cluster")
     cluster_fact(spark, wh)
-    return spark.read.parquet(wh.fact).select(*trips.FACT_COLUMNS)
+    return read_fact(spark, wh).select(*trips.FACT_COLUMNS)
 
 
 def quarantine_rejected_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -409,7 +409,7 @@ def star_facts(spark: SparkSession, wh: Warehouse, months: list[Month] | None =
     The dimensions are joined by broadcast after their sizes are counted, so
     fact rows are never shuffled; ``months`` prunes fact partitions.
     """
-    fact = spark.read.parquet(wh.fact)
+    fact = read_fact(spark, wh)
     if months:
         fact = fact.where(month_filter(months))
     sizes = dimension_sizes(spark, wh)
@@ -432,10 +432,10 @@ def reconcile_fact_months(spark: SparkSession, wh: Warehouse) -> DataFrame:
     Each side is counted per month (partial aggregation) and the three
     one-row-per-month tables are joined, so no trip row is shuffled.
     """
-    raw = spark.read.parquet(wh.raw_trips)
+    raw = read_raw(spark, wh)
     counts = reports.rejected_trip_reasons(raw).select(*trips.PARTITION_COLUMNS, "raw_rows", "rejected")
     if table_exists(spark, wh.fact):
-        fact = spark.read.parquet(wh.fact).groupBy(*trips.PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("fact_rows"))
+        fact = read_fact(spark, wh).groupBy(*trips.PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("fact_rows"))
         counts = counts.join(fact, on=trips.PARTITION_COLUMNS, how="full")
     else:
         counts = counts.withColumn("fact_rows", F.lit(0).cast("bigint"))

@@ -213,3 +213,13 @@ FACT_COLUMNS = [
     "source_year",
     "source_month",
 ]
+
+
+# Stored table schemas.
+RAW_SCHEMA = ", ".join(f"{c} {t}" for c, t in RAW_TYPES.items())
+FACT_SCHEMA = (
+    "trip_key bigint, vendor_key int, payment_key int, pickup_key int, dropoff_key int, "
+    "tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, trip_duration_minutes double, "
+    "trip_distance double, fare_amount double, tip_amount double, tolls_amount double, total_amount double, "
+    "passenger_count int, source_year int, source_month int"
+)

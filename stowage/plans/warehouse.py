@@ -53,6 +53,21 @@ class Warehouse:
         return self.table("clean", name)
 
 
+def read_raw(spark: SparkSession, wh: Warehouse):
+    """The raw table, read with its declared schema (no inference; partition
+    columns typed whatever the session's inference settings)."""
+    from stowage.plans.trips import RAW_SCHEMA
+
+    return spark.read.schema(RAW_SCHEMA).parquet(wh.raw_trips)
+
+
+def read_fact(spark: SparkSession, wh: Warehouse):
+    """The fact table, read with its declared schema."""
+    from stowage.plans.trips import FACT_SCHEMA
+
+    return spark.read.schema(FACT_SCHEMA).parquet(wh.fact)
+
+
 def new_warehouse(spark: SparkSession, name: str) -> Warehouse:
     """An empty warehouse in a fresh folder under the shared checkpoint folder."""
     return Warehouse(new_work_dir(spark, name))

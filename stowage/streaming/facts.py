@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from stowage.plans import star, trips
-from stowage.plans.warehouse import Warehouse
+from stowage.plans.warehouse import Warehouse, read_fact, read_raw
 from stowage.sinks import append_rows
 from stowage.sources.files import table_exists
 from stowage.streaming.sources import landed_trips
@@ -31,7 +31,7 @@ def write_fact_batch(spark: SparkSession, batch: DataFrame, batch_id: int, wh: W
     """
     low, high = batch_key_range(batch_id)
     if table_exists(spark, wh.fact):
-        done = spark.read.parquet(wh.fact).where((F.col("trip_key") >= low) & (F.col("trip_key") < high)).limit(1).count()
+        done = read_fact(spark, wh).where((F.col("trip_key") >= low) & (F.col("trip_key") < high)).limit(1).count()
         if done:
             return
     rows = batch.persist()
