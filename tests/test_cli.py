@@ -30,6 +30,7 @@ def test_cli_zoned_from_csv(spark, scratch_dir, capsys):
     first, wh = root + "/first", root + "/wh"
     rows = [trip(PULocationID=1, DOLocationID=2), trip(PULocationID=1, DOLocationID=9), trip(PULocationID=7, DOLocationID=2)]
     delivered(spark, rows).write.parquet(first)
+    # A zone lookup made up for the test.
     with open(root + "/zones.csv", "w") as f:
         f.write("LocationID,Borough,Zone,service_zone\n1,Alpha,One,Boro Zone\n2,N/A,NA,N/A\n9,Beta,Nine ,Core Zone\n")
     assert main(["ingest", "--warehouse", wh, "--first", first, "--end-year", "2016"], spark) == 0

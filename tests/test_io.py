@@ -23,6 +23,7 @@ def test_read_monthly_skips_gaps_and_reconciles_drift(spark, scratch_dir):
 
 def test_read_csv_null_tokens(spark, scratch_dir):
     path = os.path.join(tempfile.mkdtemp(prefix="csv-", dir=scratch_dir), "zones.csv")
+    # A zone lookup made up for the test: NA tokens, a trailing space, a quoted comma, a non-ASCII name.
     with open(path, "w") as f:
         f.write('LocationID,Borough,Zone\n1,N/A,NA\n2,Queens ,"Jamaica, NA"\n3,,Ärea\n')
     rows = read_csv(spark, path, "LocationID bigint, Borough string, Zone string").orderBy("LocationID").collect()
