@@ -2,6 +2,7 @@
 
     python -m stowage ingest --warehouse W --first PATH [--later PATH] [--start-year Y --end-year Y]
     python -m stowage build-star --warehouse W
+    python -m stowage backfill --warehouse W --first PATH [--later PATH] [--start-year Y --cap-year Y]
     python -m stowage refresh --warehouse W --months 2015-06,2017-11
     python -m stowage cluster --warehouse W
     python -m stowage quarantine --warehouse W [--months ...]
@@ -75,6 +76,11 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--start-year", type=int, default=trips.SPINE_START_YEAR)
     ingest.add_argument("--end-year", type=int, default=trips.SPINE_END_YEAR, help="first year not loaded")
     add("build-star", help="update dimensions and append missing fact months")
+    back = add("backfill", help="ingest year after year up to a cap, then build the star once")
+    back.add_argument("--first", required=True, help="Parquet path of the first deliveries")
+    back.add_argument("--later", help="Parquet path of re-deliveries")
+    back.add_argument("--start-year", type=int, default=trips.SPINE_START_YEAR)
+    back.add_argument("--cap-year", type=int, default=trips.SPINE_END_YEAR, help="first year not loaded")
     refresh = add("refresh", help="rebuild the fact rows of named months")
     refresh.add_argument("--months", required=True, help="comma-separated YYYY-MM")
     add("cluster", help="rewrite the fact ordered by pickup time within each month")
@@ -104,6 +110,10 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         print("members added:", built.added_members)
         print("months added:", [f"{y}-{m:02d}" for y, m in built.added_months])
         built.quality.show(truncate=False)
+    elif args.command == "backfill":
+        later = spark.read.parquet(args.later) if args.later else None
+        report = star.backfill(spark, wh, spark.read.parquet(args.first), later, args.start_year, args.cap_year)
+        report.orderBy(*trips.PARTITION_COLUMNS).show(1000, truncate=False)
     elif args.command == "refresh":
         print("months refreshed:", star.refresh_fact_months(spark, wh, _months(args.months)))
     elif args.command == "cluster":

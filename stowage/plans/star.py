@@ -356,14 +356,28 @@ def check_unique_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def backfill(
+    spark: SparkSession,
+    wh: Warehouse,
+    first: DataFrame,
+    later: DataFrame | None = None,
+    start_year: int = trips.SPINE_START_YEAR,
+    cap_year: int = trips.SPINE_END_YEAR,
+    step_years: int = 1,
+) -> DataFrame:
+    """Ingest ``step_years`` years at a time from ``start_year`` up to, not
+    including, ``cap_year``, each after the previous one, then build the star
+    once; returns raw and fact rows per load month."""
+    for year in range(start_year, cap_year, step_years):
+        ingest_raw(spark, wh, first, later, start_year=year, end_year=min(year + step_years, cap_year))
+    build_star(spark, wh)
+    return backfill_report(spark, wh)
+
+
 def backfill_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest each year in turn, build the star once, report rows per month."""
     wh = new_warehouse(spark, "backfill")
-    first, later = trips.first_deliveries(spark, data_dir), trips.re_deliveries(spark, data_dir)
-    for year in range(trips.SPINE_START_YEAR, trips.SPINE_END_YEAR):
-        ingest_raw(spark, wh, first, later, start_year=year, end_year=year + 1)
-    build_star(spark, wh)
-    return backfill_report(spark, wh)
+    return backfill(spark, wh, trips.first_deliveries(spark, data_dir), trips.re_deliveries(spark, data_dir))
 
 
 def backfill_report(spark: SparkSession, wh: Warehouse) -> DataFrame:

@@ -38,3 +38,14 @@ def test_cli_zoned_from_csv(spark, scratch_dir, capsys):
     zoned_rows = spark.read.parquet(wh + "/zoned/int_taxi_trips_zones_joined").select("pickup_location_name", "dropoff_location_name").collect()
     assert sorted((tuple(r) for r in zoned_rows), key=str) == sorted([("One", None), ("One", "Nine ")], key=str)
     assert "pickup_location" in capsys.readouterr().out
+
+
+def test_cli_backfill(spark, scratch_dir, capsys):
+    root = tempfile.mkdtemp(prefix="cli-", dir=scratch_dir)
+    first = root + "/first"
+    delivered(spark, [trip(delivery_file=month_file(y, 1)) for y in (2015, 2016, 2017)] + [trip(delivery_file=month_file(2016, 5), trip_distance=0.0)]).write.parquet(first)
+    assert main(["backfill", "--warehouse", root + "/wh", "--first", first, "--start-year", "2015", "--cap-year", "2017"], spark) == 0
+    out = capsys.readouterr().out
+    assert "2015" in out and "2016" in out and "2017 " not in out
+    months = {(r[0], r[1]) for r in spark.read.parquet(root + "/wh/raw/yellow_taxi_trips").select("source_year", "source_month").distinct().collect()}
+    assert months == {(2015, 1), (2016, 1), (2016, 5)}
