@@ -48,17 +48,25 @@ def slice_rows(landed: DataFrame, file_name: str, start: int, end: int, position
     """Rows ``start .. end - 1`` (0-based) of one delivered file, in delivered order.
 
     ``landed`` must come straight from a Parquet read.  Delivered order is
-    (physical file, row index).  A row's position is the number of rows of the
-    same delivered file before it: rows are ranked within their physical file
-    (bounded by the file's size) and each physical file adds the counts of the
-    files before it (a table with one row per physical file).
+    (physical file, row index), and a row's position counts the rows of the
+    same delivered file before it.  Each physical file adds the counts of the
+    files before it (a table with one row per physical file).  Inside a
+    physical file that holds only this delivery's rows, as landed files do,
+    the position is the Parquet row index itself, so no sort is needed; only
+    physical files that mix deliveries rank their rows, one file per task.
     """
     rows = with_row_position(landed).where(F.col(trips.FILE_COLUMN) == F.lit(file_name))
-    ranked = rows.withColumn("_rank", F.row_number().over(Window.partitionBy("_file").orderBy("_row")))
-    sizes = rows.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
-    placed = join_small(ranked, running_offsets(sizes, "_file", "_n"), on="_file")
-    position = (F.col("_offset") + F.col("_rank") - 1).cast("bigint")
-    out = placed.withColumn(position_col, position).where((F.col(position_col) >= start) & (F.col(position_col) < end))
+    sizes = rows.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"), (F.max("_row") + 1).alias("_span"))
+    offsets = running_offsets(sizes, "_file", "_n").join(sizes.select("_file", (F.col("_n") == F.col("_span")).alias("_pure")), "_file")
+    placed = join_small(rows, offsets, on="_file")
+    pure = placed.where(F.col("_pure")).withColumn(position_col, (F.col("_offset") + F.col("_row")).cast("bigint"))
+    mixed = (
+        placed.where(~F.col("_pure"))
+        .withColumn("_rank", F.row_number().over(Window.partitionBy("_file").orderBy("_row")))
+        .withColumn(position_col, (F.col("_offset") + F.col("_rank") - 1).cast("bigint"))
+        .drop("_rank")
+    )
+    out = pure.unionByName(mixed).where((F.col(position_col) >= start) & (F.col(position_col) < end))
     return out.select(*landed.columns, position_col)
 
 

@@ -250,9 +250,10 @@ def refresh_fact_months(spark: SparkSession, wh: Warehouse, months: list[Month])
     return append_fact_months(spark, wh, months, sizes=update.sizes)
 
 
-def cluster_fact(spark: SparkSession, wh: Warehouse) -> None:
+def cluster_fact(spark: SparkSession, wh: Warehouse, months: list[Month] | None = None) -> None:
     """Rewrite the fact partitioned by load month with rows ordered by pickup
-    time in every file; rows and keys are unchanged.
+    time in every file; rows and keys are unchanged.  With ``months`` only
+    those partitions are read and rewritten (e.g. the months just appended).
 
     The rewrite reads and replaces the same table without an intermediate
     copy: with a dynamic partition overwrite the new files go to a staging
@@ -261,7 +262,10 @@ def cluster_fact(spark: SparkSession, wh: Warehouse) -> None:
     reads the old files again; a failure leaves each month old or new, never
     half written.
     """
-    write_clustered(read_fact(spark, wh), wh.fact, trips.PARTITION_COLUMNS, ["tpep_pickup_datetime"], ["trip_key"])
+    fact = read_fact(spark, wh)
+    if months:
+        fact = fact.where(month_filter(months))
+    write_clustered(fact, wh.fact, trips.PARTITION_COLUMNS, ["tpep_pickup_datetime"], ["trip_key"])
 
 
 def quarantine_rejected(spark: SparkSession, wh: Warehouse, months: list[Month] | None = None) -> None:

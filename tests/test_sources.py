@@ -59,3 +59,22 @@ def test_preview_orders_nulls_first_and_nan_last(spark):
     rows = [tuple(r) for r in preview(df, "a", 3).collect()]
     assert rows[0] == (None, 2.0) and rows[1] == (1, 0.5)
     assert rows[2][0] == 1 and rows[2][1] != rows[2][1]
+
+
+def test_slice_rows_on_pure_and_mixed_files(spark, scratch_dir):
+    import tempfile
+
+    path = tempfile.mkdtemp(prefix="slice2-", dir=scratch_dir) + "/t"
+    # One physical file holds only January rows, another mixes January and February.
+    pure = [trip(delivery_file=month_file(2015, 1), fare_amount=float(i)) for i in range(8)]
+    mixed = [trip(delivery_file=month_file(2015, 1 + i % 2), fare_amount=float(100 + i)) for i in range(8)]
+    delivered(spark, pure).coalesce(1).write.parquet(path + "/a")
+    delivered(spark, mixed).coalesce(1).write.parquet(path + "/b")
+    df = spark.read.parquet(path + "/a", path + "/b")
+    files = sorted({r[0] for r in df.select("_metadata.file_path").collect()})
+    ordered = []
+    for f in files:
+        ordered += [r for r in (pure if "/a/" in f else mixed) if r[-1] == month_file(2015, 1)]
+    got = slice_rows(df, month_file(2015, 1), 0, 100).orderBy("row_position").collect()
+    assert [r["row_position"] for r in got] == list(range(len(ordered)))
+    assert [r["fare_amount"] for r in got] == [o[COLUMNS.index("fare_amount")] for o in ordered]

@@ -152,3 +152,12 @@ def test_reports_on_stored_star_equal_reports_on_raw(spark, scratch_dir):
                    reports.top_routes_per_month, reports.fact_quality_report):
         assert normalized(report(stored).collect()) == normalized(report(direct).collect())
     assert star.star_facts(spark, wh, [(2015, 2)]).count() == 7
+
+
+def test_cluster_selected_months_only(spark, scratch_dir):
+    wh = _loaded(spark, scratch_dir, _rows())
+    star.build_star(spark, wh)
+    jan = sorted(os.listdir(os.path.join(wh.fact, "source_year=2015", "source_month=1")))
+    star.cluster_fact(spark, wh, [(2015, 2)])
+    assert sorted(os.listdir(os.path.join(wh.fact, "source_year=2015", "source_month=1"))) == jan
+    assert spark.read.parquet(wh.fact).count() == 21
