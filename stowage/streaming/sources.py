@@ -7,23 +7,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def landed_trips(spark: SparkSession, landing_dir: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+def landed_trips(
+    spark: SparkSession,
+    landing_dir: str,
+    schema: StructType,
+    files_per_batch: int | None = None,
+    name_col: str = "delivery_file",
+) -> DataFrame:
     """Rows of files landing under ``landing_dir``, with ``_file``, ``_row``
     (position in the file) and ``_landed`` (the file's modification time).
 
-    Each file is read whole inside one micro-batch, in landing order.
+    Each file is read whole inside one micro-batch, in landing order.  When
+    the rows carry no ``name_col``, the delivered name is the file's own name
+    (monthly files landed as ``trips_YYYY-MM.parquet``).
     """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     meta = F.col("_metadata")
-    return reader.parquet(landing_dir).withColumns(
-        {
-            "_file": meta.getField("file_path"),
-            "_row": meta.getField("row_index"),
-            "_landed": meta.getField("file_modification_time"),
-        }
-    )
+    cols = {
+        "_file": meta.getField("file_path"),
+        "_row": meta.getField("row_index"),
+        "_landed": meta.getField("file_modification_time"),
+    }
+    if name_col not in schema.names:
+        cols[name_col] = meta.getField("file_name")
+    return reader.parquet(landing_dir).withColumns(cols)
 
 
 def latest_file_rows(batch: DataFrame, name_col: str) -> DataFrame:

@@ -99,3 +99,20 @@ def test_redelivery_in_the_same_batch_wins(spark, scratch_dir):
     _land(spark, [trip(delivery_file=month_file(2015, 2), fare_amount=2.0)] * 4, landing)
     start_raw_ingest(spark, landing, _schema(spark), wh, work + "/ck").awaitTermination()
     assert sorted(r[0] for r in spark.read.parquet(wh.raw_trips).select("fare_amount").collect()) == [2.0] * 4
+
+
+def test_stream_ingest_names_months_from_plain_files(spark, scratch_dir):
+    import pyarrow.parquet as pq
+
+    work = tempfile.mkdtemp(prefix="st-", dir=scratch_dir)
+    wh, landing = Warehouse(work + "/wh"), work + "/landing"
+    import os
+
+    os.makedirs(landing)
+    for m, n in ((1, 3), (2, 2)):
+        rows = delivered(spark, [trip(delivery_file="x")] * n).drop("delivery_file")
+        pq.write_table(rows.toArrow(), f"{landing}/{month_file(2015, m)}")
+    schema = delivered(spark, []).drop("delivery_file").schema
+    start_raw_ingest(spark, landing, schema, wh, work + "/ck").awaitTermination()
+    counts = {(r[0], r[1]): r[2] for r in spark.read.parquet(wh.raw_trips).groupBy("source_year", "source_month").count().collect()}
+    assert counts == {(2015, 1): 3, (2015, 2): 2}
