@@ -241,6 +241,12 @@ def raw_month_inventory(raw: DataFrame) -> DataFrame:
     )
 
 
+def inventory_total(inventory: DataFrame) -> DataFrame:
+    """One row: the grand total of a month inventory's ``row_count``
+    (0 for an empty inventory); sums one row per month."""
+    return inventory.agg(F.coalesce(F.sum("row_count"), F.lit(0)).cast("bigint").alias("total_rows"))
+
+
 def rejected_trip_reasons(raw: DataFrame) -> DataFrame:
     """Per load month: raw rows, rows failing each cleaning rule, rows rejected."""
     return failure_counts(raw, trips.TRIP_RULES, trips.PARTITION_COLUMNS)

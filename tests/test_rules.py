@@ -63,3 +63,13 @@ def test_failure_counts_add_up(spark):
 def test_empty_input_counts_zero(spark):
     raw = trips.conform_raw(delivered(spark, [trip()])).where(F.lit(False))
     assert failure_counts(raw, trips.TRIP_RULES, []).first()["rejected"] == 0
+
+
+def test_month_inventory_and_total(spark):
+    from stowage.plans import reports
+
+    rows = [trip(delivery_file=f"trips_2015-{m:02d}.parquet") for m in (3, 1, 1)]
+    inventory = reports.raw_month_inventory(trips.conform_raw(delivered(spark, rows)))
+    assert [tuple(r) for r in inventory.collect()] == [(2015, 1, 2), (2015, 3, 1)]
+    assert reports.inventory_total(inventory).first()[0] == 3
+    assert reports.inventory_total(inventory.where(F.lit(False))).first()[0] == 0
