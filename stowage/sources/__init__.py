@@ -2,8 +2,10 @@
 
 from stowage.sources.deliveries import latest_deliveries, union_drifting
 from stowage.sources.files import (
+    month_predicates,
     null_tokens_to_null,
     read_csv,
+    read_jdbc_months,
     read_parquet,
     read_table,
     table_exists,
@@ -16,9 +18,11 @@ __all__ = [
     "MonthlyRead",
     "read_monthly",
     "latest_deliveries",
+    "month_predicates",
     "month_spine",
     "null_tokens_to_null",
     "read_csv",
+    "read_jdbc_months",
     "read_parquet",
     "read_table",
     "skipped_months",

@@ -73,3 +73,22 @@ def with_row_position(df: DataFrame, file_col: str = "_file", row_col: str = "_r
     """
     meta: Column = F.col("_metadata")
     return df.withColumns({file_col: meta.getField("file_path"), row_col: meta.getField("row_index")})
+
+
+def month_predicates(months: Sequence[tuple[int, int]], year_col: str = "source_year", month_col: str = "source_month") -> list[str]:
+    """One SQL predicate per load month, for a partitioned database read."""
+    return [f"{year_col} = {int(y)} AND {month_col} = {int(m)}" for y, m in months]
+
+
+def read_jdbc_months(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    months: Sequence[tuple[int, int]],
+    properties: dict[str, str] | None = None,
+    year_col: str = "source_year",
+    month_col: str = "source_month",
+) -> DataFrame:
+    """Read the given load months of a database table, one Spark partition
+    (and one database query) per month, so months are fetched in parallel."""
+    return spark.read.jdbc(url, table, predicates=month_predicates(months, year_col, month_col), properties=properties or {})

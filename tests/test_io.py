@@ -52,3 +52,12 @@ def test_ensure_table_and_materialize(spark, scratch_dir):
     assert materialize(df, "bronze_model", "bronze", path=root + "/b").count() == 1
     with pytest.raises(ValueError):
         materialize(df, "gold_model", "gold")
+
+
+def test_month_predicates():
+    from stowage.sources import month_predicates
+
+    assert month_predicates([(2015, 6), (2017, 11)]) == [
+        "source_year = 2015 AND source_month = 6",
+        "source_year = 2017 AND source_month = 11",
+    ]
