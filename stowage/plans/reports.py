@@ -82,15 +82,18 @@ def monthly_trip_summary(facts: DataFrame) -> DataFrame:
 def trips_by_pickup_zone(facts: DataFrame) -> DataFrame:
     """Trips, revenue and share of all counted trips per pickup zone id.
 
-    The share's denominator is a window over the per-zone rows (one row per
-    zone id), not over trips.
+    The per-zone table is checkpointed to the shared checkpoint folder; its
+    trip total is then summed to a single number, which divides each zone's
+    trips.  Nothing is gathered into one task, however many ids the data has.
     """
     per_zone = (
         facts.where(F.col("pickup_id").isNotNull())
         .groupBy(F.col("pickup_id").alias("pickup_location"))
         .agg(F.count(F.lit(1)).alias("trips"), _money(_revenue()).alias("revenue"))
+        .checkpoint(eager=True)
     )
-    return per_zone.withColumn("share", F.col("trips") / F.sum("trips").over(Window.partitionBy()))
+    total = per_zone.agg(F.sum("trips")).first()[0] or 0
+    return per_zone.withColumn("share", F.col("trips") / F.lit(float(total)) if total else F.lit(None).cast("double"))
 
 
 def top_routes_per_month(facts: DataFrame, top: int = 10) -> DataFrame:
