@@ -132,7 +132,8 @@ def keyed_facts(spark: SparkSession, wh: Warehouse, raw: DataFrame, start_key: i
     dimension is broadcast when its counted size is within the limit, else
     joined by shuffle.  ``trip_key`` values lie above ``start_key``.
     """
-    sizes = sizes if sizes is not None else dimension_sizes(spark, wh)
+    if sizes is None or any(d.name not in sizes for d in DIMENSIONS):
+        sizes = dimension_sizes(spark, wh)
     facts = trips.fact_trips(trips.valid_trips(raw), carry=["_file", "_row"])
     for dim in DIMENSIONS:
         lookup = read_dimension(spark, wh, dim).select(F.col(dim.id_col).alias(dim.fact_code), dim.key_col)
