@@ -7,6 +7,7 @@
     python -m stowage cluster --warehouse W
     python -m stowage quarantine --warehouse W [--months ...]
     python -m stowage zoned --warehouse W --zones PATH
+    python -m stowage reconcile --warehouse W
     python -m stowage report NAME --warehouse W [--output PATH]
 
 With ``spark-submit`` the session comes from the cluster's configuration.
@@ -88,6 +89,7 @@ def _parser() -> argparse.ArgumentParser:
     quarantine.add_argument("--months", help="comma-separated YYYY-MM; all months when omitted")
     zones = add("zoned", help="load zones, build staged and zoned trips, run their tests")
     zones.add_argument("--zones", required=True, help="zone lookup: Parquet, or CSV with a header when it ends in .csv")
+    add("reconcile", help="per month: raw, rejected and fact rows, and whether they balance")
     report = add("report", help="run a report on the warehouse")
     report.add_argument("name", choices=sorted({**STAR_REPORTS, **RAW_REPORTS}))
     report.add_argument("--output", help="write the report here as Parquet instead of printing it")
@@ -127,6 +129,11 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         for name in ("not_null", "relationship", "accepted_values"):
             print(name)
             getattr(built, name).show(truncate=False)
+    elif args.command == "reconcile":
+        result = star.reconcile_fact_months(spark, wh).orderBy(*trips.PARTITION_COLUMNS)
+        result.show(1000, truncate=False)
+        if result.where("NOT balanced").limit(1).count():
+            return 1
     elif args.command == "report":
         if args.name in STAR_REPORTS:
             out = STAR_REPORTS[args.name](star.star_facts(spark, wh))

@@ -19,6 +19,7 @@ def test_cli_ingest_build_report(spark, scratch_dir, capsys):
     assert main(["report", "revenue_by_vendor", "--warehouse", wh, "--output", root + "/rev"], spark) == 0
     rows = {r[0]: str(r[1]) for r in spark.read.parquet(root + "/rev").collect()}
     assert rows == {"Creative Mobile Technologies": "53.20", "VeriFone Inc": "39.90"}
+    assert main(["reconcile", "--warehouse", wh], spark) == 0
     assert main(["quarantine", "--warehouse", wh], spark) == 0
     assert main(["cluster", "--warehouse", wh], spark) == 0
     assert main(["refresh", "--warehouse", wh, "--months", "2015-02"], spark) == 0
