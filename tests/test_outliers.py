@@ -11,7 +11,7 @@ from tests.builders import PICKUP, delivered, trip
 def test_outliers_match_brute_force(spark):
     rng = random.Random(7)
     rows, durations = [], {}
-    # A hot pair with a third of the trips, a normal pair, and a pair too small to judge.
+    # A hot pair with a third of the trips, a normal pair, and a pair with too few trips to rate.
     for pair, n in (((148, 200), 600), ((10, 20), 300), ((30, 40), 50)):
         for _ in range(n):
             minutes = rng.randint(1, 179)
