@@ -54,7 +54,7 @@ def start_fact_append(
 ) -> StreamingQuery:
     """Start appending fact rows for trips landing under ``landing_dir``."""
     stream = landed_trips(spark, landing_dir, schema, files_per_batch)
-    writer = stream.writeStream.foreachBatch(lambda df, bid: write_fact_batch(spark, df, bid, wh)).option(
+    writer = stream.writeStream.foreachBatch(lambda df, bid: write_fact_batch(df.sparkSession, df, bid, wh)).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
