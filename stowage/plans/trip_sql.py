@@ -499,3 +499,35 @@ SELECT r.source_year, r.source_month, r.raw_rows, r.raw_rows - coalesce(v.fact_r
        coalesce(v.fact_rows, 0) AS fact_rows, TRUE AS balanced
 FROM r LEFT JOIN v USING (source_year, source_month)
 """
+
+# ---------------------------------------------------------------------------
+# Landed-file profile
+
+# Delivered columns in schema order, with their SQL type names.
+_LANDED_COLUMNS = [
+    ("VendorID", "bigint"), ("tpep_pickup_datetime", "timestamp_ntz"), ("tpep_dropoff_datetime", "timestamp_ntz"),
+    ("passenger_count", "double"), ("trip_distance", "double"), ("RatecodeID", "double"),
+    ("store_and_fwd_flag", "string"), ("PULocationID", "bigint"), ("DOLocationID", "bigint"),
+    ("payment_type", "bigint"), ("fare_amount", "double"), ("extra", "double"), ("mta_tax", "double"),
+    ("tip_amount", "double"), ("tolls_amount", "double"), ("improvement_surcharge", "double"),
+    ("total_amount", "double"), ("delivery_file", "string"),
+]
+
+
+def _missing_sql(column: str, sql_type: str) -> str:
+    test = f"{column} IS NULL"
+    if sql_type == "double":
+        test += f" OR {nan_test(column)}"
+    return f"COUNT(*) FILTER (WHERE {test})"
+
+
+NULL_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST({i + 1} AS INTEGER) AS position, {_missing_sql(c, t)} AS missing FROM taxi_trips"
+    for i, (c, t) in enumerate(_LANDED_COLUMNS)
+)
+
+PROFILE_TABLE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST({i + 1} AS INTEGER) AS position, '{t}' AS data_type, COUNT(*) AS row_count, "
+    f"COUNT(*) - {_missing_sql(c, t)} AS non_missing FROM taxi_trips"
+    for i, (c, t) in enumerate(_LANDED_COLUMNS)
+)

@@ -27,6 +27,8 @@ CASES = [
     (star.quarantine_rejected_trips_job, trip_sql.QUARANTINE_REJECTED_TRIPS_SQL),
     (snapshot.snapshot_load_trips_job, trip_sql.SNAPSHOT_LOAD_TRIPS_SQL),
     (snapshot.upper_median_job, trip_sql.UPPER_MEDIAN_SQL),
+    (landing.null_counts_job, trip_sql.NULL_COUNTS_SQL),
+    (landing.profile_table_job, trip_sql.PROFILE_TABLE_SQL),
 ]
 
 
@@ -38,7 +40,8 @@ def test_job_matches_sql(spark, small_dir, job, sql):
 ODD = [c for c in CASES if c[0].__name__ in {
     "union_deliveries_job", "stage_trips_job", "load_zones_job", "build_zoned_trips_job",
     "check_pickup_zone_relationship_job", "borough_flow_matrix_job", "ingest_raw_trips_job",
-    "preview_rows_job", "upper_median_job", "quarantine_rejected_trips_job",
+    "preview_rows_job", "upper_median_job", "quarantine_rejected_trips_job", "null_counts_job",
+    "profile_table_job",
 }]
 
 
