@@ -161,3 +161,24 @@ def test_cluster_selected_months_only(spark, scratch_dir):
     star.cluster_fact(spark, wh, [(2015, 2)])
     assert sorted(os.listdir(os.path.join(wh.fact, "source_year=2015", "source_month=1"))) == jan
     assert spark.read.parquet(wh.fact).count() == 21
+
+
+def test_star_does_not_depend_on_shuffle_partitions(spark, scratch_dir):
+    import shutil
+
+    wh = _loaded(spark, scratch_dir, _rows())
+    results = []
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for parts in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            copy = Warehouse(tempfile.mkdtemp(prefix="parts-", dir=scratch_dir))
+            shutil.copytree(wh.raw_trips, copy.raw_trips)
+            star.build_star(spark, copy)
+            # trip_key leads each row and is unique, so rows sort without comparing NULLs.
+            fact = sorted(tuple(r) for r in spark.read.parquet(copy.fact).select(*trips.FACT_COLUMNS).collect())
+            dims = [sorted(map(tuple, star.read_dimension(spark, copy, d).collect())) for d in star.DIMENSIONS]
+            results.append((fact, dims))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert results[0] == results[1]
