@@ -19,7 +19,7 @@ from stowage.operators.conform import nans_to_nulls, normalize_names
 from stowage.operators.joins import broadcast_if_small
 from stowage.plans import trips
 from stowage.plans.warehouse import Warehouse
-from stowage.sinks import replace_table
+from stowage.sinks import materialize, replace_table
 from stowage.sources.files import null_tokens_to_null
 
 # Accepted passenger counts of the zoned trips.
@@ -138,12 +138,11 @@ def build_zoned_trips(spark: SparkSession, wh: Warehouse, trips_lower: DataFrame
     zoned trips and run their tests; returns the stored table and the failing
     rows of each test."""
     load_zones(spark, wh, lookup)
-    replace_table(stage_trips(trips_lower), wh.staged_trips)
-    replace_table(stage_zones(spark.read.parquet(wh.raw_zones)), wh.staged_zones)
-    staged = spark.read.parquet(wh.staged_trips)
-    zones = spark.read.parquet(wh.staged_zones)
-    replace_table(zoned_trips(staged, zones), wh.zoned_trips)
-    zoned = spark.read.parquet(wh.zoned_trips)
+    # Staged models are bronze (tables by default); the zoned model is silver,
+    # stored as a table rather than the layer's default view.
+    staged = materialize(stage_trips(trips_lower), "stg_taxi_trips", "bronze", path=wh.staged_trips)
+    zones = materialize(stage_zones(spark.read.parquet(wh.raw_zones)), "stg_zones", "bronze", path=wh.staged_zones)
+    zoned = materialize(zoned_trips(staged, zones), "int_taxi_trips_zones_joined", "silver", path=wh.zoned_trips, kind="table")
     return ZonedBuild(
         zoned=zoned,
         not_null=checks.not_null(zoned, ZONED_NOT_NULL),
