@@ -243,12 +243,26 @@ def refresh_fact_months(spark: SparkSession, wh: Warehouse, months: list[Month])
 
     New codes of those months join the dimensions first.  Other months and
     their keys are untouched; the refreshed months are replaced whole, with
-    keys above every existing key.
+    keys above every existing key, and a month with no valid trip left is
+    emptied.
     """
     if not months:
         return []
-    update = update_dimensions(spark, wh, read_raw(spark, wh).where(month_filter(months)))
-    return append_fact_months(spark, wh, months, sizes=update.sizes)
+    raw = read_raw(spark, wh).where(month_filter(months))
+    update = update_dimensions(spark, wh, raw)
+    kept = {(r[0], r[1]) for r in trips.valid_trips(raw).select(*trips.PARTITION_COLUMNS).distinct().collect()}
+    refreshed = append_fact_months(spark, wh, [m for m in months if m in kept], sizes=update.sizes)
+    _empty_months(spark, wh.fact, read_fact(spark, wh), [m for m in months if m not in kept])
+    return refreshed + [m for m in months if m not in kept]
+
+
+def _empty_months(spark: SparkSession, path: str, like: DataFrame, months: list[Month]) -> None:
+    """Leave no rows in the given month partitions of the table at ``path``."""
+    from stowage.sinks import empty_partitions
+
+    known = [{"source_year": y, "source_month": m} for y, m in months if y is not None and m is not None]
+    if known and table_exists(spark, path):
+        empty_partitions(like, path, known)
 
 
 def cluster_fact(spark: SparkSession, wh: Warehouse, months: list[Month] | None = None) -> None:
@@ -272,9 +286,9 @@ def cluster_fact(spark: SparkSession, wh: Warehouse, months: list[Month] | None
 def quarantine_rejected(spark: SparkSession, wh: Warehouse, months: list[Month] | None = None) -> None:
     """Store the raw trips the fact load rejects, each with the rules it fails.
 
-    With ``months`` only those month partitions are replaced; without, the
-    whole quarantine table is rebuilt, so a month that no longer has rejected
-    rows keeps none.  Either way a rerun never duplicates rows.
+    With ``months`` only those month partitions are replaced (a month with no
+    rejected rows left is emptied); without, the whole quarantine table is
+    rebuilt.  Either way a rerun never duplicates rows.
     """
     from stowage.operators.rules import failed_rule_names, keep_failing
     from stowage.sinks import replace_partitioned
@@ -285,7 +299,10 @@ def quarantine_rejected(spark: SparkSession, wh: Warehouse, months: list[Month]
     rejected = keep_failing(raw, trips.TRIP_RULES).withColumn("reasons", failed_rule_names(trips.TRIP_RULES))
     rows = rejected.select(*trips.RAW_COLUMNS, "reasons")
     if months:
+        with_rejects = {(r[0], r[1]) for r in rows.select(*trips.PARTITION_COLUMNS).distinct().collect()}
         overwrite_partitions(rows, wh.rejected, trips.PARTITION_COLUMNS)
+        if table_exists(spark, wh.rejected):
+            _empty_months(spark, wh.rejected, spark.read.parquet(wh.rejected), [m for m in months if m not in with_rejects])
     else:
         replace_partitioned(rows, wh.rejected, trips.PARTITION_COLUMNS)
 

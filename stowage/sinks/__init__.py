@@ -3,6 +3,7 @@
 from stowage.sinks.writers import (
     LAYER_MATERIALIZATION,
     append_rows,
+    empty_partitions,
     ensure_table,
     materialize,
     export_table,
@@ -15,6 +16,7 @@ from stowage.sinks.writers import (
 
 __all__ = [
     "LAYER_MATERIALIZATION",
+    "empty_partitions",
     "ensure_table",
     "materialize",
     "append_rows",

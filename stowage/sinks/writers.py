@@ -153,3 +153,17 @@ def materialize(df: DataFrame, name: str, layer: str, path: str | None = None, k
         raise ValueError(f"table model {name} needs a path")
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def empty_partitions(df: DataFrame, path: str, partition_values: Sequence[Mapping[str, object]]) -> None:
+    """Replace each listed partition of the table at ``path`` with no rows.
+
+    A dynamic partition overwrite only replaces partitions that receive rows;
+    this overwrites the given partitions' folders with an empty result (with
+    ``df``'s data columns as schema), one write per partition.
+    """
+    partition_cols = list(partition_values[0]) if partition_values else []
+    empty = df.drop(*partition_cols).limit(0)
+    for values in partition_values:
+        folder = "/".join(f"{c}={v}" for c, v in values.items())
+        empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{folder}")

@@ -182,3 +182,20 @@ def test_star_does_not_depend_on_shuffle_partitions(spark, scratch_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
     assert results[0] == results[1]
+
+
+def test_refresh_empties_a_month_without_valid_trips(spark, scratch_dir):
+    wh = _loaded(spark, scratch_dir, _rows())
+    star.build_star(spark, wh)
+    star.quarantine_rejected(spark, wh)
+    before = {tuple(r) for r in spark.read.parquet(wh.fact).where("source_month != 3").select("trip_key").collect()}
+    raw_load.reload_revised(spark, wh, delivered(spark, [trip(delivery_file=month_file(2015, 3), fare_amount=0.0)] * 9))
+    assert star.refresh_fact_months(spark, wh, [(2015, 3)]) == [(2015, 3)]
+    fact = spark.read.parquet(wh.fact)
+    assert fact.where("source_month = 3").count() == 0
+    assert {tuple(r) for r in fact.where("source_month != 3").select("trip_key").collect()} == before
+    # The quarantine of a month whose rows now all pass is emptied the same way.
+    raw_load.reload_revised(spark, wh, delivered(spark, [trip(delivery_file=month_file(2015, 2))] * 12))
+    star.quarantine_rejected(spark, wh, [(2015, 2)])
+    q = spark.read.parquet(wh.rejected)
+    assert q.where("source_month = 2").count() == 0 and q.where("source_month = 1").count() == 1
