@@ -23,7 +23,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from stowage.plans import raw_load, reports, star, trips, zoned
-from stowage.plans.warehouse import Warehouse, read_fact, read_raw
+from stowage.plans.warehouse import Warehouse, read_raw
 from stowage.sources import read_csv
 
 # Reports that run on the stored star, by name.

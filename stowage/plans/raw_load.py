@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.plans import reports, trips
-from stowage.plans.warehouse import Warehouse, new_warehouse, read_fact, read_raw
+from stowage.plans.warehouse import Warehouse, new_warehouse, read_raw
 from stowage.sinks import overwrite_partitions
 from stowage.sources.files import table_exists
 from stowage.sources.spine import month_spine, skipped_months

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from stowage.plans import star, trips
-from stowage.plans.warehouse import Warehouse, read_fact, read_raw
+from stowage.plans.warehouse import Warehouse, read_fact
 from stowage.sinks import append_rows
 from stowage.sources.files import table_exists
 from stowage.streaming.sources import landed_trips

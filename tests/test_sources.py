@@ -2,7 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
 
 from stowage.plans.landing import preview, slice_rows
 from stowage.sources import latest_deliveries, month_spine, skipped_months, union_drifting
