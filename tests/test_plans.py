@@ -31,3 +31,18 @@ def test_fact_load_prunes_months_and_broadcasts_dimensions(spark, scratch_dir):
     assert physical.count("BroadcastHashJoin") >= 4
     assert "SortMergeJoin" not in physical
     assert df.count() == 1
+
+
+def test_reports_never_gather_rows_into_one_task(spark, small_dir):
+    for job in (
+        reports.revenue_by_vendor_job,
+        reports.monthly_trip_summary_job,
+        reports.top_routes_per_month_job,
+        reports.duplicate_trip_report_job,
+        reports.trips_by_pickup_zone_job,
+        reports.rejected_trip_reasons_job,
+    ):
+        df = job(spark, small_dir)
+        physical = df._jdf.queryExecution().toString().split("== Physical Plan ==")[1]
+        assert "SinglePartition" not in physical, job.__name__
+        assert "BatchEvalPython" not in physical and "ArrowEvalPython" not in physical
