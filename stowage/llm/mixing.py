@@ -174,8 +174,10 @@ def mix_sources(docs: DataFrame, block_words: int = 128, seed: int = 17, **targe
         )
     )
     drawn = _slots(docs, names, sizes, wanted, blocks, seed)
+    # Spark takes the slots for as few as the shards they come from, and would broadcast them.
     pieces = (
-        drawn.join(parts, ["source_no", "block"])
+        drawn.hint("merge")
+        .join(parts, ["source_no", "block"])
         .withColumn("length", F.least("length", F.col("words") - F.col("at")))
         .where("length > 0")
         .select("shard", "slot", "pass", "doc_id", "text_key", "copy", "start", "length")

@@ -18,7 +18,7 @@ Work per step, none of it on the driver:
    most central member, so that a group of near copies costs rows in
    proportion to its size;
 4. join the remaining pairs in the lists, between documents that step 3 did
-   not link to the same member, and test those with enough shared n-grams;
+   not link to the same member, and test those whose prefixes share enough;
 5. connected components of all links.
 """
 
@@ -26,7 +26,8 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowage.llm.components import connected_components
@@ -35,6 +36,8 @@ from stowage.llm.words import find_words, mixed, ngrams, span_hashes, text_block
 
 # The order of n-grams and the costs rest on counts in 2**BUCKET_BITS buckets.
 BUCKET_BITS = 18
+# Documents to be compared are marked in a bit map of 2**ID_BITS bits (8 MB).
+ID_BITS = 26
 # A document asks for at most this many shared prefix n-grams.
 MOST_MATCHES = 8
 # Cost of testing a candidate, in list entries read.
@@ -116,12 +119,35 @@ def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return saved(docs.select("doc_id", "text").mapInArrow(profile, schema), "ngram-profiles")
 
 
+def _id_bit() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(1 << ID_BITS)) + 1
+
+
+def _marked(ids: DataFrame) -> np.ndarray:
+    """A bit map of fixed size with a bit set for each of the ``ids (doc_id)``."""
+    parts = ids.groupBy(F.bitmap_bucket_number(_id_bit()).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(_id_bit())).alias("bits")
+    )
+    marks = np.zeros(1 << (ID_BITS - 3), dtype=np.uint8)
+    for r in parts.toLocalIterator():
+        own = np.frombuffer(r["bits"], np.uint8)
+        marks[(r["part"] - 1) * len(own) :][: len(own)] = own
+    return marks
+
+
 def _sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
-    """The n-gram sets of the documents in ``ids (doc_id)``."""
+    """The n-gram sets of the documents in ``ids (doc_id)``, and of a few others.
+
+    The bit map keeps texts from being shuffled just to find some of them.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(_marked(ids))
 
     def sets(batches):
         for batch in batches:
-            for start, end, grams, at in _grams(batch.column(1), width):
+            bit = pc.fill_null(batch.column(1), 1).to_numpy() - 1
+            wanted = (shared.value[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1
+            batch = batch.filter(pa.array(wanted.astype(bool)))
+            for start, end, grams, at in _grams(batch.column(2), width):
                 cuts = np.searchsorted(at, np.arange(end - start + 1))
                 own = [np.unique(grams[cuts[i] : cuts[i + 1]]) for i in range(end - start)]
                 lengths = np.r_[0, np.cumsum([len(x) for x in own])].astype(np.int32)
@@ -130,8 +156,7 @@ def _sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
                     [batch.column(0).slice(start, end - start).cast(pa.int64()), values], names=["doc_id", "grams"]
                 )
 
-    wanted = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
-    return wanted.mapInArrow(sets, "doc_id long, grams array<long>")
+    return docs.select("doc_id", _id_bit().alias("bit"), "text").mapInArrow(sets, "doc_id long, grams array<long>")
 
 
 def _linked(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -160,6 +185,27 @@ def _possible(n1: str, at1: str, n2: str, at2: str, percent: int) -> str:
     )
 
 
+def _first_shared(n1: str, at1: str, n2: str, at2: str, percent: int) -> str:
+    """SQL: a shared n-gram lies early enough to be the first that a linked pair shares.
+
+    A linked pair always has one such n-gram.  Near copies that differ too
+    much start with n-grams of their own, and so do not meet here, however
+    many they are.
+    """
+    early = " AND ".join(f"{100 + percent} * ({n} - {at}) >= {percent} * ({n1} + {n2})" for n, at in ((n1, at1), (n2, at2)))
+    return f"100 * least({n1}, {n2}) >= {percent} * greatest({n1}, {n2}) AND {early}"
+
+
+def _enough(shared: str, n1: str, asked1: str, n2: str, asked2: str, percent: int) -> str:
+    """SQL: with ``shared`` n-grams in both prefixes, the rest may reach the similarity.
+
+    All common n-grams up to the end of the prefix that ends first are among
+    the shared ones, so only what follows that prefix can add to them.
+    """
+    after = [f"(({percent} * {n} + 99) div 100 - {asked})" for n, asked in ((n1, asked1), (n2, asked2))]
+    return f"{100 + percent} * ({shared} + greatest({after[0]}, {after[1]})) >= {percent} * ({n1} + {n2})"
+
+
 def ngram_components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents connected by n-gram similarity.
 
@@ -192,14 +238,15 @@ def ngram_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     lists = saved(listed.join(repeated, "gram"), "ngram-lists")
 
     # The most central member of a list has the fewest rarer n-grams of its own.
-    centre = lists.groupBy("gram").agg(F.min(F.struct("at", "id", "n")).alias("c"))
-    centre = centre.select("gram", F.col("c.at").alias("c_at"), F.col("c.id").alias("v"), F.col("c.n").alias("c_n"))
+    centre = lists.groupBy("gram").agg(F.min(F.struct("at", "id", "n", "matches")).alias("c"))
+    centre = centre.select("gram", F.col("c.id").alias("v"), *[F.col(f"c.{c}").alias(f"c_{c}") for c in ("at", "n", "matches")])
     best = (
         lists.join(centre, "gram")
         .where(F.col("id") != F.col("v"))
         .where(_possible("n", "at", "c_n", "c_at", percent))
-        .groupBy(F.col("id").alias("u"), "v")
+        .groupBy(F.col("id").alias("u"), "v", "n", "matches", "c_n", "c_matches")
         .agg(F.count("*").alias("shared"))
+        .where(_enough("shared", "n", "matches", "c_n", "c_matches", percent))
         .groupBy("u")
         .agg(F.max_by("v", F.struct("shared", "v")).alias("v"))
     )
@@ -211,15 +258,22 @@ def ngram_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
         grouped.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("gram")
     )
     grouped = saved(grouped.join(open_lists, "gram", "left_semi"), "ngram-open-lists")
-    x = grouped.select("gram", *[F.col(c).alias(f"x_{c}") for c in ("id", "n", "at", "matches", "group")])
-    y = grouped.select("gram", *[F.col(c).alias(f"y_{c}") for c in ("id", "n", "at", "matches", "group")])
-    rest = (
+    x = grouped.select("gram", *[F.col(c).alias(f"x_{c}") for c in ("id", "n", "at", "group")])
+    y = grouped.select("gram", *[F.col(c).alias(f"y_{c}") for c in ("id", "n", "at", "group")])
+    met = (
         x.join(y, "gram")
         .where("x_id < y_id AND x_group <> y_group")
-        .where(_possible("x_n", "x_at", "y_n", "y_at", percent))
-        .groupBy(F.col("x_id").alias("u"), F.col("y_id").alias("v"))
-        .agg(F.count("*").alias("shared"), F.min(F.least("x_matches", "y_matches")).alias("asked"))
-        .where("shared >= asked")
+        .where(_first_shared("x_n", "x_at", "y_n", "y_at", percent))
+        .select(F.col("x_id").alias("u"), F.col("y_id").alias("v"))
+        .distinct()
+    )
+    prefixes = unique.select("doc_id", F.struct(F.col("n_shingles").alias("n"), "matches", "prefix").alias("own"))
+    rest = (
+        met.join(prefixes.select(F.col("doc_id").alias("u"), F.col("own").alias("x")), "u")
+        .join(prefixes.select(F.col("doc_id").alias("v"), F.col("own").alias("y")), "v")
+        .withColumn("shared", F.size(F.array_intersect("x.prefix", "y.prefix")))
+        .where("shared >= least(x.matches, y.matches)")
+        .where(_enough("shared", "x.n", "x.matches", "y.n", "y.matches", percent))
     )
     links = central.unionByName(_linked(docs, rest, width, percent))
     found = connected_components(links)
