@@ -142,6 +142,12 @@ def ingest_raw(
     return Ingest(load=load_raw_months(spark, wh, in_spine), skipped=skipped)
 
 
+def load_deliveries(spark: SparkSession, wh: Warehouse, first: DataFrame, later: DataFrame | None = None) -> RawLoad:
+    """Land the latest delivery of every month, whatever its year."""
+    delivered = trips.delivered_trips(first, later) if later is not None else first
+    return load_raw_months(spark, wh, trips.conform_raw(delivered))
+
+
 def reload_revised(spark: SparkSession, wh: Warehouse, resent: DataFrame) -> RawLoad:
     """Apply complete re-deliveries to a loaded raw table, month by month."""
     return load_raw_months(spark, wh, trips.conform_raw(resent))

@@ -315,8 +315,10 @@ def dimension_codes(raw: DataFrame) -> DataFrame:
 
 
 def dimension_row_counts(raw: DataFrame) -> DataFrame:
-    """Member count of each star dimension: distinct non-NULL codes."""
-    return dimension_codes(raw).groupBy("dimension").agg(F.count(F.lit(1)).alias("members"))
+    """Member count of each star dimension: distinct non-NULL codes, 0 where there are none."""
+    names = raw.sparkSession.createDataFrame([(name,) for name, _ in _DIMENSION_CODES], "dimension string")
+    counts = dimension_codes(raw).groupBy("dimension").agg(F.count(F.lit(1)).alias("members"))
+    return names.join(counts, "dimension", "left").select("dimension", F.coalesce("members", F.lit(0)).cast("long").alias("members"))
 
 
 def approx_distinct_zones_per_month(raw: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -16,12 +16,13 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stowage.operators import checks
 from stowage.operators.dimensions import max_key
 from stowage.operators.keys import key_by_position, number_within_groups
 from stowage.plans import reports, trips
-from stowage.plans.raw_load import Month, ingest_raw, load_raw_months, month_filter, month_order, reload_revised
+from stowage.plans.raw_load import Month, ingest_raw, load_deliveries, load_raw_months, month_filter, month_order, reload_revised
 from stowage.plans.warehouse import Warehouse, new_warehouse, read_fact, read_raw
 from stowage.settings import BROADCAST_ROW_LIMIT
 from stowage.sinks import append_rows, overwrite_partitions, write_clustered
@@ -177,13 +178,16 @@ def append_fact_months(
     spark: SparkSession, wh: Warehouse, months: list[Month], start: int | None = None, sizes: dict[str, int] | None = None
 ) -> list[Month]:
     """Write fact rows for ``months`` (replacing those month partitions),
-    keyed above ``start`` (default: the fact's largest key)."""
+    keyed above ``start`` (default: the fact's largest key).
+
+    Returns the months that now have rows; a month without valid trips gets
+    none."""
     if not months:
         return []
     if start is None:
         start = fact_max_key(spark, wh)
     overwrite_partitions(fact_rows(spark, wh, months, start, sizes), wh.fact, trips.PARTITION_COLUMNS)
-    return months
+    return months_of(read_fact(spark, wh).where(month_filter(months)))
 
 
 def missing_fact_months(spark: SparkSession, wh: Warehouse) -> DataFrame:
@@ -313,7 +317,7 @@ def quarantine_rejected(spark: SparkSession, wh: Warehouse, months: list[Month]
 
 def _ingested(spark: SparkSession, data_dir: str, name: str) -> Warehouse:
     wh = new_warehouse(spark, name)
-    ingest_raw(spark, wh, trips.first_deliveries(spark, data_dir), trips.re_deliveries(spark, data_dir))
+    load_deliveries(spark, wh, trips.first_deliveries(spark, data_dir), trips.re_deliveries(spark, data_dir))
     return wh
 
 
@@ -324,12 +328,12 @@ def _built(spark: SparkSession, data_dir: str, name: str) -> Warehouse:
 
 
 def build_star_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(_built(spark, data_dir, "star").fact).select(*trips.FACT_COLUMNS)
+    return read_fact(spark, _built(spark, data_dir, "star")).select(*trips.FACT_COLUMNS)
 
 
 def _dimension_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    wh = _ingested(spark, data_dir, name)
-    update_dimensions(spark, wh, read_raw(spark, wh), [name])
+    wh = new_warehouse(spark, name)
+    update_dimensions(spark, wh, trips.raw_trips(spark, data_dir), [name])
     dim = DIMENSION_BY_NAME[name]
     return read_dimension(spark, wh, dim).select(*[c.split()[0] for c in dim.schema().split(", ")])
 
@@ -434,7 +438,8 @@ def cluster_fact_layout_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_rejected_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _ingested(spark, data_dir, "quarantine")
     quarantine_rejected(spark, wh)
-    return spark.read.parquet(wh.rejected).select(*trips.RAW_COLUMNS, "reasons")
+    schema = read_raw(spark, wh).schema.add("reasons", T.ArrayType(T.StringType()))
+    return spark.read.schema(schema).parquet(wh.rejected).select(*trips.RAW_COLUMNS, "reasons")
 
 
 def star_facts(spark: SparkSession, wh: Warehouse, months: list[Month] | None = None) -> DataFrame:

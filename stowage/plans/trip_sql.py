@@ -434,7 +434,7 @@ FROM r LEFT JOIN f USING (source_year, source_month)
 """
 
 CHECK_SOURCE_READY_SQL = TRIP_CTES + """
-SELECT TRUE AS table_exists, COUNT(*) AS row_count, COUNT(*) > 0 AS ready FROM raw WHERE source_year BETWEEN 2015 AND 2017
+SELECT TRUE AS table_exists, COUNT(*) AS row_count, COUNT(*) > 0 AS ready FROM raw
 """
 
 QUARANTINE_REJECTED_TRIPS_SQL = TRIP_CTES + """
@@ -452,7 +452,7 @@ QUARANTINE_REJECTED_TRIPS_SQL = TRIP_CTES + """
                CASE WHEN NOT coalesce(date_diff('microsecond', tpep_pickup_datetime, tpep_dropoff_datetime) / 60000000.0
                                       BETWEEN 1 AND 180, FALSE) THEN 'duration' END
            ], lambda x: x IS NOT NULL) AS reasons
-    FROM raw WHERE source_year BETWEEN 2015 AND 2017
+    FROM raw
 )
 SELECT * FROM flagged WHERE len(reasons) > 0
 """
@@ -493,8 +493,8 @@ FROM per_label
 """
 
 FACT_MONTH_RECONCILIATION_SQL = TRIP_CTES + """
-, r AS (SELECT source_year, source_month, COUNT(*) AS raw_rows FROM raw WHERE source_year BETWEEN 2015 AND 2017 GROUP BY 1, 2),
-v AS (SELECT source_year, source_month, COUNT(*) AS fact_rows FROM valid WHERE source_year BETWEEN 2015 AND 2017 GROUP BY 1, 2)
+, r AS (SELECT source_year, source_month, COUNT(*) AS raw_rows FROM raw GROUP BY 1, 2),
+v AS (SELECT source_year, source_month, COUNT(*) AS fact_rows FROM valid GROUP BY 1, 2)
 SELECT r.source_year, r.source_month, r.raw_rows, r.raw_rows - coalesce(v.fact_rows, 0) AS rejected_rows,
        coalesce(v.fact_rows, 0) AS fact_rows, TRUE AS balanced
 FROM r LEFT JOIN v USING (source_year, source_month)

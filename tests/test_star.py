@@ -199,3 +199,37 @@ def test_refresh_empties_a_month_without_valid_trips(spark, scratch_dir):
     star.quarantine_rejected(spark, wh, [(2015, 2)])
     q = spark.read.parquet(wh.rejected)
     assert q.where("source_month = 2").count() == 0 and q.where("source_month = 1").count() == 1
+
+
+def _delivered_dir(spark, scratch_dir, rows):
+    folder = tempfile.mkdtemp(dir=scratch_dir)
+    delivered(spark, rows).write.parquet(os.path.join(folder, "taxi_trips.parquet"))
+    delivered(spark, []).write.parquet(os.path.join(folder, "trip_resends.parquet"))
+    return folder
+
+
+def test_jobs_take_deliveries_of_every_year(spark, scratch_dir):
+    rows = [trip(delivery_file=month_file(2017, 3))] * 2 + [trip(VendorID=4, delivery_file=month_file(2018, 1))] * 3
+    folder = _delivered_dir(spark, scratch_dir, rows)
+    assert star.build_star_schema_job(spark, folder).count() == 5
+    assert {r["vendor_id"] for r in star.dim_vendor_job(spark, folder).collect()} >= {4}
+    assert star.check_source_ready_job(spark, folder).first()["row_count"] == 5
+    assert star.quarantine_rejected_trips_job(spark, folder).count() == 0
+
+
+def test_jobs_without_valid_trips(spark, scratch_dir):
+    folder = _delivered_dir(spark, scratch_dir, [trip(trip_distance=-1.0, delivery_file=month_file(2018, 1))] * 3)
+    assert star.build_star_schema_job(spark, folder).count() == 0
+    assert star.quarantine_rejected_trips_job(spark, folder).count() == 3
+
+
+def test_a_month_without_valid_trips_is_not_reported_as_added(spark, scratch_dir):
+    rows = [trip(delivery_file=month_file(2017, 3)), trip(trip_distance=-1.0, delivery_file=month_file(2017, 4))]
+    wh = _loaded(spark, scratch_dir, rows)
+    assert star.build_star(spark, wh).added_months == [(2017, 3)]
+
+
+def test_dimension_without_codes_has_no_members(spark):
+    raw = trips.conform_raw(delivered(spark, [trip(payment_type=None)]))
+    counts = {r["dimension"]: r["members"] for r in reports.dimension_row_counts(raw).collect()}
+    assert counts["dim_payment_type"] == 0 and len(counts) == 4
