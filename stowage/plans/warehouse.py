@@ -49,6 +49,13 @@ class Warehouse:
     def rejected(self) -> str:
         return self.table("clean", "rejected_trips")
 
+    @property
+    def fact_batches(self) -> str:
+        return self.table("clean", "fact_stream_batches")
+
+    def report(self, name: str) -> str:
+        return self.table("reports", name)
+
     def dimension(self, name: str) -> str:
         return self.table("clean", name)
 

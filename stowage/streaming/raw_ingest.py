@@ -9,18 +9,22 @@ from pyspark.sql.types import StructType
 from stowage.plans import trips
 from stowage.plans.warehouse import Warehouse
 from stowage.sinks import overwrite_partitions
-from stowage.streaming.sources import landed_trips, latest_file_rows
+from stowage.streaming.sources import landed_so_far, landed_trips, latest_delivery_rows
 
 
-def write_raw_batch(batch: DataFrame, wh: Warehouse) -> None:
-    """Replace the raw months delivered in ``batch`` by their latest file's rows.
+def write_raw_batch(batch: DataFrame, landing_dir: str, schema: StructType, wh: Warehouse) -> None:
+    """Replace the raw months that ``batch`` has files of by their latest delivery.
 
-    A monthly file is a complete delivery, so its month is rewritten whole
-    (dynamic partition overwrite).  Replaying a micro-batch rewrites the same
-    months with the same rows: each file's rows are committed exactly once.
+    A delivery may land as several files, spread over micro-batches, so the
+    months are read from the landing folder, where landed files must stay.
+    Each batch writes all that has landed of its months; replaying it writes
+    the same months again and repeats no row.
     """
-    rows = latest_file_rows(batch, trips.FILE_COLUMN)
-    overwrite_partitions(trips.conform_raw(rows), wh.raw_trips, trips.PARTITION_COLUMNS)
+    names = [r[0] for r in batch.select(trips.FILE_COLUMN).distinct().collect()]
+    if names:
+        landed = landed_so_far(batch.sparkSession, landing_dir, schema, names, trips.FILE_COLUMN)
+        rows = latest_delivery_rows(landed, trips.FILE_COLUMN)
+        overwrite_partitions(trips.conform_raw(rows), wh.raw_trips, trips.PARTITION_COLUMNS)
 
 
 def start_raw_ingest(
@@ -34,6 +38,8 @@ def start_raw_ingest(
 ) -> StreamingQuery:
     """Start ingesting ``landing_dir`` into the raw table; progress in ``checkpoint``."""
     stream = landed_trips(spark, landing_dir, schema, files_per_batch)
-    writer = stream.writeStream.foreachBatch(lambda df, _id: write_raw_batch(df, wh)).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(lambda df, _id: write_raw_batch(df, landing_dir, schema, wh)).option(
+        "checkpointLocation", checkpoint
+    )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

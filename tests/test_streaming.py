@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from stowage.plans import raw_load, reports, trips, zoned
 from stowage.plans.warehouse import Warehouse
-from stowage.streaming.facts import start_fact_append
+from stowage.streaming.facts import BATCH_SCHEMA, start_fact_append, write_fact_batch
 from stowage.streaming.quality import read_quality, start_raw_quality
 from stowage.streaming.raw_ingest import start_raw_ingest
+from stowage.streaming.sources import with_landing
 from stowage.streaming.zoned import start_zoned_trips
 from tests.builders import DELIVERED_SCHEMA, delivered, month_file, trip
 from tests.helpers import normalized
@@ -116,3 +117,37 @@ def test_stream_ingest_names_months_from_plain_files(spark, scratch_dir):
     start_raw_ingest(spark, landing, schema, wh, work + "/ck").awaitTermination()
     counts = {(r[0], r[1]): r[2] for r in spark.read.parquet(wh.raw_trips).groupBy("source_year", "source_month").count().collect()}
     assert counts == {(2015, 1): 3, (2015, 2): 2}
+
+
+def test_delivery_in_several_files_is_kept_whole(spark, scratch_dir):
+    for per_batch in (1, None):
+        work = tempfile.mkdtemp(prefix="st-", dir=scratch_dir)
+        wh, landing = Warehouse(work + "/wh"), work + "/landing"
+        rows = [trip(delivery_file=month_file(2015, 2), fare_amount=float(i)) for i in range(1, 41)]
+        delivered(spark, rows).repartition(4).write.parquet(landing)
+        start_raw_ingest(spark, landing, _schema(spark), wh, work + "/ck", files_per_batch=per_batch).awaitTermination()
+        assert sorted(r[0] for r in spark.read.parquet(wh.raw_trips).select("fare_amount").collect()) == [float(i) for i in range(1, 41)]
+
+
+def test_half_written_fact_batch_is_completed(spark, scratch_dir):
+    work = tempfile.mkdtemp(prefix="st-", dir=scratch_dir)
+    whole, half = Warehouse(work + "/whole"), Warehouse(work + "/half")
+    delivered(spark, [trip(fare_amount=float(i)) for i in range(1, 11)]).coalesce(1).write.parquet(work + "/landed")
+    batch = with_landing(spark.read.parquet(work + "/landed"), _schema(spark), "delivery_file")
+    write_fact_batch(spark, batch, 0, whole, "a")
+    # As if the job had stopped while its files were moved into place.
+    spark.read.parquet(whole.fact).where("trip_key <= 5").write.partitionBy(*trips.PARTITION_COLUMNS).parquet(half.fact)
+    spark.createDataFrame([(0, 0, "a", "started")], BATCH_SCHEMA).write.partitionBy("stream", "state").parquet(half.fact_batches)
+    for _ in range(2):
+        write_fact_batch(spark, batch, 0, half, "a")
+        assert sorted(r[0] for r in spark.read.parquet(half.fact).select("trip_key").collect()) == list(range(1, 11))
+
+
+def test_new_checkpoint_appends_to_an_existing_fact(spark, scratch_dir):
+    work = tempfile.mkdtemp(prefix="st-", dir=scratch_dir)
+    wh = Warehouse(work + "/wh")
+    for name, n in (("a", 5), ("b", 7)):
+        _land(spark, [trip()] * n, f"{work}/{name}")
+        start_fact_append(spark, f"{work}/{name}", _schema(spark), wh, f"{work}/ck-{name}").awaitTermination()
+    keys = [r[0] for r in spark.read.parquet(wh.fact).select("trip_key").collect()]
+    assert len(keys) == len(set(keys)) == 12
