@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ def read_monthly(
 ) -> MonthlyRead:
     """Read ``columns`` of the monthly files ``path_template.format(year=, month=)``.
 
-    A month whose file is absent or lacks a column is reported in
+    A month whose file is absent, has no readable footer or lacks a column is reported in
     ``missing`` and the others are read.  Each month is its own lazy scan,
     cast to ``types`` and tagged with the requested year and month (not taken
     from the rows); the scans are stacked by name with drifting types widened,
@@ -45,6 +46,9 @@ def read_monthly(
         except AnalysisException:
             missing.append((year, month, "missing"))
             continue
+        except (PySparkException, Py4JJavaError) as error:
+            missing.append((year, month, f"unreadable: {str(error).splitlines()[0]}"))
+            continue
         absent = [c for c in columns if c not in df.columns]
         if absent:
             missing.append((year, month, f"lacks {', '.join(absent)}"))

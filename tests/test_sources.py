@@ -3,6 +3,7 @@
 import os
 
 
+from stowage.sources import monthly
 from stowage.plans.landing import preview, slice_rows
 from stowage.sources import latest_deliveries, month_spine, skipped_months, union_drifting
 from tests.builders import COLUMNS, delivered, month_file, trip
@@ -77,3 +78,17 @@ def test_slice_rows_on_pure_and_mixed_files(spark, scratch_dir):
     got = slice_rows(df, month_file(2015, 1), 0, 100).orderBy("row_position").collect()
     assert [r["row_position"] for r in got] == list(range(len(ordered)))
     assert [r["fare_amount"] for r in got] == [o[COLUMNS.index("fare_amount")] for o in ordered]
+
+
+def test_unreadable_month_is_reported_and_others_load(spark, scratch_dir):
+    import tempfile
+
+    work = tempfile.mkdtemp(prefix="months-", dir=scratch_dir)
+    for m in (1, 3):
+        spark.range(m).withColumnRenamed("id", "x").write.parquet(f"{work}/2015-{m:02d}.parquet")
+    # Deliberately not a Parquet file.
+    with open(os.path.join(work, "2015-02.parquet"), "w") as f:
+        f.write("made up for the test, not Parquet at all")
+    got = monthly.read_monthly(spark, work + "/{year}-{month:02d}.parquet", [(2015, 1), (2015, 2), (2015, 3)], ["x"])
+    assert got.rows.count() == 4
+    assert [(y, m) for y, m, _ in got.missing] == [(2015, 2)] and got.missing[0][2].startswith("unreadable")
