@@ -20,7 +20,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from stowage.plans import raw_load, reports, star, trips, zoned
 from stowage.plans.warehouse import Warehouse, read_raw
@@ -96,6 +96,13 @@ def _parser() -> argparse.ArgumentParser:
     return p
 
 
+def _print_rows(df: DataFrame) -> None:
+    """Print every row, tab-separated under a header, one partition at a time."""
+    print(*df.columns, sep="\t")
+    for row in df.toLocalIterator():
+        print(*row, sep="\t")
+
+
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = spark or SparkSession.builder.appName(f"stowage-{args.command}").getOrCreate()
@@ -103,6 +110,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     if args.command == "ingest":
         later = spark.read.parquet(args.later) if args.later else None
         done = raw_load.ingest_raw(spark, wh, spark.read.parquet(args.first), later, args.start_year, args.end_year)
+        raw_load.store_ingest_reports(done, wh)
         for r in done.load.plan:
             print(f"{r['source_year']}-{r['source_month']:02d} {r['action']} {r['rows_after']} rows")
         for r in done.skipped.collect():
@@ -115,7 +123,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     elif args.command == "backfill":
         later = spark.read.parquet(args.later) if args.later else None
         report = star.backfill(spark, wh, spark.read.parquet(args.first), later, args.start_year, args.cap_year)
-        report.orderBy(*trips.PARTITION_COLUMNS).show(1000, truncate=False)
+        _print_rows(report.orderBy(*trips.PARTITION_COLUMNS))
     elif args.command == "refresh":
         print("months refreshed:", star.refresh_fact_months(spark, wh, _months(args.months)))
     elif args.command == "cluster":
@@ -128,10 +136,10 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         built = zoned.build_zoned_trips(spark, wh, read_raw(spark, wh), lookup)
         for name in ("not_null", "relationship", "accepted_values"):
             print(name)
-            getattr(built, name).show(truncate=False)
+            _print_rows(getattr(built, name))
     elif args.command == "reconcile":
         result = star.reconcile_fact_months(spark, wh).orderBy(*trips.PARTITION_COLUMNS)
-        result.show(1000, truncate=False)
+        _print_rows(result)
         if result.where("NOT balanced").limit(1).count():
             return 1
     elif args.command == "report":
@@ -142,7 +150,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         if args.output:
             out.write.mode("overwrite").parquet(args.output)
         else:
-            out.show(1000, truncate=False)
+            _print_rows(out)
     return 0
 
 

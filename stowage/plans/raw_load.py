@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stowage.plans import reports, trips
 from stowage.plans.warehouse import Warehouse, new_warehouse, read_raw
-from stowage.sinks import overwrite_partitions
+from stowage.sinks import materialize, overwrite_partitions
 from stowage.sources.files import table_exists
 from stowage.sources.spine import month_spine, skipped_months
 
@@ -142,6 +142,14 @@ def ingest_raw(
     return Ingest(load=load_raw_months(spark, wh, in_spine), skipped=skipped)
 
 
+def store_ingest_reports(done: Ingest, wh: Warehouse) -> Ingest:
+    """Store the month quality and skipped month reports of an ingest; returns it with the stored ones."""
+    if done.load.quality is not None:
+        done.load.quality = materialize(done.load.quality, "raw_quality", "gold", path=wh.report("raw_quality"))
+    done.skipped = materialize(done.skipped, "skipped_months", "gold", path=wh.report("skipped_months"))
+    return done
+
+
 def load_deliveries(spark: SparkSession, wh: Warehouse, first: DataFrame, later: DataFrame | None = None) -> RawLoad:
     """Land the latest delivery of every month, whatever its year."""
     delivered = trips.delivered_trips(first, later) if later is not None else first
@@ -159,7 +167,7 @@ def reload_revised(spark: SparkSession, wh: Warehouse, resent: DataFrame) -> Raw
 
 def ingest_raw_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = new_warehouse(spark, "ingest")
-    ingest_raw(spark, wh, trips.first_deliveries(spark, data_dir), trips.re_deliveries(spark, data_dir))
+    store_ingest_reports(ingest_raw(spark, wh, trips.first_deliveries(spark, data_dir), trips.re_deliveries(spark, data_dir)), wh)
     return read_raw(spark, wh).select(*trips.RAW_COLUMNS)
 
 

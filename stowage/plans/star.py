@@ -16,7 +16,6 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from stowage.operators import checks
 from stowage.operators.dimensions import max_key
@@ -24,8 +23,9 @@ from stowage.operators.keys import key_by_position, number_within_groups
 from stowage.plans import reports, trips
 from stowage.plans.raw_load import Month, ingest_raw, load_deliveries, load_raw_months, month_filter, month_order, reload_revised
 from stowage.plans.warehouse import Warehouse, new_warehouse, read_fact, read_raw
-from stowage.settings import BROADCAST_ROW_LIMIT
-from stowage.sinks import append_rows, overwrite_partitions, write_clustered
+from stowage.settings import BROADCAST_ROW_LIMIT, new_work_dir
+from stowage.sinks import append_rows, materialize, overwrite_partitions, write_clustered
+from stowage.sinks.writers import ROWS_PER_FILE
 from stowage.sources.files import table_exists, with_row_position
 
 
@@ -234,12 +234,13 @@ def precheck(spark: SparkSession, wh: Warehouse) -> dict[Month, int]:
 
 
 def build_star(spark: SparkSession, wh: Warehouse) -> StarBuild:
-    """Precheck, update the dimensions, append missing fact months, report fact quality."""
+    """Precheck, update the dimensions, append missing fact months, store the fact quality report."""
     counts = precheck(spark, wh)
     update = update_dimensions(spark, wh, read_raw(spark, wh))
     months = append_missing_fact_months(spark, wh, sorted(counts, key=month_order), update.sizes)
     quality = reports.fact_quality_report(read_fact(spark, wh), "vendor_key", "payment_key")
-    return StarBuild(added_members=update.added, added_months=months, quality=quality)
+    stored = materialize(quality, "fact_quality", "gold", path=wh.report("fact_quality"))
+    return StarBuild(added_members=update.added, added_months=months, quality=stored)
 
 
 def refresh_fact_months(spark: SparkSession, wh: Warehouse, months: list[Month]) -> list[Month]:
@@ -274,30 +275,46 @@ def cluster_fact(spark: SparkSession, wh: Warehouse, months: list[Month] | None
     time in every file; rows and keys are unchanged.  With ``months`` only
     those partitions are read and rewritten (e.g. the months just appended).
 
-    The rewrite reads and replaces the same table without an intermediate
-    copy: with a dynamic partition overwrite the new files go to a staging
-    folder and each month's folder is swapped in only when the job commits,
-    after every task has finished reading the old files.  A retried task
-    reads the old files again; a failure leaves each month old or new, never
-    half written.
+    The rows are first copied to a new folder and the rewrite reads that copy,
+    so a failure while months are swapped in loses nothing: the error names
+    the folder that still holds every row.  The number of tasks follows the
+    number of rows.
     """
     fact = read_fact(spark, wh)
     if months:
         fact = fact.where(month_filter(months))
-    write_clustered(fact, wh.fact, trips.PARTITION_COLUMNS, ["tpep_pickup_datetime"], ["trip_key"])
+    copy = new_work_dir(spark, "fact-copy")
+    fact.write.parquet(copy)
+    rows = spark.read.schema(trips.FACT_SCHEMA).parquet(copy)
+    n = rows.count()
+    tasks = max(1, -(-n // ROWS_PER_FILE))
+    try:
+        write_clustered(rows, wh.fact, trips.PARTITION_COLUMNS, ["tpep_pickup_datetime"], ["trip_key"], tasks)
+    except Exception as error:
+        raise RuntimeError(f"rewriting {wh.fact} failed; all its rewritten months are kept in {copy}") from error
+    written = fact_rows_stored(spark, wh, months)
+    if written != n:
+        raise RuntimeError(f"{wh.fact} holds {written} of {n} rewritten rows; all are kept in {copy}")
+
 
+def fact_rows_stored(spark: SparkSession, wh: Warehouse, months: list[Month] | None = None) -> int:
+    """Rows of the stored fact, or of some of its months."""
+    fact = read_fact(spark, wh)
+    return (fact.where(month_filter(months)) if months else fact).count()
 
-def quarantine_rejected(spark: SparkSession, wh: Warehouse, months: list[Month] | None = None) -> None:
+
+def quarantine_rejected(spark: SparkSession, wh: Warehouse, months: list[Month] | None = None, raw: DataFrame | None = None) -> None:
     """Store the raw trips the fact load rejects, each with the rules it fails.
 
     With ``months`` only those month partitions are replaced (a month with no
     rejected rows left is emptied); without, the whole quarantine table is
-    rebuilt.  Either way a rerun never duplicates rows.
+    rebuilt.  Either way a rerun never duplicates rows.  The trips come from
+    ``raw``, by default the stored raw table.
     """
     from stowage.operators.rules import failed_rule_names, keep_failing
     from stowage.sinks import replace_partitioned
 
-    raw = read_raw(spark, wh)
+    raw = read_raw(spark, wh) if raw is None else raw
     if months:
         raw = raw.where(month_filter(months))
     rejected = keep_failing(raw, trips.TRIP_RULES).withColumn("reasons", failed_rule_names(trips.TRIP_RULES))
@@ -436,9 +453,9 @@ def cluster_fact_layout_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_rejected_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = _ingested(spark, data_dir, "quarantine")
-    quarantine_rejected(spark, wh)
-    schema = read_raw(spark, wh).schema.add("reasons", T.ArrayType(T.StringType()))
+    wh = new_warehouse(spark, "quarantine")
+    quarantine_rejected(spark, wh, raw=trips.raw_trips(spark, data_dir))
+    schema = f"{trips.RAW_SCHEMA}, reasons array<string>"
     return spark.read.schema(schema).parquet(wh.rejected).select(*trips.RAW_COLUMNS, "reasons")
 
 

@@ -135,20 +135,21 @@ class ZonedBuild:
 
 def build_zoned_trips(spark: SparkSession, wh: Warehouse, trips_lower: DataFrame, lookup: DataFrame) -> ZonedBuild:
     """Replace the raw zones, materialize staged trips and zones, store the
-    zoned trips and run their tests; returns the stored table and the failing
-    rows of each test."""
+    zoned trips and run their tests; returns the stored table and the stored
+    failing rows of each test."""
     load_zones(spark, wh, lookup)
     # Staged models are bronze (tables by default); the zoned model is silver,
     # stored as a table rather than the layer's default view.
     staged = materialize(stage_trips(trips_lower), "stg_taxi_trips", "bronze", path=wh.staged_trips)
     zones = materialize(stage_zones(spark.read.parquet(wh.raw_zones)), "stg_zones", "bronze", path=wh.staged_zones)
     zoned = materialize(zoned_trips(staged, zones), "int_taxi_trips_zones_joined", "silver", path=wh.zoned_trips, kind="table")
-    return ZonedBuild(
-        zoned=zoned,
-        not_null=checks.not_null(zoned, ZONED_NOT_NULL),
-        relationship=checks.relationship(staged, "pickup_location", zones, "location_id"),
-        accepted_values=checks.accepted_values(zoned, "passengers_count", ACCEPTED_PASSENGERS),
-    )
+    tests = {
+        "not_null": checks.not_null(zoned, ZONED_NOT_NULL),
+        "relationship": checks.relationship(staged, "pickup_location", zones, "location_id"),
+        "accepted_values": checks.accepted_values(zoned, "passengers_count", ACCEPTED_PASSENGERS),
+    }
+    stored = {name: materialize(rows, name, "gold", path=wh.report(f"zoned_{name}")) for name, rows in tests.items()}
+    return ZonedBuild(zoned=zoned, **stored)
 
 
 def load_zones(spark: SparkSession, wh: Warehouse, lookup: DataFrame) -> DataFrame:
