@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from stowage.functions import file_month, file_year
 from stowage.operators.conform import add_file_lineage, cast_columns, nans_to_nulls
-from stowage.operators.keys import running_offsets
 from stowage.operators.joins import join_small
 from stowage.operators.stats import null_counts, profile
 from stowage.plans import trips
@@ -16,6 +15,9 @@ from stowage.sources.deliveries import union_drifting
 from stowage.sources.files import with_row_position
 from stowage.sources.spine import month_spine, skipped_months
 
+# Row indexes per block when a slice looks for its place in a file.
+SLICE_BLOCK_ROWS = 1 << 16
+
 
 def scan_monthly(landed: DataFrame, start_year: int = trips.SPINE_START_YEAR, end_year: int = trips.SPINE_END_YEAR) -> DataFrame:
     """The 13 kept columns of every landed row of months in ``[start_year, end_year)``,
@@ -44,30 +46,33 @@ def preview(df: DataFrame, first: str, n: int = 5) -> DataFrame:
     return df.orderBy(*order).limit(n)
 
 
-def slice_rows(landed: DataFrame, file_name: str, start: int, end: int, position_col: str = "row_position") -> DataFrame:
+def slice_rows(
+    landed: DataFrame,
+    file_name: str,
+    start: int,
+    end: int,
+    position_col: str = "row_position",
+    block_rows: int = SLICE_BLOCK_ROWS,
+) -> DataFrame:
     """Rows ``start .. end - 1`` (0-based) of one delivered file, in delivered order.
 
     ``landed`` must come straight from a Parquet read.  Delivered order is
     (physical file, row index), and a row's position counts the rows of the
-    same delivered file before it.  Each physical file adds the counts of the
-    files before it (a table with one row per physical file).  Inside a
-    physical file that holds only this delivery's rows, as landed files do,
-    the position is the Parquet row index itself, so no sort is needed; only
-    physical files that mix deliveries rank their rows, one file per task.
+    same delivered file before it.  Rows are first counted in blocks of
+    ``block_rows`` row indexes; only blocks that overlap the range rank their
+    rows, each on its own, so no task sorts a whole file.
     """
+    block = ["_file", "_block"]
     rows = with_row_position(landed).where(F.col(trips.FILE_COLUMN) == F.lit(file_name))
-    sizes = rows.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"), (F.max("_row") + 1).alias("_span"))
-    offsets = running_offsets(sizes, "_file", "_n").join(sizes.select("_file", (F.col("_n") == F.col("_span")).alias("_pure")), "_file")
-    placed = join_small(rows, offsets, on="_file")
-    pure = placed.where(F.col("_pure")).withColumn(position_col, (F.col("_offset") + F.col("_row")).cast("bigint"))
-    mixed = (
-        placed.where(~F.col("_pure"))
-        .withColumn("_rank", F.row_number().over(Window.partitionBy("_file").orderBy("_row")))
-        .withColumn(position_col, (F.col("_offset") + F.col("_rank") - 1).cast("bigint"))
-        .drop("_rank")
-    )
-    out = pure.unionByName(mixed).where((F.col(position_col) >= start) & (F.col(position_col) < end))
-    return out.select(*landed.columns, position_col)
+    rows = rows.withColumn("_block", F.floor(F.col("_row") / block_rows))
+    earlier = Window.orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy(*block).agg(F.count(F.lit(1)).alias("_n"))
+    sizes = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    wanted = sizes.where((F.col("_offset") < end) & (F.col("_offset") + F.col("_n") > start)).drop("_n")
+    rank = F.row_number().over(Window.partitionBy(*block).orderBy("_row"))
+    placed = join_small(rows, wanted, on=block).withColumn("_rank", rank)
+    out = placed.withColumn(position_col, (F.col("_offset") + F.col("_rank") - 1).cast("bigint"))
+    return out.where((F.col(position_col) >= start) & (F.col(position_col) < end)).select(*landed.columns, position_col)
 
 
 # ---------------------------------------------------------------------------

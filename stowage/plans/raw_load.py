@@ -11,6 +11,8 @@ input writes nothing, and months not in the input are untouched.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,6 +122,16 @@ class Ingest:
     skipped: DataFrame
 
 
+def named_in_years(landed: DataFrame, start_year: int, end_year: int) -> DataFrame:
+    """Rows whose file name holds a year of ``[start_year, end_year)`` before a dash.
+
+    Wider than the parsed year, but a filter that the Parquet scan takes, so
+    files and row groups of other years are skipped unread.
+    """
+    name = F.col(trips.FILE_COLUMN)
+    return landed.where(reduce(or_, [name.contains(f"{y:04d}-") for y in range(start_year, end_year)], F.lit(False)))
+
+
 def ingest_raw(
     spark: SparkSession,
     wh: Warehouse,
@@ -133,7 +145,9 @@ def ingest_raw(
     Spine months with no delivered file are reported as skipped; the others
     load.  Rows outside the spine's months are not loaded by this run.
     """
-    delivered = trips.delivered_trips(first, later) if later is not None else first
+    delivered = named_in_years(first, start_year, end_year)
+    if later is not None:
+        delivered = trips.delivered_trips(delivered, named_in_years(later, start_year, end_year))
     raw = trips.conform_raw(delivered)
     spine = month_spine(spark, start_year, end_year)
     in_spine = raw.where((F.col("source_year") >= start_year) & (F.col("source_year") < end_year))

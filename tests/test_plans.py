@@ -46,3 +46,11 @@ def test_reports_never_gather_rows_into_one_task(spark, small_dir):
         physical = df._jdf.queryExecution().toString().split("== Physical Plan ==")[1]
         assert "SinglePartition" not in physical, job.__name__
         assert "BatchEvalPython" not in physical and "ArrowEvalPython" not in physical
+
+
+def test_years_of_an_ingest_reach_the_scan(spark, small_dir):
+    df = raw_load.named_in_years(trips.first_deliveries(spark, small_dir), 2016, 2017)
+    scans = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    assert "StringContains(delivery_file,2016-)" in scans.split("PushedFilters")[1]
+    years = {r[0][6:10] for r in df.select("delivery_file").distinct().collect()}
+    assert years <= {"2016"}

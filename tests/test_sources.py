@@ -78,6 +78,9 @@ def test_slice_rows_on_pure_and_mixed_files(spark, scratch_dir):
     got = slice_rows(df, month_file(2015, 1), 0, 100).orderBy("row_position").collect()
     assert [r["row_position"] for r in got] == list(range(len(ordered)))
     assert [r["fare_amount"] for r in got] == [o[COLUMNS.index("fare_amount")] for o in ordered]
+    for start, end in ((0, 3), (2, 9), (7, 12), (11, 40)):
+        part = slice_rows(df, month_file(2015, 1), start, end, block_rows=3).orderBy("row_position").collect()
+        assert part == got[start:end]
 
 
 def test_unreadable_month_is_reported_and_others_load(spark, scratch_dir):
