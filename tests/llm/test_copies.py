@@ -102,3 +102,13 @@ def test_repeated_passages_leave_their_first_place_only(spark):
     rows = {r["doc_id"]: (r["text"], r["n_removed"]) for r in remove_repeated_windows(table).collect()}
     assert rows == {1: (passage, 0), 2: ("own\nend", 4), 3: ("first line\nsecond line", 0), 4: (None, 0), 5: ("", 8)}
     assert remove_repeated_windows(docs(spark, [])).count() == 0
+
+
+def test_repeated_paragraphs_and_short_texts_go(spark):
+    paragraph = " ".join(f"Sentence {k} of the paragraph has a few more words." for k in range(6))
+    single = "one long sentence " * 20 + "ends."
+    texts = {1: f"a\n{paragraph}\n{single}\nb", 2: f"c\nOwn start. {paragraph} Own end.{' More.' * 3}\nd", 3: f"e\n{single}\nf", 4: "short\ntext", 5: "short\n\ntext"}
+    rows = {r["doc_id"]: (r["text"], r["n_lines"], r["n_removed"]) for r in remove_repeated_windows(docs(spark, texts)).collect()}
+    assert rows[1] == (texts[1], 4, 0) and rows[4] == (texts[4], 2, 0)
+    assert rows[2] == ("c\nOwn start. Own end. More. More. More.\nd", 3, 0)
+    assert rows[3] == ("e\nf", 3, 1) and rows[5] == ("", 3, 2)
