@@ -20,9 +20,11 @@ from stowage.llm.words import find_words, ngrams, span_hashes, text_blocks
 
 SPACES = " \t\n\r\x0b\x0c"
 SYMBOLS = b"#*$%&|<>"
-# Shares are of a line's words, except LOST_SHARE, which is of the document's characters.
+# Shares are of a line's words, except NOTICE_SHARE, which is of its characters, and
+# LOST_SHARE, which is of the document's characters.
 LEAST_WORDS = 10
 LINK_SHARE = 0.3
+NOTICE_SHARE = 0.15
 SYMBOL_SHARE = 0.3
 CAPITAL_SHARE = 0.7
 REPEAT_SHARE = 0.5
@@ -43,7 +45,7 @@ def line_fault(line: str) -> str | None:
     n = len(words)
     if not n:
         return None
-    if BOILERPLATE.search(line):
+    if sum(len(m[0]) for m in BOILERPLATE.finditer(line)) > NOTICE_SHARE * len(line.strip()):
         return "boilerplate"
     separators = sum(w in ("|", "•", "»", "›", "/", "-", ">") for w in words)
     if separators > LINK_SHARE * n:
@@ -63,14 +65,12 @@ def line_fault(line: str) -> str | None:
 
 
 def _clean(text: str) -> tuple[str, int, int, int]:
-    """Remaining text, duplicate lines, characters outside notices, and how many of them go."""
+    """Remaining text, duplicate lines, characters in filled lines, and how many of them go."""
     lines = text.split("\n")
     filled = [x for x in lines if x.strip(SPACES)]
-    failed = {x: fault for x in set(filled) if (fault := line_fault(x))}
-    # Good documents carry notices too: those go, but do not count as text.
-    text_lines = [x for x in filled if failed.get(x) != "boilerplate"]
-    total = sum(map(len, text_lines))
-    lost = sum(len(x) for x in text_lines if x in failed) if failed else 0
+    failed = {x for x in set(filled) if line_fault(x)}
+    total = sum(map(len, filled))
+    lost = sum(len(x) for x in filled if x in failed) if failed else 0
     kept = "\n".join(x for x in lines if x not in failed) if failed else text
     return kept, len(filled) - len(set(filled)), total, lost
 
@@ -110,8 +110,7 @@ def clean_lines(docs: DataFrame) -> DataFrame:
     ``n_dup_lines`` (filled lines equal to an earlier one), ``n_repeat_words``
     (words inside five-word windows found twice or more), ``base_failed``
     (under ten words, or over a fifth of the words repeated) and ``kept``.  A
-    document is kept unless it fails those or loses over half of its text,
-    notices left out of both.  A null or empty text has no words and is rejected.
+    document is kept unless it fails those or loses over half of its text.  A null or empty text has no words and is rejected.
     """
     added = [T.StructField(n, T.LongType()) for n in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
     added += [T.StructField(n, T.BooleanType()) for n in ("base_failed", "kept")]

@@ -41,6 +41,14 @@ def test_lines_fail_by_rule():
     assert line_fault("An ordinary sentence of a text.") is None
 
 
+def test_notices_count_as_lost_text_and_a_mention_does_not(spark):
+    # Made-up notices.
+    notices = "We use cookies. Accept all cookies or read our cookie policy.\nTerms of service and privacy policy\n2020 Example. All rights reserved."
+    texts = [f"{notices}\nA short ordinary line.", f"{prose(1, 60)} They changed the privacy policy. {prose(2, 60)}", f"{prose(3, 60)}\nAll rights reserved."]
+    rows = {r["doc_id"]: (r["kept"], r["text"]) for r in clean_lines(docs(spark, texts)).collect()}
+    assert rows == {0: (False, "A short ordinary line."), 1: (True, texts[1]), 2: (True, prose(3, 60))}
+
+
 @pytest.fixture(scope="module")
 def small_vocabulary():
     """All bytes and a few merges, made up for the tests."""
