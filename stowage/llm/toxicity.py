@@ -92,16 +92,16 @@ def _marking(trigger: str, mark: str, reach: int) -> Transducer:
         arcs[left, ""] = (left - 1, "")
         for act in (INSULT, THREAT):
             for marks in ("", "+aimed", "+denied", "+aimed+denied"):
-                arcs[left, act + marks] = (left - 1, act + marks + mark)
+                arcs[left, act + marks] = (left - 1, act + marks + ("" if mark in marks else mark))
     return Transducer(0, arcs)
 
 
 def clause_grammar() -> Transducer:
-    """Aimed at someone, then negated, then reported."""
+    """Aimed at someone, then negated, then reported; acts may be marked as aimed before."""
     marks = ["", "+aimed", "+denied", "+aimed+denied"]
     passed = SYMBOLS | {act + m for act in (INSULT, THREAT) for m in marks}
     aimed_denied = compose(_marking(TARGET, "+aimed", 8), _marking(NEGATION, "+denied", 3), passed)
-    return compose(aimed_denied, _marking(REPORT, "+reported", 12), SYMBOLS)
+    return compose(aimed_denied, _marking(REPORT, "+reported", 12), SYMBOLS | {INSULT + "+aimed", THREAT + "+aimed"})
 
 
 # Readings of a clause, and the weight each has before anything is learned.
@@ -125,6 +125,8 @@ class ClauseReader:
             self.finder.add_word(w, len(w))
         self.finder.make_automaton()
         self.grammar = clause_grammar()
+        # Read from right to left: acts whose target follows, as in "kill you".
+        self.followed = _marking(TARGET, "+aimed", 4)
 
     def _symbol(self, word: str) -> tuple[str, float]:
         if word in self.words:
@@ -142,9 +144,13 @@ class ClauseReader:
             before = max((low.rfind(c, 0, hits[at]) for c in ".!?;:\n"), default=-1)
             end = CLAUSES.search(low, hits[at])
             end = end.start() if end else len(low)
+            clause = [self._symbol(m[0]) for m in LETTERS.finditer(low, before + 1, end)]
+            state = self.followed.start
+            for i in range(len(clause) - 1, -1, -1):
+                state, output = self.followed.step(state, clause[i][0])
+                clause[i] = output, clause[i][1]
             state = self.grammar.start
-            for m in LETTERS.finditer(low, before + 1, end):
-                symbol, weight = self._symbol(m[0])
+            for symbol, weight in clause:
                 state, output = self.grammar.step(state, symbol)
                 if weight:
                     kind = _kind(output)

@@ -154,3 +154,10 @@ def test_secrets_are_told_from_numbers(spark):
     assert {r["doc_id"] for r in rows if r["is_secret"]} == set(secret)
     assert len(rows) == 80
     assert scan_secrets(docs(spark, [])).count() == 0
+
+
+def test_targets_after_a_threat_count():
+    read = ClauseReader({}).features
+    assert read("I will kill you")[2] == 3.0 and read("you, I will kill you")[2] == 3.0
+    assert read("They kill the engine")[2] == 3.0 and read("We kill the engine")[2:4] == [0.0, 3.0]
+    assert read("I will not kill you")[2:] == [0.0, 0.0, 3.0]
