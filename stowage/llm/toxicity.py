@@ -25,12 +25,15 @@ from pyspark.sql import types as T
 
 from stowage.llm.storage import saved
 
-# Labelled documents that are learned from, at most; entries of the lexicon, at most.
+# Labelled documents that the weights are fitted on, at most; entries of the lexicon, at most.
 MOST_EXAMPLES = 20_000
 MOST_ENTRIES = 5_000
-# A learned entry begins a word, has so many letters, and is at least so many
-# times as frequent in toxic documents as in others.
+# A learned entry is a short word or begins a longer one with so many letters,
+# and is at least so many times as frequent in toxic documents as in others.
 STEM_LETTERS = range(4, 13)
+# Chinese and Japanese have no spaces: there a word may begin at every character.
+UNSPACED = "\u3040-\u30ff\u3400-\u9fff"
+UNSPACED_LETTERS = range(2, 5)
 LEAST_RATIO = 8.0
 
 # Common words of English, German, French and Spanish for each symbol.
@@ -41,10 +44,18 @@ INSULTS = "idiot moron loser scum worthless stupid pathetic disgusting dumpfback
 THREATS = "kill hurt destroy murder strangle umbringen verprügeln töten tuer frapper matar golpear"
 SEED_WEIGHT = 3.0
 
-LETTERS = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
+LETTERS = re.compile(rf"[^\W\d_{UNSPACED}]+(?:'[^\W\d_{UNSPACED}]+)?|[{UNSPACED}](?=([{UNSPACED}]{{0,3}}))")
+IS_UNSPACED = re.compile(f"[{UNSPACED}]").match
 CLAUSES = re.compile(r"[.!?;:\n]+")
 
 
+def word_stems(word: str) -> list[str]:
+    """What the lexicon may hold of a word: all of a short one, else its beginnings."""
+    if IS_UNSPACED(word):
+        return [word[:n] for n in UNSPACED_LETTERS if n <= len(word)]
+    return [word[:n] for n in STEM_LETTERS if n <= len(word)] or [word]
+
+
 @dataclass(frozen=True)
 class Transducer:
     """A deterministic letter transducer: ``arcs[state, symbol] = (next state, output)``.
@@ -119,7 +130,6 @@ class ClauseReader:
         self.words = {w: s for s, listed in ((TARGET, TARGETS), (NEGATION, NEGATIONS), (REPORT, REPORTS)) for w in listed.split()}
         self.acts = {w: (INSULT, weight) for w, weight in lexicon.items()}
         self.acts |= {w: (THREAT, SEED_WEIGHT) for w in THREATS.split() if w not in self.acts}
-        self.lengths = sorted({len(w) for w in self.acts})
         self.finder = ahocorasick.Automaton()
         for w in self.acts:
             self.finder.add_word(w, len(w))
@@ -131,20 +141,20 @@ class ClauseReader:
     def _symbol(self, word: str) -> tuple[str, float]:
         if word in self.words:
             return self.words[word], 0.0
-        found = [self.acts[word[:n]] for n in self.lengths if n <= len(word) and word[:n] in self.acts]
+        found = [self.acts[s] for s in word_stems(word) if s in self.acts]
         return max(found, key=lambda x: x[1]) if found else (OTHER, 0.0)
 
     def features(self, text: str) -> list[float]:
         """The strongest weight of each of :data:`KINDS` in any clause."""
         best, low = dict.fromkeys(KINDS, 0.0), text.lower()
         hits = {e - n + 1 for e, n in self.finder.iter(low)}
-        hits = sorted(h for h in hits if not h or not low[h - 1].isalpha())
+        hits = sorted(h for h in hits if not h or not low[h - 1].isalpha() or IS_UNSPACED(low, h) or IS_UNSPACED(low, h - 1))
         at = 0
         while at < len(hits):
             before = max((low.rfind(c, 0, hits[at]) for c in ".!?;:\n"), default=-1)
             end = CLAUSES.search(low, hits[at])
             end = end.start() if end else len(low)
-            clause = [self._symbol(m[0]) for m in LETTERS.finditer(low, before + 1, end)]
+            clause = [self._symbol(m[0] + (m[1] or "")) for m in LETTERS.finditer(low, before + 1, end)]
             state = self.followed.start
             for i in range(len(clause) - 1, -1, -1):
                 state, output = self.followed.step(state, clause[i][0])
@@ -166,15 +176,15 @@ class ToxicityModel:
 
 
 def _stem_counts(examples: DataFrame) -> DataFrame:
-    """In how many toxic and other documents each word beginning occurs."""
+    """In how many toxic and other documents each short word and word beginning occurs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = (Counter(), Counter())
         for batch in batches:
             for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                words = set(LETTERS.findall((text or "").lower()))
-                counts[toxic].update({w[:n] for w in words for n in STEM_LETTERS if n <= len(w)})
-            if len(counts[0]) > 1_000_000:
+                words = {m[0] + (m[1] or "") for m in LETTERS.finditer((text or "").lower())}
+                counts[toxic].update({s for w in words for s in word_stems(w)})
+            if len(counts[0]) + len(counts[1]) > 1_000_000:
                 yield from _count_batches(counts)
                 counts = (Counter(), Counter())
         yield from _count_batches(counts)
@@ -197,7 +207,7 @@ def _count_batches(counts: tuple[Counter, Counter]) -> Iterator[pa.RecordBatch]:
 
 
 def _learned_lexicon(examples: DataFrame) -> dict[str, float]:
-    """The listed insults, and word beginnings that mark toxic documents.
+    """The listed insults, and short words and word beginnings that mark toxic documents.
 
     With many candidates some look telling by chance, so a beginning must be
     less likely by chance than one in the number of candidates of its length.
@@ -223,7 +233,7 @@ def _learned_lexicon(examples: DataFrame) -> dict[str, float]:
     learned = {r["stem"]: r["weight"] for r in found}
     for stem, weight in learned.items():
         # A longer beginning adds nothing to a shorter one that is as telling.
-        if not any(learned.get(stem[:k], 0.0) >= weight for k in range(STEM_LETTERS[0], len(stem))):
+        if not any(learned.get(stem[:k], 0.0) >= weight for k in range(1, len(stem)) if stem[:k] in word_stems(stem)):
             lexicon[stem] = weight
     return lexicon
 
@@ -268,13 +278,14 @@ def _with_features(docs: DataFrame, lexicon: dict[str, float]) -> DataFrame:
 def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     """Learn from ``labelled (doc_id, text, toxic)``; rows without a label are left out.
 
-    Up to ``MOST_EXAMPLES`` documents are used, picked by a hash of their id.
+    The lexicon is counted on all of them; the weights are fitted on up to
+    ``MOST_EXAMPLES``, picked by a hash of their id.
     Without examples the model knows the listed insults and threats only.
     """
     labelled = labelled.where("toxic IS NOT NULL").select("doc_id", "text", F.when(F.col("toxic") > 0, 1).otherwise(0).alias("toxic"))
     share = min(1.0, 0.95 * MOST_EXAMPLES / max(1, labelled.count()))
     examples = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    lexicon = _learned_lexicon(examples)
+    lexicon = _learned_lexicon(labelled)
     table = _with_features(examples.select("text", "toxic"), lexicon).toArrow()
     x = np.array(table["features"].to_pylist(), dtype=float).reshape(-1, len(KINDS))
     prior = np.array([*KINDS.values(), -2.0])

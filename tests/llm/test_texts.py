@@ -161,3 +161,20 @@ def test_targets_after_a_threat_count():
     assert read("I will kill you")[2] == 3.0 and read("you, I will kill you")[2] == 3.0
     assert read("They kill the engine")[2] == 3.0 and read("We kill the engine")[2:4] == [0.0, 3.0]
     assert read("I will not kill you")[2:] == [0.0, 0.0, 3.0]
+
+
+def test_short_and_unspaced_words_are_learned(spark):
+    # Made-up insults: a word of three letters, and two characters inside a sentence.
+    toxic = {0: "what a zuk there", 1: "今天甲乙来了"}
+    texts = {i: f"{prose(i, 12)} {toxic.get(i % 4, 'zukunft is near 今天来了')}" for i in range(160)}
+    model = fit_toxicity(docs(spark, texts).selectExpr("doc_id", "text", "int(doc_id % 4 < 2) AS toxic"))
+    assert "zuk" in model.lexicon and "甲乙" in model.lexicon
+    rows = score_toxicity(model, docs(spark, ["A zuk.", "明天甲乙去", "Die zukunft."])).collect()
+    assert {r["doc_id"]: r["predicted"] for r in rows} == {0: 1, 1: 1, 2: 0}
+
+
+def test_lexicon_counts_all_labelled_documents(spark, monkeypatch):
+    monkeypatch.setattr("stowage.llm.toxicity.MOST_EXAMPLES", 20)
+    texts = {i: f"{prose(i, 8)} {'blorkel' if i % 40 == 0 else 'person'}" for i in range(800)}
+    model = fit_toxicity(docs(spark, texts).selectExpr("doc_id", "text", "int(doc_id % 40 = 0) AS toxic"))
+    assert any("blorkel".startswith(s) for s in model.lexicon)
