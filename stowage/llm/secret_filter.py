@@ -1,6 +1,7 @@
 """Secret scanning with a random forest that removes false positives.
 
-A pattern finds candidate strings; the forest judges each by its length, its
+Patterns find candidate strings: long ones of key characters, and all values
+assigned to a secret's name.  The forest judges each by its length, its
 changes between kinds of characters, how much of it dictionary words cover,
 whether it looks like part of a path, and the words around it.
 """
@@ -27,7 +28,12 @@ DICTIONARY_WORDS = 5_000
 # Findings that the forest learns from, at most.
 MOST_FINDINGS = 20_000
 
-SECRET_WORDS = re.compile(r"(?i)(?:pass(?:word|wd)?|pwd|secret|token|api[_-]?key|credential|bearer|auth)\W{0,6}$")
+_NAMES = r"(?i)(?:pass(?:word|wd)?|pwd|secret|token|api[_-]?key|credential|bearer|auth)"
+SECRET_WORDS = re.compile(_NAMES + r"\W{0,6}$")
+# A value in quotes ends with them, another one at a space, a separator or the next field of a URL.
+ASSIGNED = re.compile(
+    _NAMES + r"""["'`\]]{0,2}[ \t]*(?::=|=>|[:=])[ \t]*(?:(["'`])(?P<quoted>[^\n]+?)\1|["'`]?(?P<bare>(?:(?!&\w+=)[^\s"'`,;<>])+))"""
+)
 HARMLESS_WORDS = re.compile(r"(?i)(?:sha\d*|md5|commit|checksum|digest|uuid|guid|isbn|iban|card|phone|order|invoice|version|example)\W{0,6}$")
 # Published formats of access keys, by how they begin.
 KEY_FORMATS = re.compile(r"(?:AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[baprs]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{16,}|AIza[\w-]{35}")
@@ -79,12 +85,37 @@ def corpus_dictionary(docs: DataFrame) -> frozenset[str]:
     return frozenset(r["word"] for r in top.collect())
 
 
+def _like_a_key(value: str) -> bool:
+    return bool(CANDIDATE.fullmatch(value)) and any(c.isdigit() for c in value)
+
+
+def _candidates(text: str) -> Iterator[tuple[int, str]]:
+    """Start and string of every candidate; what lies in an assigned value is no other candidate."""
+    assigned = []
+    for m in ASSIGNED.finditer(text):
+        kind = "quoted" if m["quoted"] else "bare"
+        if value := m[kind] if m["quoted"] else m[kind].rstrip("."):
+            assigned.append((m.start(kind), value))
+    yield from assigned
+    at = 0
+    for m in CANDIDATE.finditer(text):
+        start = m.start() + m[0].rstrip("=").rfind("=") + 1
+        value = text[start : m.end()].rstrip(".")
+        while at < len(assigned) and assigned[at][0] + len(assigned[at][1]) <= start:
+            at += 1
+        if _like_a_key(value) and (at == len(assigned) or assigned[at][0] >= start + len(value)):
+            yield start, value
+
+
 def find_candidates(docs: DataFrame, dictionary: frozenset[str]) -> DataFrame:
-    """All candidates in ``docs (doc_id, text)``: strings of 12 or more key characters with a digit.
+    """All candidates in ``docs (doc_id, text)``.
+
+    These are strings of 12 or more key characters with a digit, and values of
+    any length and characters that are assigned to a secret's name.
 
     Returns ``doc_id``, ``start`` and ``length`` in characters, ``features``,
-    and ``label``: 1 for published key formats and values assigned to a
-    secret's name, 0 for plain numbers and values named as harmless, else null.
+    and ``label``: 1 for published key formats and strings of the first kind after
+    a secret's name, 0 for plain numbers and values named as harmless, else null.
     An assignment such as ``password=value`` is reduced to its value.
     """
 
@@ -92,18 +123,14 @@ def find_candidates(docs: DataFrame, dictionary: frozenset[str]) -> DataFrame:
         for batch in batches:
             out: list[tuple] = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                for m in CANDIDATE.finditer(text or ""):
-                    start = m.start() + m[0].rstrip("=").rfind("=") + 1
-                    value = text[start : m.end()].rstrip(".")
-                    if len(value) < 12 or not any(c.isdigit() for c in value):
-                        continue
+                for start, value in _candidates(text or ""):
                     before, after = text[max(0, start - CONTEXT) : start], text[start + len(value) :][:1]
                     features = finding_features(before, value, after, dictionary)
                     named = dict(zip(FEATURES, features, strict=True))
                     label = None
                     if NUMBER.fullmatch(value) or named["harmless_word"]:
                         label = 0
-                    elif named["key_format"] or named["secret_word"]:
+                    elif named["key_format"] or (named["secret_word"] and _like_a_key(value)):
                         label = 1
                     out.append((doc_id, start, len(value), features, label))
             types = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.float64()), pa.int32()]

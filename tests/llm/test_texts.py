@@ -178,3 +178,13 @@ def test_lexicon_counts_all_labelled_documents(spark, monkeypatch):
     texts = {i: f"{prose(i, 8)} {'blorkel' if i % 40 == 0 else 'person'}" for i in range(800)}
     model = fit_toxicity(docs(spark, texts).selectExpr("doc_id", "text", "int(doc_id % 40 = 0) AS toxic"))
     assert any("blorkel".startswith(s) for s in model.lexicon)
+
+
+def test_values_assigned_to_a_secrets_name_are_judged(spark):
+    # The keys and passwords are made up for the test.
+    known = {i: f"here password=a{i}b7c9d1e{i}f3a5b7 ends" for i in range(40)} | {100 + i: f"card 45{i:02d}678923755311 ends" for i in range(40)}
+    new = {200: 'password="hunter2"', 201: "secret: CorrectHorseBattery", 202: "pwd = a!b@c#d$e&f9 end", 203: "/in?token=abc&user=x"}
+    values = {200: "hunter2", 201: "CorrectHorseBattery", 202: "a!b@c#d$e&f9", 203: "abc"}
+    rows = [r for r in scan_secrets(docs(spark, known | new)).collect() if r["doc_id"] >= 200]
+    assert {r["doc_id"]: new[r["doc_id"]][r["start"] :][: r["length"]] for r in rows} == values and len(rows) == 4
+    assert all(r["is_secret"] for r in rows)
