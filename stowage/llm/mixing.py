@@ -26,8 +26,7 @@ WORDS = r"[^\x20\x09-\x0D]+"
 # Words that one task lays out in a row; a source of any size spans many such runs.
 RUN_WORDS = 4_000_000
 SHARD_SLOTS = 2048
-# NumPy draws from fewer items than this; larger totals are halved evenly, as
-# chance would change them by less than one in 10,000.
+# NumPy draws exactly from fewer items than this; of more, a close approximation is drawn.
 MOST_SAMPLED = 1_000_000_000
 
 
@@ -58,6 +57,23 @@ def source_targets(
     return {s: float(targets.get(s, 0.0)) for s in names}
 
 
+def _draw_of_many(rng: np.random.Generator, own: np.ndarray, sample: int) -> np.ndarray:
+    """How many of each kind are among ``sample`` items drawn from ``own``, for large totals.
+
+    Kinds are drawn from the rarest on, each given those before.  A rare kind
+    is binomial, as taking its items hardly changes the rest; others are normal.
+    """
+    drawn, total = np.zeros_like(own), int(own.sum())
+    for i in np.argsort(own, kind="stable"):
+        n = int(own[i])
+        rest, share = total - n, sample / max(total, 1)
+        spread = n * share * (1 - share) * rest / max(total - 1, 1)
+        found = rng.normal(n * share, spread**0.5) if spread > 1000 else rng.binomial(n, share)
+        drawn[i] = min(max(round(found), sample - rest, 0), n, sample)
+        total, sample = rest, sample - int(drawn[i])
+    return drawn
+
+
 def _draw(slots: tuple[int, ...], part: int, parts: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """Slots that each source has before shard ``part`` of ``parts``, and in it.
 
@@ -70,11 +86,11 @@ def _draw(slots: tuple[int, ...], part: int, parts: int, seed: int) -> tuple[np.
     before = np.zeros_like(own)
     while high - low > 1:
         middle, total = (low + high) // 2, int(own.sum())
+        rng, sample = np.random.default_rng([seed, low, high]), total * (middle - low) // (high - low)
         if total < MOST_SAMPLED:
-            rng = np.random.default_rng([seed, low, high])
-            left = rng.multivariate_hypergeometric(own, total * (middle - low) // (high - low), method="marginals")
+            left = rng.multivariate_hypergeometric(own, sample, method="marginals")
         else:
-            left = own * (middle - low) // (high - low)
+            left = _draw_of_many(rng, own, sample)
         if part < middle:
             high, own = middle, left
         else:

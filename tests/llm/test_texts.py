@@ -12,7 +12,7 @@ from stowage.llm.chat_format import escaper, format_conversations, read_conversa
 from stowage.llm.chat_template import TemplateError, compile_template
 from stowage.llm.class_lm import fit_class_model, score_texts
 from stowage.llm.line_quality import clean_lines, line_fault
-from stowage.llm.mixing import mix_sources, mixed_documents, source_targets, words_taken
+from stowage.llm.mixing import _draw, mix_sources, mixed_documents, source_targets, words_taken
 from stowage.llm.secret_filter import scan_secrets
 from stowage.llm.toxicity import ClauseReader, fit_toxicity, score_toxicity
 from tests.llm.builders import ODD, WORD, docs, prose
@@ -188,3 +188,12 @@ def test_values_assigned_to_a_secrets_name_are_judged(spark):
     rows = [r for r in scan_secrets(docs(spark, known | new)).collect() if r["doc_id"] >= 200]
     assert {r["doc_id"]: new[r["doc_id"]][r["start"] :][: r["length"]] for r in rows} == values and len(rows) == 4
     assert all(r["is_secret"] for r in rows)
+
+
+def test_shards_of_large_mixes_vary_and_add_up():
+    slots = (6_000_000_000, 2_000_000_000, 3)
+    parts = [_draw(slots, k, 8, 5) for k in range(8)]
+    assert sum(own for _, own in parts).tolist() == list(slots)
+    assert all(own.sum() == sum(slots) // 8 or own.sum() == sum(slots) // 8 + 1 for _, own in parts)
+    spread = [abs(int(own[0]) - 750_000_000) for _, own in parts]
+    assert 1_000 < max(spread) < 100_000
