@@ -62,6 +62,8 @@ def _repeats(docs: DataFrame) -> DataFrame:
     windows = saved(windows, "text-windows")
     here = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "at")
     repeated = windows.groupBy("a", "b").agg(F.min(here).alias("first"), F.count("*").alias("n")).where("n > 1").select("a", "b", "first")
+    # Read back from files, so that the join can split a window that very many texts have.
+    repeated = saved(repeated, "repeated-windows")
     return windows.join(repeated, ["a", "b"]).where(~here.eqNullSafe(F.col("first"))).drop("a", "b", "first")
 
 
