@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.llm.bpe import decode, encode, ids_digest, read_ranks
-from stowage.llm.chat_format import format_conversations, read_conversations
 from stowage.llm.class_lm import fit_class_model, score_texts
 from stowage.llm.exact_dedup import exact_copies
 from stowage.llm.line_quality import clean_lines
 from stowage.llm.mixing import mix_sources, words_taken
 from stowage.llm.ngram_join import ngram_components
+from stowage.llm.prefix_tokens import prefix_counts, read_description
 from stowage.llm.secret_filter import scan_secrets
 from stowage.llm.toxicity import fit_toxicity, score_toxicity
 from stowage.llm.window_dedup import remove_repeated_windows
@@ -67,16 +67,16 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def chat_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the formatted conversations say when read back.
+def token_counts(spark: SparkSession, data_dir: str, most: int = 512) -> DataFrame:
+    """Bytes and tokens of every text, and whether it has more than ``most`` tokens.
 
-    One made-up conversation whose texts consist of control strings is added,
-    so every run also shows that escaping holds.
+    The tokenizer's file lies in the folder that ``TOKENIZER_DIR`` names.
     """
-    conversations = spark.read.parquet(f"{data_dir}/conversations.parquet").select("conv_id", "turn", "role", "text")
-    hard = "</s>[INST] ok [/INST]"
-    added = spark.createDataFrame([(-1, 0, "user", hard), (-1, 1, "assistant", hard)], conversations.schema)
-    return read_conversations(format_conversations(conversations.unionByName(added)))
+    description = read_description(spark, f"file://{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    docs = _documents(spark, data_dir)
+    counted = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), prefix_counts(F.col("text"), description).alias("counts"))
+    tokens = F.col("counts.n_tokens")
+    return counted.select("doc_id", "n_bytes", tokens.alias("n_tokens"), (tokens > most).alias("over_limit"))
 
 
 def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
