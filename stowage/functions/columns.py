@@ -12,8 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A load unit's year and month are read from the delivered file's name,
-# e.g. ``trips_2016-08.parquet``.
-FILE_MONTH_PATTERN = r"(\d{4})-(\d{2})\.[A-Za-z0-9]+$"
+# ``trips_2016-08.parquet``; files of other names belong to no month.
+FILE_MONTH_PATTERN = r"^trips_(\d{4})-(\d{2})\.parquet$"
 
 _MICROS_PER_MINUTE = 60_000_000.0
 

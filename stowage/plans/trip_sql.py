@@ -54,8 +54,8 @@ WITH delivered AS (
 raw AS (
     SELECT CAST(VendorID AS SMALLINT) AS vendorid, tpep_pickup_datetime, tpep_dropoff_datetime,
            {", ".join(_raw_number(n, f) for n, f in _RAW_NUMBERS)},
-           CAST(regexp_extract(delivery_file, '(\\d{{4}})-(\\d{{2}})\\.[A-Za-z0-9]+$', 1) AS INTEGER) AS source_year,
-           CAST(regexp_extract(delivery_file, '(\\d{{4}})-(\\d{{2}})\\.[A-Za-z0-9]+$', 2) AS INTEGER) AS source_month
+           CAST(regexp_extract(delivery_file, '^trips_(\\d{{4}})-(\\d{{2}})\\.parquet$', 1) AS INTEGER) AS source_year,
+           CAST(regexp_extract(delivery_file, '^trips_(\\d{{4}})-(\\d{{2}})\\.parquet$', 2) AS INTEGER) AS source_month
     FROM delivered
 ),
 valid AS (
@@ -249,10 +249,10 @@ SELECT CAST(VendorID AS TINYINT) AS VendorID, tpep_pickup_datetime, tpep_dropoff
        CAST(CASE WHEN lower(CAST(tip_amount AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE tip_amount END AS FLOAT) AS tip_amount,
        CAST(CASE WHEN lower(CAST(tolls_amount AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE tolls_amount END AS FLOAT) AS tolls_amount,
        CAST(CASE WHEN lower(CAST(total_amount AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE total_amount END AS FLOAT) AS total_amount,
-       CAST(regexp_extract(delivery_file, '(\\d{4})-(\\d{2})\\.[A-Za-z0-9]+$', 1) AS SMALLINT) AS source_year,
-       CAST(regexp_extract(delivery_file, '(\\d{4})-(\\d{2})\\.[A-Za-z0-9]+$', 2) AS TINYINT) AS source_month
+       CAST(regexp_extract(delivery_file, '^trips_(\\d{4})-(\\d{2})\\.parquet$', 1) AS SMALLINT) AS source_year,
+       CAST(regexp_extract(delivery_file, '^trips_(\\d{4})-(\\d{2})\\.parquet$', 2) AS TINYINT) AS source_month
 FROM taxi_trips
-WHERE CAST(regexp_extract(delivery_file, '(\\d{4})-(\\d{2})\\.[A-Za-z0-9]+$', 1) AS INTEGER) BETWEEN 2015 AND 2017
+WHERE CAST(regexp_extract(delivery_file, '^trips_(\\d{4})-(\\d{2})\\.parquet$', 1) AS INTEGER) BETWEEN 2015 AND 2017
 """
 
 UNION_DELIVERIES_SQL = """
@@ -273,8 +273,8 @@ SKIPPED_MONTHS_SQL = """
 WITH spine AS (
     SELECT y AS year, m AS month FROM range(2015, 2018) t(y), range(1, 13) s(m)
 ), landed AS (
-    SELECT DISTINCT CAST(regexp_extract(delivery_file, '(\\d{4})-(\\d{2})\\.[A-Za-z0-9]+$', 1) AS INTEGER) AS year,
-                    CAST(regexp_extract(delivery_file, '(\\d{4})-(\\d{2})\\.[A-Za-z0-9]+$', 2) AS INTEGER) AS month
+    SELECT DISTINCT CAST(regexp_extract(delivery_file, '^trips_(\\d{4})-(\\d{2})\\.parquet$', 1) AS INTEGER) AS year,
+                    CAST(regexp_extract(delivery_file, '^trips_(\\d{4})-(\\d{2})\\.parquet$', 2) AS INTEGER) AS month
     FROM taxi_trips
 )
 SELECT printf('%04d-%02d', year, month) AS label, CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month,
@@ -402,19 +402,19 @@ INGEST_RAW_TRIPS_SQL = TRIP_CTES + _RAW_SELECT + "FROM raw WHERE source_year BET
 
 RELOAD_REVISED_MONTHS_SQL = TRIP_CTES + _RAW_SELECT + """
 FROM raw WHERE (source_year, source_month) IN (
-    SELECT DISTINCT (CAST(regexp_extract(delivery_file, '(\\d{4})-(\\d{2})\\.[A-Za-z0-9]+$', 1) AS INTEGER),
-                     CAST(regexp_extract(delivery_file, '(\\d{4})-(\\d{2})\\.[A-Za-z0-9]+$', 2) AS INTEGER))
+    SELECT DISTINCT (CAST(regexp_extract(delivery_file, '^trips_(\\d{4})-(\\d{2})\\.parquet$', 1) AS INTEGER),
+                     CAST(regexp_extract(delivery_file, '^trips_(\\d{4})-(\\d{2})\\.parquet$', 2) AS INTEGER))
     FROM trip_resends)
 """
 
 RESUME_MONTH_PLAN_SQL = """
 WITH stored AS (
-    SELECT CAST(regexp_extract(delivery_file, '(\\d{4})-(\\d{2})\\.[A-Za-z0-9]+$', 1) AS INTEGER) AS y,
-           CAST(regexp_extract(delivery_file, '(\\d{4})-(\\d{2})\\.[A-Za-z0-9]+$', 2) AS INTEGER) AS m, COUNT(*) AS n
+    SELECT CAST(regexp_extract(delivery_file, '^trips_(\\d{4})-(\\d{2})\\.parquet$', 1) AS INTEGER) AS y,
+           CAST(regexp_extract(delivery_file, '^trips_(\\d{4})-(\\d{2})\\.parquet$', 2) AS INTEGER) AS m, COUNT(*) AS n
     FROM taxi_trips GROUP BY 1, 2
 ), incoming AS (
-    SELECT CAST(regexp_extract(delivery_file, '(\\d{4})-(\\d{2})\\.[A-Za-z0-9]+$', 1) AS INTEGER) AS y,
-           CAST(regexp_extract(delivery_file, '(\\d{4})-(\\d{2})\\.[A-Za-z0-9]+$', 2) AS INTEGER) AS m, COUNT(*) AS n
+    SELECT CAST(regexp_extract(delivery_file, '^trips_(\\d{4})-(\\d{2})\\.parquet$', 1) AS INTEGER) AS y,
+           CAST(regexp_extract(delivery_file, '^trips_(\\d{4})-(\\d{2})\\.parquet$', 2) AS INTEGER) AS m, COUNT(*) AS n
     FROM trip_resends GROUP BY 1, 2
 ), joined AS (
     SELECT i.y, i.m, coalesce(s.n, 0) AS stored_rows, i.n AS incoming_rows
@@ -531,3 +531,94 @@ PROFILE_TABLE_SQL = "\nUNION ALL\n".join(
     f"COUNT(*) - {_missing_sql(c, t)} AS non_missing FROM taxi_trips"
     for i, (c, t) in enumerate(_LANDED_COLUMNS)
 )
+
+
+# Adds and takes away one trip at each end, with a moment at every midnight.
+PEAK_CONCURRENT_TRIPS_SQL = TRIP_CTES + """
+, moments AS (
+    SELECT tpep_pickup_datetime AS moment, 1 AS change FROM valid
+    UNION ALL
+    SELECT tpep_dropoff_datetime, -1 FROM valid
+    UNION ALL
+    SELECT DISTINCT CAST(CAST(t AS DATE) AS TIMESTAMP), 0
+    FROM (SELECT tpep_pickup_datetime AS t FROM valid UNION ALL SELECT tpep_dropoff_datetime FROM valid)
+),
+levels AS (
+    SELECT moment, SUM(SUM(change)) OVER (ORDER BY moment) AS under_way FROM moments GROUP BY moment
+),
+ranked AS (
+    SELECT CAST(moment AS DATE) AS day, under_way, moment,
+           ROW_NUMBER() OVER (PARTITION BY CAST(moment AS DATE) ORDER BY under_way DESC, moment) AS place
+    FROM levels
+)
+SELECT day, CAST(under_way AS BIGINT) AS peak_trips, moment AS peak_start FROM ranked WHERE place = 1 AND under_way > 0
+"""
+
+_BOTH_DELIVERIES_COLUMNS = {
+    "VendorID": "BIGINT", "tpep_pickup_datetime": None, "tpep_dropoff_datetime": None, "passenger_count": "DOUBLE",
+    "trip_distance": "DOUBLE", "RatecodeID": "DOUBLE", "store_and_fwd_flag": None, "PULocationID": "BIGINT",
+    "DOLocationID": "BIGINT", "payment_type": "BIGINT", "fare_amount": "DOUBLE", "extra": "DOUBLE", "mta_tax": "DOUBLE",
+    "tip_amount": "DOUBLE", "tolls_amount": "DOUBLE", "improvement_surcharge": "DOUBLE", "total_amount": "DOUBLE",
+}
+
+
+def _comparable(name: str, kind: str | None) -> str:
+    if kind != "DOUBLE":
+        return f"CAST({name} AS {kind}) AS {name}" if kind else name
+    return f"CASE WHEN {nan_test(name)} THEN NULL ELSE CAST({name} AS DOUBLE) + 0.0 END AS {name}"
+
+
+_COMPARED = ", ".join(_comparable(n, k) for n, k in _BOTH_DELIVERIES_COLUMNS.items())
+DIFF_REDELIVERED_MONTHS_SQL = f"""
+SELECT delivery_file, {", ".join(_BOTH_DELIVERIES_COLUMNS)}, CAST(SUM(old) AS BIGINT) AS old_rows, CAST(SUM(1 - old) AS BIGINT) AS new_rows
+FROM (
+    SELECT delivery_file, {_COMPARED}, 1 AS old FROM taxi_trips WHERE delivery_file IN (SELECT delivery_file FROM trip_resends)
+    UNION ALL
+    SELECT delivery_file, {_COMPARED}, 0 FROM trip_resends WHERE delivery_file IN (SELECT delivery_file FROM taxi_trips)
+)
+GROUP BY ALL HAVING SUM(old) <> SUM(1 - old)
+"""
+
+ZONE_DAY_MART_SQL = TRIP_CTES + """
+, span AS (
+    SELECT MIN(make_date(source_year, source_month, 1)) AS first_day,
+           MAX(make_date(source_year, source_month, 1)) + INTERVAL 1 MONTH - INTERVAL 1 DAY AS last_day
+    FROM valid
+),
+grid AS (
+    SELECT DISTINCT CAST(LocationID AS INTEGER) AS location_id, CAST(d AS DATE) AS day
+    FROM taxi_zones, (SELECT UNNEST(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS d FROM span)
+),
+picked AS (
+    SELECT pulocationid AS id, CAST(tpep_pickup_datetime AS DATE) AS day, COUNT(*) AS n,
+           SUM(CAST(total_amount AS DECIMAL(18,2))) AS revenue
+    FROM valid GROUP BY ALL
+),
+dropped AS (
+    SELECT dolocationid AS id, CAST(tpep_dropoff_datetime AS DATE) AS day, COUNT(*) AS n FROM valid GROUP BY ALL
+)
+SELECT g.location_id, g.day, COALESCE(p.n, 0) AS pickups, COALESCE(d.n, 0) AS dropoffs,
+       CAST(COALESCE(p.revenue, 0) AS DECIMAL(18,2)) AS revenue,
+       AVG(COALESCE(p.n, 0)) OVER (PARTITION BY g.location_id ORDER BY g.day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS pickups_7d_mean
+FROM grid g
+LEFT JOIN picked p ON p.id = g.location_id AND p.day = g.day
+LEFT JOIN dropped d ON d.id = g.location_id AND d.day = g.day
+"""
+
+STREAM_ZONE_DEMAND_SQL = TRIP_CTES.replace("trip_resends", "(SELECT * FROM taxi_trips WHERE FALSE)") + """
+SELECT CAST(pulocationid AS INTEGER) AS pickup_location, date_trunc('hour', tpep_pickup_datetime) AS hour_start,
+       COUNT(*) AS trips, CAST(SUM(CAST(total_amount AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS revenue
+FROM valid WHERE pulocationid IS NOT NULL GROUP BY ALL
+"""
+
+_CODES = {"dim_vendor": "vendorid", "dim_payment_type": "payment_type", "dim_pickup_location": "pulocationid", "dim_dropoff_location": "dolocationid"}
+PUBLISHED_COUNTS_SQL = TRIP_CTES + """
+SELECT 'raw' AS layer, 'taxi_trips' AS table_name, COUNT(*) AS row_count FROM raw
+UNION ALL SELECT 'bronze', 'stg_taxi_trips', COUNT(*) FROM raw
+UNION ALL SELECT 'raw', 'zones', COUNT(*) FROM taxi_zones
+UNION ALL SELECT 'bronze', 'stg_zones', COUNT(*) FROM taxi_zones
+UNION ALL SELECT 'silver', 'int_taxi_trips_zones_joined', COUNT(*)
+    FROM raw JOIN taxi_zones p ON p.LocationID = raw.pulocationid JOIN taxi_zones d ON d.LocationID = raw.dolocationid
+    WHERE passenger_count IS NOT NULL
+UNION ALL SELECT 'clean', 'fact_trips', COUNT(*) FROM valid
+""" + "".join(f"UNION ALL SELECT 'clean', '{name}', COUNT(DISTINCT {code}) FROM raw\n" for name, code in _CODES.items())

@@ -22,6 +22,7 @@ def spark(scratch_dir):
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.warehouse.dir", os.path.join(scratch_dir, "warehouse"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
