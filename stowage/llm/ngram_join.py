@@ -14,11 +14,10 @@ Work per step, none of it on the driver:
    order and the costs);
 2. give each document its set's size and digest, and its prefix; only one
    document of each identical set goes on;
-3. in the list of every prefix n-gram, test each document against the list's
-   most central member, so that a group of near copies costs rows in
-   proportion to its size;
-4. join the remaining pairs in the lists, between documents that step 3 did
-   not link to the same member, and test those whose prefixes share enough;
+3. test each document against the most central member of its prefix n-grams'
+   lists, so that a group of near copies costs rows in proportion to its size;
+4. join the remaining pairs in the lists, between documents that the links of
+   step 3 do not connect, and test those whose prefixes share enough;
 5. connected components of all links.
 """
 
@@ -26,18 +25,16 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowage.llm.components import connected_components
+from stowage.llm.id_marks import id_bit, is_marked, marked
 from stowage.llm.storage import saved
-from stowage.llm.words import find_words, mixed, ngrams, span_hashes, text_blocks
+from stowage.llm.words import find_words, mixed, ngrams, released, span_hashes, text_blocks
 
 # The order of n-grams and the costs rest on counts in 2**BUCKET_BITS buckets.
 BUCKET_BITS = 18
-# Documents to be compared are marked in a bit map of 2**ID_BITS bits (8 MB).
-ID_BITS = 26
 # A document asks for at most this many shared prefix n-grams.
 MOST_MATCHES = 8
 # Cost of testing a candidate, in list entries read.
@@ -60,7 +57,7 @@ def _bucket_counts(docs: DataFrame, width: int) -> np.ndarray:
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["bucket", "n"])
 
-    rows = docs.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+    rows = docs.select("text").mapInArrow(lambda b: released(count(b)), "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
     table = rows.toArrow()
     counts = np.zeros(1 << BUCKET_BITS, dtype=np.int64)
     counts[table["bucket"].to_numpy()] = table["n"].to_numpy()
@@ -116,23 +113,7 @@ def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
                     names=["doc_id", "n_shingles", "set_a", "set_b", "matches", "prefix"],
                 )
 
-    return saved(docs.select("doc_id", "text").mapInArrow(profile, schema), "ngram-profiles")
-
-
-def _id_bit() -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.lit(1 << ID_BITS)) + 1
-
-
-def _marked(ids: DataFrame) -> np.ndarray:
-    """A bit map of fixed size with a bit set for each of the ``ids (doc_id)``."""
-    parts = ids.groupBy(F.bitmap_bucket_number(_id_bit()).alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(_id_bit())).alias("bits")
-    )
-    marks = np.zeros(1 << (ID_BITS - 3), dtype=np.uint8)
-    for r in parts.toLocalIterator():
-        own = np.frombuffer(r["bits"], np.uint8)
-        marks[(r["part"] - 1) * len(own) :][: len(own)] = own
-    return marks
+    return saved(docs.select("doc_id", "text").mapInArrow(lambda b: released(profile(b)), schema), "ngram-profiles")
 
 
 def _sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
@@ -140,13 +121,11 @@ def _sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
 
     The bit map keeps texts from being shuffled just to find some of them.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(_marked(ids))
+    shared = docs.sparkSession.sparkContext.broadcast(marked(ids))
 
     def sets(batches):
         for batch in batches:
-            bit = pc.fill_null(batch.column(1), 1).to_numpy() - 1
-            wanted = (shared.value[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1
-            batch = batch.filter(pa.array(wanted.astype(bool)))
+            batch = batch.filter(is_marked(shared.value, batch.column(1)))
             for start, end, grams, at in _grams(batch.column(2), width):
                 cuts = np.searchsorted(at, np.arange(end - start + 1))
                 own = [np.unique(grams[cuts[i] : cuts[i + 1]]) for i in range(end - start)]
@@ -156,7 +135,7 @@ def _sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
                     [batch.column(0).slice(start, end - start).cast(pa.int64()), values], names=["doc_id", "grams"]
                 )
 
-    return docs.select("doc_id", _id_bit().alias("bit"), "text").mapInArrow(sets, "doc_id long, grams array<long>")
+    return docs.select("doc_id", id_bit().alias("bit"), "text").mapInArrow(lambda b: released(sets(b)), "doc_id long, grams array<long>")
 
 
 def _linked(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -172,7 +151,6 @@ def _linked(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> Data
         .join(right, "v")
         .where(100 * both >= percent * (F.size("a") + F.size("b") - both))
         .select("u", "v")
-        .distinct()
     )
 
 
@@ -206,6 +184,19 @@ def _enough(shared: str, n1: str, asked1: str, n2: str, asked2: str, percent: in
     return f"{100 + percent} * ({shared} + greatest({after[0]}, {after[1]})) >= {percent} * ({n1} + {n2})"
 
 
+def _plausible(pairs: DataFrame, unique: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs (u, v)`` whose prefixes share enough to be worth a look at their whole sets."""
+    own = unique.select("doc_id", F.struct(F.col("n_shingles").alias("n"), "matches", "prefix").alias("own"))
+    return (
+        pairs.join(own.select(F.col("doc_id").alias("u"), F.col("own").alias("x")), "u")
+        .join(own.select(F.col("doc_id").alias("v"), F.col("own").alias("y")), "v")
+        .withColumn("shared", F.size(F.array_intersect("x.prefix", "y.prefix")))
+        .where("shared >= least(x.matches, y.matches)")
+        .where(_enough("shared", "x.n", "x.matches", "y.n", "y.matches", percent))
+        .select("u", "v")
+    )
+
+
 def ngram_components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents connected by n-gram similarity.
 
@@ -240,19 +231,20 @@ def ngram_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     # The most central member of a list has the fewest rarer n-grams of its own.
     centre = lists.groupBy("gram").agg(F.min(F.struct("at", "id", "n", "matches")).alias("c"))
     centre = centre.select("gram", F.col("c.id").alias("v"), *[F.col(f"c.{c}").alias(f"c_{c}") for c in ("at", "n", "matches")])
+    # Each document is tested against the one centre that it shares most lists with.
     best = (
         lists.join(centre, "gram")
         .where(F.col("id") != F.col("v"))
         .where(_possible("n", "at", "c_n", "c_at", percent))
-        .groupBy(F.col("id").alias("u"), "v", "n", "matches", "c_n", "c_matches")
+        .groupBy(F.col("id").alias("u"), "v")
         .agg(F.count("*").alias("shared"))
-        .where(_enough("shared", "n", "matches", "c_n", "c_matches", percent))
         .groupBy("u")
         .agg(F.max_by("v", F.struct("shared", "v")).alias("v"))
     )
-    central = saved(_linked(docs, best, width, percent), "ngram-central-links")
+    central = saved(_linked(docs, _plausible(best, unique, percent), width, percent), "ngram-central-links")
 
-    groups = central.groupBy(F.col("u").alias("id")).agg(F.min("v").alias("group"))
+    # Documents that these links connect need no test against each other.
+    groups = connected_components(central).select(F.col("node").alias("id"), F.col("component").alias("group"))
     grouped = lists.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
     open_lists = (
         grouped.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("gram")
@@ -267,15 +259,7 @@ def ngram_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
         .select(F.col("x_id").alias("u"), F.col("y_id").alias("v"))
         .distinct()
     )
-    prefixes = unique.select("doc_id", F.struct(F.col("n_shingles").alias("n"), "matches", "prefix").alias("own"))
-    rest = (
-        met.join(prefixes.select(F.col("doc_id").alias("u"), F.col("own").alias("x")), "u")
-        .join(prefixes.select(F.col("doc_id").alias("v"), F.col("own").alias("y")), "v")
-        .withColumn("shared", F.size(F.array_intersect("x.prefix", "y.prefix")))
-        .where("shared >= least(x.matches, y.matches)")
-        .where(_enough("shared", "x.n", "x.matches", "y.n", "y.matches", percent))
-    )
-    links = central.unionByName(_linked(docs, rest, width, percent))
+    links = central.unionByName(_linked(docs, _plausible(met, unique, percent), width, percent))
     found = connected_components(links)
     sets = (
         unique.select(*same_set, F.col("doc_id").alias("node"))

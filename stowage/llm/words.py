@@ -53,6 +53,15 @@ def _power_table(size: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"], _powers["down"]
 
 
+def released(results: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass ``results`` on, then return Arrow's unused memory.
+
+    Python workers live on after a task, beside Spark's own memory.
+    """
+    yield from results
+    pa.default_memory_pool().release_unused()
+
+
 def text_blocks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Yield (first row, end row, UTF-8 bytes, row bounds in them); null is empty."""
     column = pc.fill_null(column.cast(pa.large_string()), "")

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from stowage.llm import ngram_join
 from stowage.llm.components import connected_components
 from stowage.llm.exact_dedup import drop_copies, exact_copies
 from stowage.llm.fuse_filter import build_filter, may_contain
@@ -61,6 +62,25 @@ def test_near_copies_of_odd_rows(spark):
     assert ngram_components(docs(spark, [])).count() == 0
 
 
+def test_rows_grow_with_the_group(spark, monkeypatch):
+    """A group of close copies is linked through its centre, without pairs inside it."""
+    joined = []
+    linked = ngram_join._linked
+
+    def counted(docs, pairs, width, percent):
+        joined.append(pairs.count())
+        return linked(docs, pairs, width, percent)
+
+    monkeypatch.setattr(ngram_join, "_linked", counted)
+    for n in (100, 500):
+        words = prose(1, 200).split()
+        texts = [" ".join([*words[:k], f"new{k}", *words[k + 1 :]]) for k in range(n % 199 + 1)] + [" ".join([*words, f"end{k}"]) for k in range(n)]
+        joined.clear()
+        rows = ngram_components(docs(spark, texts)).collect()
+        assert {r["component_id"] for r in rows} == {0}
+        assert sum(joined) <= 2 * len(texts)
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 130)] + [(5, 5)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "u long, v long")).collect()}
