@@ -19,7 +19,7 @@ from stowage.llm.mixing import mix_sources, words_taken
 from stowage.llm.ngram_join import ngram_components
 from stowage.llm.prefix_tokens import prefix_counts, read_description
 from stowage.llm.secret_filter import scan_secrets
-from stowage.llm.toxicity import fit_toxicity, score_toxicity
+from stowage.llm.toxicity import fit_toxicity, labelled_texts, score_toxicity
 from stowage.llm.window_dedup import remove_repeated_windows
 
 
@@ -91,7 +91,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     docs = _documents(spark, data_dir).select("doc_id", held_out.alias("held_out"), "text")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
-    return score_toxicity(fit_toxicity(docs.where("NOT held_out").join(labels, "doc_id")), docs)
+    return score_toxicity(fit_toxicity(labelled_texts(docs.where("NOT held_out"), labels)), docs)
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:

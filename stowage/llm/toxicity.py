@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import ahocorasick
@@ -23,7 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stowage.llm.id_marks import texts_of
 from stowage.llm.storage import saved
+from stowage.llm.words import released
 
 # Labelled documents that the weights are fitted on, at most; entries of the lexicon, at most.
 MOST_EXAMPLES = 20_000
@@ -44,9 +46,10 @@ INSULTS = "idiot moron loser scum worthless stupid pathetic disgusting dumpfback
 THREATS = "kill hurt destroy murder strangle umbringen verprügeln töten tuer frapper matar golpear"
 SEED_WEIGHT = 3.0
 
-LETTERS = re.compile(rf"[^\W\d_{UNSPACED}]+(?:'[^\W\d_{UNSPACED}]+)?|[{UNSPACED}](?=([{UNSPACED}]{{0,3}}))")
+QUOTES = "\"“”„«»"
+LETTERS = re.compile(rf"[{QUOTES}]|[^\W\d_{UNSPACED}]+(?:'[^\W\d_{UNSPACED}]+)?|[{UNSPACED}](?=([{UNSPACED}]{{0,3}}))")
 IS_UNSPACED = re.compile(f"[{UNSPACED}]").match
-CLAUSES = re.compile(r"[.!?;:\n]+")
+CLAUSES = re.compile(r"[.!?;\n]+")
 
 
 def word_stems(word: str) -> list[str]:
@@ -73,6 +76,13 @@ class Transducer:
         following, output = self.arcs.get((state, ""), (state, ""))
         return following, output or symbol
 
+    def run(self, symbols: Iterable[str]) -> list[str]:
+        state, out = self.start, []
+        for symbol in symbols:
+            state, output = self.step(state, symbol)
+            out.append(output)
+        return out
+
 
 def compose(first: Transducer, second: Transducer, symbols: set[str]) -> Transducer:
     """One transducer that feeds the output of ``first`` to ``second``."""
@@ -91,8 +101,8 @@ def compose(first: Transducer, second: Transducer, symbols: set[str]) -> Transdu
     return Transducer(start, arcs)
 
 
-OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT = "word", "insult", "threat", "target", "negation", "report"
-SYMBOLS = {OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT}
+OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT, QUOTE = "word", "insult", "threat", "target", "negation", "report", "quote"
+SYMBOLS = {OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT, QUOTE}
 
 
 def _marking(trigger: str, mark: str, reach: int) -> Transducer:
@@ -115,6 +125,25 @@ def clause_grammar() -> Transducer:
     return compose(aimed_denied, _marking(REPORT, "+reported", 12), SYMBOLS | {INSULT + "+aimed", THREAT + "+aimed"})
 
 
+def _quoted_before() -> Transducer:
+    """From right to left: mark acts in quotation marks that a reporting word follows."""
+    arcs = {}
+    near, inside = range(3, 0, -1), range(20, 0, -1)
+    for state in [0, *(("near", k) for k in near), *(("inside", k) for k in inside)]:
+        arcs[state, REPORT] = (("near", near[0]), REPORT)
+    for k in near:
+        arcs[("near", k), ""] = (("near", k - 1) if k > 1 else 0, "")
+        arcs[("near", k), QUOTE] = (("inside", inside[0]), QUOTE)
+    for k in inside:
+        following = ("inside", k - 1) if k > 1 else 0
+        arcs[("inside", k), ""] = (following, "")
+        arcs[("inside", k), QUOTE] = (0, QUOTE)
+        for act in (INSULT, THREAT):
+            for marks in ("", "+aimed", "+denied", "+aimed+denied"):
+                arcs[("inside", k), act + marks] = (following, act + marks + "+reported")
+    return Transducer(0, arcs)
+
+
 # Readings of a clause, and the weight each has before anything is learned.
 KINDS = {"insult": 1.0, "insult+aimed": 1.2, "threat+aimed": 1.0, "threat": 0.2, "softened": 0.3}
 
@@ -127,7 +156,8 @@ class ClauseReader:
     """Finds the readings of a text, given the lexicon ``stem -> weight``."""
 
     def __init__(self, lexicon: dict[str, float]):
-        self.words = {w: s for s, listed in ((TARGET, TARGETS), (NEGATION, NEGATIONS), (REPORT, REPORTS)) for w in listed.split()}
+        self.words = dict.fromkeys(QUOTES, QUOTE)
+        self.words |= {w: s for s, listed in ((TARGET, TARGETS), (NEGATION, NEGATIONS), (REPORT, REPORTS)) for w in listed.split()}
         self.acts = {w: (INSULT, weight) for w, weight in lexicon.items()}
         self.acts |= {w: (THREAT, SEED_WEIGHT) for w in THREATS.split() if w not in self.acts}
         self.finder = ahocorasick.Automaton()
@@ -136,7 +166,8 @@ class ClauseReader:
         self.finder.make_automaton()
         self.grammar = clause_grammar()
         # Read from right to left: acts whose target follows, as in "kill you".
-        self.followed = _marking(TARGET, "+aimed", 4)
+        self.followed = _marking(TARGET, "+aimed", 3)
+        self.quoted = _quoted_before()
 
     def _symbol(self, word: str) -> tuple[str, float]:
         if word in self.words:
@@ -151,17 +182,14 @@ class ClauseReader:
         hits = sorted(h for h in hits if not h or not low[h - 1].isalpha() or IS_UNSPACED(low, h) or IS_UNSPACED(low, h - 1))
         at = 0
         while at < len(hits):
-            before = max((low.rfind(c, 0, hits[at]) for c in ".!?;:\n"), default=-1)
+            before = max((low.rfind(c, 0, hits[at]) for c in ".!?;\n"), default=-1)
             end = CLAUSES.search(low, hits[at])
             end = end.start() if end else len(low)
             clause = [self._symbol(m[0] + (m[1] or "")) for m in LETTERS.finditer(low, before + 1, end)]
-            state = self.followed.start
-            for i in range(len(clause) - 1, -1, -1):
-                state, output = self.followed.step(state, clause[i][0])
-                clause[i] = output, clause[i][1]
-            state = self.grammar.start
-            for symbol, weight in clause:
-                state, output = self.grammar.step(state, symbol)
+            symbols = self.followed.run([s for s, _ in reversed(clause)])
+            symbols = self.grammar.run(reversed(symbols))
+            symbols = self.quoted.run(reversed(symbols))
+            for output, (_, weight) in zip(reversed(symbols), clause, strict=True):
                 if weight:
                     kind = _kind(output)
                     best[kind] = max(best[kind], weight)
@@ -191,7 +219,7 @@ def _stem_counts(examples: DataFrame) -> DataFrame:
 
     return (
         examples.select("text", "toxic")
-        .mapInArrow(run, "stem string, toxic long, other long")
+        .mapInArrow(lambda b: released(run(b)), "stem string, toxic long, other long")
         .groupBy("stem")
         .agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
     )
@@ -272,7 +300,17 @@ def _with_features(docs: DataFrame, lexicon: dict[str, float]) -> DataFrame:
                 columns = [*own.select(names).columns, pa.array(found, pa.list_(pa.float64()))]
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-    return docs.select(*names, "text").mapInArrow(run, schema)
+    return docs.select(*names, "text").mapInArrow(lambda b: released(run(b)), schema)
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and ``toxic`` of the documents that ``labels (doc_id, toxic)`` covers.
+
+    Only their texts are shuffled, at every size; a broadcast of the labels
+    would work for small tables alone.
+    """
+    known = labels.where("toxic IS NOT NULL").select("doc_id", "toxic")
+    return saved(texts_of(docs, known).hint("merge").join(known, "doc_id"), "labelled-texts")
 
 
 def fit_toxicity(labelled: DataFrame) -> ToxicityModel:

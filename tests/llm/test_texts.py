@@ -14,7 +14,7 @@ from stowage.llm.class_lm import fit_class_model, score_texts
 from stowage.llm.line_quality import clean_lines, line_fault
 from stowage.llm.mixing import _draw, mix_sources, mixed_documents, source_targets, words_taken
 from stowage.llm.secret_filter import scan_secrets
-from stowage.llm.toxicity import ClauseReader, fit_toxicity, score_toxicity
+from stowage.llm.toxicity import ClauseReader, fit_toxicity, labelled_texts, score_toxicity
 from tests.llm.builders import ODD, WORD, docs, prose
 
 
@@ -163,6 +163,21 @@ def test_targets_after_a_threat_count():
     assert read("I will not kill you")[2:] == [0.0, 0.0, 3.0]
 
 
+def test_reported_speech_and_instructions_are_no_attacks():
+    read = ClauseReader({"idiot": 5.0}).features
+    for text in ("He said: you are an idiot", '"You are an idiot," he said.', "« tu es un idiot », dit le maire"):
+        assert read(text) == [0.0, 0.0, 0.0, 0.0, 5.0], text
+    assert read('"You are an idiot," and nothing else')[1] == 5.0
+    assert read("Kill the process when you are done")[2:4] == [0.0, 3.0]
+
+
+def test_labels_meet_their_texts(spark):
+    table = docs(spark, [(i, f"text {i}") for i in range(300)] + [(None, "no id"), (7, "text 7 again"), (8, None)])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(0, 400, 7)] + [(1, None), (None, 1), (8, 1)], "doc_id int, toxic int")
+    got = sorted((r["doc_id"], r["text"] or "", r["toxic"]) for r in labelled_texts(table, labels).collect())
+    assert got == sorted([(i, f"text {i}", i % 2) for i in range(0, 300, 7)] + [(7, "text 7 again", 1), (8, "text 8", 1), (8, "", 1)])
+
+
 def test_short_and_unspaced_words_are_learned(spark):
     # Made-up insults: a word of three letters, and two characters inside a sentence.
     toxic = {0: "what a zuk there", 1: "今天甲乙来了"}
