@@ -17,13 +17,13 @@ from stowage.llm.exact_dedup import drop_copies
 from stowage.llm.mixing import mixed_documents
 from stowage.llm.ngram_join import ngram_components
 from stowage.llm.storage import saved
-from stowage.llm.toxicity import fit_toxicity, score_toxicity
+from stowage.llm.toxicity import fit_toxicity, labelled_texts, score_toxicity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that the labelled ones do not make look toxic."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
-    model = fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_toxicity(labelled_texts(docs, labels))
     return score_toxicity(model, docs.withColumn("_text", F.col("text"))).where("predicted = 0").withColumnRenamed("_text", "text").select(docs.columns)
 
 
