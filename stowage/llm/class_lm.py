@@ -1,11 +1,17 @@
 """A class-based bigram language model over whole corpora.
 
-Exchange clustering puts words into classes.  The probability of a word is
-that of its class after the class before, times its share in its class.  The
-most frequent words are clustered one by one and all others by their ending,
-which bounds the clustering whatever the vocabulary.  Word counts stay in a
-table: only the most frequent words are broadcast, and the rest are looked up
-by a join.
+Exchange clustering puts every word into a class.  The probability of a word
+is that of its class after the class of the word before, times its share in
+its class.
+
+The most frequent words are clustered first, one exchange at a time.  Rounds
+over the corpus follow: each sums, for every word, the classes of its
+neighbours, and moves the word to the class that makes these likeliest.  Words
+of all frequencies take part.  Their counts and classes stay in a table: only
+the most frequent words are broadcast, and the others are looked up by a join.
+
+As neighbours, words that occur once and words that are not broadcast share
+one class of their own, which is also that of unseen words.
 
 Words are lower-cased (A-Z); every text ends with one end token.
 """
@@ -17,38 +23,39 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stowage.llm.storage import saved
 from stowage.llm.words import find_words, span_hashes, text_blocks
 
-# Words clustered one by one, and endings for the others (a power of two).
-OWN_UNITS = 512
-ENDINGS = 512
-CLASSES = 48
+CLASSES = 60
+# Words that the first clustering exchanges one by one, and its sweeps.
+SEED_WORDS = 512
 SWEEPS = 6
-# Words whose counts are broadcast, at most: 16 bytes each.
+# Rounds in which every word may change its class.
+ROUNDS = 3
+# Words whose counts and classes are broadcast, at most: 24 bytes each.
 HEAD_WORDS = 500_000
 # Tokens that a task counts before it hands the counts over.
 HELD_TOKENS = 4_000_000
 # Weight of a class's overall share in each transition.
 TRANSITION_PRIOR = 5.0
 
+# The last bits of a token's number are free for a class beside the word: one
+# of CLASSES + 1 before it, or one of as many after it.
+_CLASS_BITS = 127
+_AFTER = CLASSES + 1
+_WORD = np.uint64(~_CLASS_BITS & (2**64 - 1))
 _END = np.uint64(0x5EED5EED5EED5E00)
 
 
 def _tokens(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Yield (first row, end row, tokens, row bounds in them) by blocks of rows.
-
-    A token is a 64-bit number whose last bits are its ending's bucket.
-    """
+    """Yield (first row, end row, tokens, row bounds in them) by blocks of rows."""
     for start, end, data, bounds in text_blocks(column):
         starts, ends, rows = find_words(data, bounds)
-        words = span_hashes(data, starts, ends, lower=True)
-        tail = np.maximum(ends - 3, starts)
-        endings = span_hashes(data, tail, ends, lower=True) & np.uint64(ENDINGS - 1)
-        words = (words & ~np.uint64(ENDINGS - 1)) | endings
+        words = span_hashes(data, starts, ends, lower=True) & _WORD
         cuts = np.r_[0, np.cumsum(np.bincount(rows, minlength=end - start) + 1)]
         tokens = np.full(cuts[-1], _END)
         tokens[np.arange(len(words)) + rows] = words
@@ -60,8 +67,8 @@ def _counted(keys: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n.astype(np.int64))], names=["key", "n"])
 
 
-def _sums(docs: DataFrame, keys_of) -> DataFrame:
-    """How often each key that ``keys_of`` finds in the tokens occurs: ``key, n``."""
+def _task_counts(docs: DataFrame, keys_of) -> DataFrame:
+    """How often each key that ``keys_of`` finds in the tokens occurs, in parts: ``key, n``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -75,21 +82,26 @@ def _sums(docs: DataFrame, keys_of) -> DataFrame:
         if held:
             yield _counted(np.concatenate(held))
 
-    return docs.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(run, "key long, n long")
+
+
+def _sums(docs: DataFrame, keys_of) -> DataFrame:
+    return _task_counts(docs, keys_of).groupBy("key").agg(F.sum("n").alias("n"))
 
 
 @dataclass(frozen=True)
-class Units:
-    """What is clustered: frequent words (sorted), then the endings of all others."""
+class Numbered:
+    """A number for each of some words (sorted), and one for all others."""
 
     words: np.ndarray
+    numbers: np.ndarray
+    other: int
 
     def of(self, tokens: np.ndarray) -> np.ndarray:
+        if not len(self.words):
+            return np.full(len(tokens), self.other)
         at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
-        return np.where(self.words[at] == tokens, at, len(self.words) + (tokens & np.uint64(ENDINGS - 1)).astype(np.int64))
-
-    def __len__(self) -> int:
-        return len(self.words) + ENDINGS
+        return np.where(self.words[at] == tokens, self.numbers[at], self.other)
 
 
 def _xlogx(x: np.ndarray) -> np.ndarray:
@@ -141,122 +153,209 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SW
     return own
 
 
+def _seed_classes(docs: DataFrame, words: np.ndarray) -> tuple[Numbered, np.ndarray]:
+    """Classes of ``words`` (sorted) by exchange, and how often class follows class."""
+    size = len(words) + 1
+    units = Numbered(words, np.arange(len(words)), len(words))
+
+    def pairs_of(tokens: np.ndarray) -> np.ndarray:
+        own = units.of(tokens)
+        return (np.r_[units.of(np.array([_END])), own[:-1]] * size + own).astype(np.uint64)
+
+    pairs = np.zeros(size * size)
+    found = _sums(docs, pairs_of).toArrow()
+    pairs[found["key"].to_numpy()] = found["n"].to_numpy()
+    pairs = pairs.reshape(size, size)[:-1, :-1]
+    classes = exchange_classes(pairs)
+    member = np.eye(CLASSES)[classes]
+    return Numbered(words, classes, CLASSES), member.T @ pairs @ member
+
+
+def _evidence(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """What one neighbour of each kind says for each class of a word, as log likelihood.
+
+    ``before`` counts the neighbours' classes before each class, ``after``
+    those after it; both have a column for each class of a word.
+    """
+    sides = []
+    for counts in (before, after):
+        share = (counts.sum(axis=0) + 1) / (counts.sum() + CLASSES)
+        near = counts.sum(axis=1, keepdims=True)
+        sides.append(np.log((counts + TRANSITION_PRIOR * share) / (near + TRANSITION_PRIOR)) - np.log(share))
+    return np.concatenate(sides)
+
+
+def _classified(docs: DataFrame, near: Numbered, evidence: np.ndarray) -> DataFrame:
+    """Every word with the class that its neighbours' classes speak for.
+
+    Returns ``key, n, class`` and ``beside``, the counts of the neighbours'
+    classes (at most two for each class), as a stored table.
+    """
+
+    def keys_of(tokens: np.ndarray) -> np.ndarray:
+        classes = near.of(tokens)
+        before = np.r_[near.of(np.array([_END])), classes[:-1]]
+        # The first word of a text follows an end token; let it be its own text's.
+        after = np.r_[classes[1:], classes[:1]]
+        ends = np.flatnonzero(tokens == _END)
+        after[ends] = classes[np.r_[0, ends[:-1] + 1]]
+        return np.r_[tokens | before.astype(np.uint64), tokens | (after + _AFTER).astype(np.uint64)]
+
+    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            beside = batch.column(1)
+            found = beside.flatten()
+            place, n = found.field("place").to_numpy(), found.field("n").to_numpy()
+            row = np.repeat(np.arange(len(batch)), beside.value_lengths().to_numpy())
+            counts = np.bincount(row * len(evidence) + place, weights=n, minlength=len(batch) * len(evidence))
+            counts = counts.reshape(len(batch), len(evidence))
+            columns = [
+                batch.column(0),
+                pa.array(counts[:, :_AFTER].sum(axis=1).astype(np.int64)),
+                pa.array(np.argmax(counts @ evidence, axis=1).astype(np.int32)),
+                beside,
+            ]
+            yield pa.RecordBatch.from_arrays(columns, names=["key", "n", "class", "beside"])
+
+    place = F.col("key").bitwiseAND(F.lit(_CLASS_BITS)).cast("int")
+    beside = (
+        _task_counts(docs, keys_of)
+        .select(F.col("key").bitwiseAND(F.lit(~_CLASS_BITS)).alias("key"), place.alias("place"), "n")
+        .repartition("key")
+        .groupBy("key", "place")
+        .agg(F.sum("n").alias("n"))
+        .groupBy("key")
+        .agg(F.collect_list(F.struct("place", "n")).alias("beside"))
+    )
+    return saved(beside.mapInArrow(classify, "key long, n long, class int, beside array<struct<place:int,n:long>>"), "word-classes")
+
+
+def _beside_classes(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """How often each class is before, and after, the words of each class."""
+    counts = np.zeros((2 * _AFTER, CLASSES))
+    places = words.select("class", F.explode("beside").alias("b")).groupBy("class", "b.place").agg(F.sum("b.n").alias("n"))
+    found = places.toArrow()
+    counts[found["place"].to_numpy(), found["class"].to_numpy()] = found["n"].to_numpy()
+    return counts[:_AFTER], counts[_AFTER:]
+
+
 @dataclass(frozen=True)
 class ClassModel:
-    """Word counts as a table, and the bounded rest of the model."""
+    """Words with counts and classes as a table, and the bounded rest of the model."""
 
-    counts: DataFrame  # key, n
+    words: DataFrame  # key, n, class
     n_tokens: int
     n_words: int
     least_head: int  # words at least this frequent are in ``head``
     head: np.ndarray
     head_counts: np.ndarray
-    units: Units
-    unit_class: np.ndarray
-    transitions: np.ndarray  # log10, from class to class
-    class_sizes: np.ndarray  # log10 of tokens, words and one unseen word of a class
+    head_classes: np.ndarray
+    near: Numbered  # a word's class as a neighbour
+    moves: np.ndarray  # log10 of a class after a neighbour's, less that of the class's size
+    unseen: np.ndarray  # log10 of an unseen word after a neighbour's class
+
+
+def _head(words: DataFrame, least: int) -> list[np.ndarray]:
+    table = words.where(F.col("n") >= least).toArrow()
+    columns = [table[c].to_numpy() for c in table.column_names]
+    order = np.argsort(columns[0].view(np.uint64))
+    return [columns[0].view(np.uint64)[order], *(c[order] for c in columns[1:])]
 
 
-def fit_class_model(docs: DataFrame) -> ClassModel:
+def fit_class_model(docs: DataFrame, rounds: int = ROUNDS) -> ClassModel:
     """Learn from all of ``docs (text)``; a null text is empty.
 
-    Every count covers the whole input.  The driver gets at most
-    ``HEAD_WORDS`` words and one count for each pair of clustered units.
+    Every count covers the whole input, and every word gets a class by its
+    neighbours.  The driver gets at most ``HEAD_WORDS`` words and one count
+    for each pair of classes or of ``SEED_WORDS``.
     """
     counts = saved(_sums(docs, lambda tokens: tokens), "word-counts")
     by_count = counts.groupBy("n").agg(F.count("*").alias("words")).toPandas().sort_values("n", ascending=False)
     n_tokens, n_words = int((by_count["n"] * by_count["words"]).sum()), int(by_count["words"].sum())
     inside = by_count["n"][by_count["words"].cumsum() <= HEAD_WORDS]
     least = int(inside.min()) if len(inside) else 2**62
-    table = counts.where(F.col("n") >= least).toArrow()
-    head, n = table["key"].to_numpy().view(np.uint64), table["n"].to_numpy()
-    order = np.argsort(head)
-    head, n = head[order], n[order]
-    top = head[np.lexsort((head, -n))[:OWN_UNITS]]
-    units = Units(np.unique(np.r_[top, _END]))
-
-    shared, size = units, len(units)
-
-    def pairs_of(tokens: np.ndarray) -> np.ndarray:
-        own = shared.of(tokens)
-        return (np.r_[shared.of(np.array([_END])), own[:-1]] * size + own).astype(np.uint64)
-
-    pairs = np.zeros(size * size)
-    found = _sums(docs, pairs_of).toArrow()
-    pairs[found["key"].to_numpy()] = found["n"].to_numpy()
-    pairs = pairs.reshape(size, size)
-    unit_class = exchange_classes(pairs)
-    classes = int(unit_class.max()) + 1
-    member = np.eye(classes)[unit_class]
-    moves = member.T @ pairs @ member
-    share = (moves.sum(axis=0) + 1) / (moves.sum() + classes)
-    transitions = np.log10((moves + TRANSITION_PRIOR * share) / (moves.sum(axis=1, keepdims=True) + TRANSITION_PRIOR))
-
-    # Words by ending, less those that are units of their own.
-    ending = F.col("key").bitwiseAND(F.lit(ENDINGS - 1))
-    totals = np.zeros((size, 2))
-    for r in counts.groupBy(ending.alias("e")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
-        totals[len(units.words) + r["e"]] = r["n"], r["words"]
-    known = np.isin(units.words, head)
-    own_counts = np.where(known, n[np.minimum(np.searchsorted(head, units.words), max(len(head) - 1, 0))] if len(head) else 0, 0)
-    for i in np.flatnonzero(known):
-        totals[i] = own_counts[i], 1
-        totals[len(units.words) + int(units.words[i] & np.uint64(ENDINGS - 1))] -= totals[i]
-    sizes = np.log10((member.T @ totals).sum(axis=1) + 1)
-    return ClassModel(counts, n_tokens, n_words, least, head, n, units, unit_class, transitions, sizes)
+    head, n = _head(counts, least)
+    near, moves = _seed_classes(docs, np.unique(np.r_[head[np.lexsort((head, -n))[:SEED_WORDS]], _END]))
+    before, after = np.zeros((2, _AFTER, CLASSES))
+    before[:-1], after[:-1] = moves, moves.T
+    for turn in range(rounds):
+        words = _classified(docs, near, _evidence(before, after))
+        before, after = _beside_classes(words)
+        head, n, classes = _head(words.select("key", "n", "class"), least)
+        if turn < rounds - 1:
+            near = Numbered(head[n > 1], classes[n > 1], CLASSES)
+
+    sizes = np.zeros(CLASSES)
+    for r in words.groupBy("class").agg((F.sum("n") + F.count("*")).alias("size")).collect():
+        sizes[r["class"]] = r["size"]
+    total = before.sum()
+    share = before.sum(axis=0) / total if total else np.full(CLASSES, 1 / CLASSES)
+    follows = (before + TRANSITION_PRIOR * share) / (before.sum(axis=1, keepdims=True) + TRANSITION_PRIOR)
+    given = follows / (sizes + 1)
+    # No word has a class without a share.
+    moves = np.log10(np.where(share > 0, given, 1.0))
+    return ClassModel(words.select("key", "n", "class"), n_tokens, n_words, least, head, n, classes, near, moves, np.log10(given.sum(axis=1)))
 
 
 def score_texts(model: ClassModel, docs: DataFrame) -> DataFrame:
-    """Score every text of ``docs``; its other columns stay.
+    """Score every text of ``docs``; its other columns, of which it needs one, stay.
 
     Adds ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
     ``base_score`` (add-one word frequencies) and ``score`` (this model), both
-    log10 probabilities of the whole text.  A null or empty text is one end
-    token.
+    log10 probabilities of the whole text; columns of these names are
+    replaced.  A null or empty text is one end token.  All words that training
+    did not see count as one word.
     """
-    counts = model.counts
-    parts = {k: v for k, v in vars(model).items() if k != "counts"}
-    shared = docs.sparkSession.sparkContext.broadcast(parts)
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast({k: v for k, v in vars(model).items() if k != "words"})
     kept = [c for c in docs.columns if c not in ("text", "n_tokens", "n_known", "train_tokens", "base_score", "score")]
-    place = len(kept)
-    types = {f.name: f.dataType.simpleString() for f in docs.schema.fields}
-    schema = ", ".join([*(f"`{c}` {types[c]}" for c in kept), "_n long, _known long, _base double, _score double, _rare array<long>"])
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), "text")
+    added = {"tokens": T.LongType(), "known": T.LongType(), "base": T.DoubleType(), "score": T.DoubleType(), "rare": T.ArrayType(T.LongType())}
+    schema = T.StructType([rows.schema["row"], *[T.StructField(name, kind) for name, kind in added.items()]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
-        head, logs = m["head"], np.log10(m["head_counts"] + 1.0)
         all_log = np.log10(m["n_tokens"] + m["n_words"] + 1)
-        first_class = m["unit_class"][m["units"].of(np.array([_END]))]
+        places = Numbered(m["head"], np.arange(len(m["head"])), len(m["head"]))
+        logs = np.r_[np.log10(m["head_counts"] + 1.0), 0.0]
+        classes = np.r_[m["head_classes"], 0]
+        first = m["near"].of(np.array([_END]))
         for batch in batches:
-            for start, end, tokens, cuts in _tokens(batch.column(place)):
+            for start, end, tokens, cuts in _tokens(batch.column(1)):
                 word, back = np.unique(tokens, return_inverse=True)
-                at = np.minimum(np.searchsorted(head, word), max(len(head) - 1, 0))
-                seen = head[at] == word if len(head) else np.zeros(len(word), bool)
-                found = (np.where(seen, logs[at], 0.0) if len(head) else np.zeros(len(word)))[back]
-                own = m["unit_class"][m["units"].of(word)][back]
-                before = np.r_[first_class, own[:-1]]
-                score = m["transitions"][before, own] + found - m["class_sizes"][own]
-                rare = ~seen[back]
-                sums = [np.add.reduceat(x, cuts[:-1]) for x in ((~rare).astype(np.int64), found - all_log, score)]
+                at = places.of(word)[back]
+                rare = at == places.other
+                before = np.r_[first, m["near"].of(word)[back][:-1]]
+                score = np.where(rare, m["unseen"][before], m["moves"][before, classes[at]] + logs[at])
+                sums = [np.add.reduceat(x, cuts[:-1]) for x in ((~rare).astype(np.int64), logs[at] - all_log, score)]
                 rare_cuts = np.r_[0, np.cumsum(rare)][cuts].astype(np.int32)
-                rest = pa.ListArray.from_arrays(pa.array(rare_cuts), pa.array(tokens[rare].view(np.int64)))
-                columns = [*batch.slice(start, end - start).columns[:place], pa.array(np.diff(cuts)), *map(pa.array, sums), rest]
-                yield pa.RecordBatch.from_arrays(columns, names=[*kept, "_n", "_known", "_base", "_score", "_rare"])
-
-    scored = docs.select(*kept, "text").mapInArrow(run, schema).withColumn("_row", F.monotonically_increasing_id())
-    scored = saved(scored, "text-scores")
+                rest = (tokens | before.astype(np.uint64))[rare].view(np.int64)
+                columns = [batch.column(0).slice(start, end - start), pa.array(np.diff(cuts)), *map(pa.array, sums)]
+                columns.append(pa.ListArray.from_arrays(pa.array(rare_cuts), pa.array(rest)))
+                yield pa.RecordBatch.from_arrays(columns, names=["row", "tokens", "known", "base", "score", "rare"])
+
+    scored = saved(rows.mapInArrow(run, schema).withColumn("id", F.monotonically_increasing_id()), "text-scores")
+    # What a rare word's class changes against an unseen word: a row for each pair of classes.
+    gains = [(b, c, float(model.moves[b, c] - model.unseen[b])) for b in range(_AFTER) for c in range(CLASSES)]
+    gains = F.broadcast(spark.createDataFrame(gains, "before int, class int, gain double"))
+    token, found = F.col("token"), F.log10(F.col("n") + 1)
     rest = (
-        scored.select("_row", F.explode("_rare").alias("key"))
-        .join(counts.where(F.col("n") < model.least_head), "key")
-        .groupBy("_row")
-        .agg(F.sum(F.log10(F.col("n") + 1)).alias("_more"), F.count("*").alias("_rare_known"))
+        scored.select("id", F.explode("rare").alias("token"))
+        .select("id", token.bitwiseAND(F.lit(~_CLASS_BITS)).alias("key"), token.bitwiseAND(F.lit(_CLASS_BITS)).cast("int").alias("before"))
+        .join(model.words.where(F.col("n") < model.least_head), "key")
+        .join(gains, ["before", "class"])
+        .groupBy("id")
+        .agg(F.sum(found).alias("more_base"), F.sum(found + F.col("gain")).alias("more_score"), F.count("*").alias("more_known"))
     )
-    more = F.coalesce("_more", F.lit(0.0))
-    return scored.drop("_rare").join(rest, "_row", "left").select(
-        *kept,
-        F.col("_n").alias("n_tokens"),
-        (F.col("_known") + F.coalesce("_rare_known", F.lit(0))).alias("n_known"),
+
+    def with_more(column: str) -> Column:
+        return F.col(column) + F.coalesce(f"more_{column}", F.lit(0))
+
+    return scored.drop("rare").join(rest, "id", "left").select(
+        *[F.col("row").getField(c).alias(c) for c in kept],
+        F.col("tokens").alias("n_tokens"),
+        with_more("known").alias("n_known"),
         F.lit(model.n_tokens).cast("long").alias("train_tokens"),
-        (F.col("_base") + more).alias("base_score"),
-        (F.col("_score") + more).alias("score"),
+        with_more("base").alias("base_score"),
+        with_more("score").alias("score"),
     )

@@ -5,9 +5,11 @@ import hashlib
 import math
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from stowage.llm import bpe
+from stowage.llm import bpe, class_lm
 from stowage.llm.chat_format import escaper, format_conversations, read_conversations, unescape
 from stowage.llm.chat_template import TemplateError, compile_template
 from stowage.llm.class_lm import fit_class_model, score_texts
@@ -134,6 +136,47 @@ def test_word_scores_match_brute_force(spark):
     assert {r["n_known"] for r in nothing.collect()} == {0}
 
 
+@pytest.mark.parametrize("head_words", [500_000, 12])
+def test_class_scores_match_brute_force(spark, monkeypatch, head_words):
+    monkeypatch.setattr(class_lm, "HEAD_WORDS", head_words)
+    animals, places = ["cat", "dog", "cow", "owl"], ["mat", "roof", "hill", "barn"]
+    lines = [f"the {a} sat on a {p}" for a in animals for p in places] * 3
+    texts = dict(enumerate([*ODD[:6], *lines, "the newt sat on a log", "the newt the the sat"]))
+    table = docs(spark, texts)
+    model = fit_class_model(table.where("doc_id < 54"))
+    column = pa.array([t or "" for t in texts.values()])
+    ((_, _, tokens, cuts),) = class_lm._tokens(column)
+    known = {r["key"]: (r["n"], r["class"]) for r in model.words.collect()}
+    assert sum(n for n, _ in known.values()) == model.n_tokens and len(known) == model.n_words
+
+    def log_p(before, token):
+        near = model.near.of(np.array([before]))[0]
+        n, own = known.get(int(token.view(np.int64)), (None, None))
+        return model.unseen[near] if n is None else model.moves[near, own] + math.log10(n + 1)
+
+    # After every word, the known words and one unseen word share a probability of 1.
+    words = np.array(list(known), np.int64).view(np.uint64)
+    for before in words:
+        assert sum(10 ** log_p(before, w) for w in words) + 10 ** log_p(before, np.uint64(128)) == pytest.approx(1)
+
+    clashing = table.selectExpr("doc_id", "text", "1 AS row", "2 AS id", "3 AS known", "4 AS _n", "5 AS `a.b`")
+    for r in score_texts(model, clashing).collect():
+        own = tokens[cuts[r["doc_id"]] : cuts[r["doc_id"] + 1]]
+        expected = sum(log_p(b, w) for b, w in zip([class_lm._END, *own[:-1]], own, strict=True))
+        assert r["score"] == pytest.approx(expected)
+        assert (r["row"], r["id"], r["known"], r["_n"], r["a.b"]) == (1, 2, 3, 4, 5)
+
+
+def test_words_of_like_use_share_a_class(spark):
+    animals, places = ["cat", "dog", "cow", "owl"], ["mat", "roof", "hill", "barn"]
+    table = docs(spark, [f"the {a} sat on a {p}" for a in animals for p in places] * 3)
+    model = fit_class_model(table)
+    ((_, _, tokens, _),) = class_lm._tokens(pa.array([" ".join([*animals, *places])]))
+    classes = {r["key"]: r["class"] for r in model.words.collect()}
+    own = [classes[int(t)] for t in tokens.view(np.int64)[:-1]]
+    assert len(set(own[:4])) == len(set(own[4:])) == 1 and own[0] != own[4]
+
+
 def test_toxicity_learns_and_softens(spark):
     texts = {i: f"{prose(i, 12)} You {'blorkel' if i % 3 == 0 else 'person'} there. {prose(i, 5)}" for i in range(90)}
     table = docs(spark, texts)
