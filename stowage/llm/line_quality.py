@@ -30,10 +30,20 @@ CAPITAL_SHARE = 0.7
 REPEAT_SHARE = 0.5
 LOST_SHARE = 0.5
 
-# Phrases of notices, menus and consent banners.
+# A menu is at least MENU_LINES short lines in a row that end no sentence.
+MENU_LINES = 4
+MENU_WORDS = 3
+
+# Phrases of notices, menus and consent banners in English, German, French and Spanish.
 BOILERPLATE = re.compile(
     r"all rights reserved|licensed under|terms (?:of|and) (?:use|service|conditions)|privacy policy|cookie policy"
-    r"|accept (?:all )?cookies|enable javascript|sign up for|subscribe to our|click here|skip to (?:main )?content",
+    r"|accept (?:all )?cookies|enable javascript|sign up for|subscribe to our|click here|skip to (?:main )?content"
+    r"|alle rechte vorbehalten|lizenziert unter|nutzungsbedingungen|datenschutzerklärung|cookies akzeptieren"
+    r"|newsletter abonnieren|hier klicken|zum inhalt springen"
+    r"|tous droits réservés|sous licence|conditions d['’]utilisation|politique de confidentialité|accepter (?:tous )?les cookies"
+    r"|abonnez-vous à|cliquez ici|aller au contenu"
+    r"|todos los derechos reservados|bajo (?:la )?licencia|(?:términos|condiciones) de uso|política de privacidad"
+    r"|aceptar (?:todas )?(?:las )?cookies|suscríbete a|haz clic aquí|saltar al contenido",
     re.IGNORECASE,
 )
 SENTENCE_END = tuple(".!?…。！？\"'”’)»:;")
@@ -64,15 +74,34 @@ def line_fault(line: str) -> str | None:
     return None
 
 
+def menu_lines(lines: list[str]) -> set[int]:
+    """Places of the lines that form a menu with one entry a line; blank lines do not end one."""
+    found, run = set(), []
+    for i, line in enumerate([*lines, "."]):
+        words = line.split(maxsplit=MENU_WORDS)
+        if not words:
+            continue
+        if len(words) <= MENU_WORDS and not line.rstrip().endswith(SENTENCE_END):
+            run.append(i)
+            continue
+        if len(run) >= MENU_LINES:
+            found.update(run)
+        run = []
+    return found
+
+
 def _clean(text: str) -> tuple[str, int, int, int]:
     """Remaining text, duplicate lines, characters in filled lines, and how many of them go."""
     lines = text.split("\n")
     filled = [x for x in lines if x.strip(SPACES)]
     failed = {x for x in set(filled) if line_fault(x)}
+    menu = menu_lines(lines)
     total = sum(map(len, filled))
-    lost = sum(len(x) for x in filled if x in failed) if failed else 0
-    kept = "\n".join(x for x in lines if x not in failed) if failed else text
-    return kept, len(filled) - len(set(filled)), total, lost
+    if not failed and not menu:
+        return text, len(filled) - len(set(filled)), total, 0
+    kept = [x for i, x in enumerate(lines) if x not in failed and i not in menu]
+    lost = total - sum(len(x) for x in kept if x.strip(SPACES))
+    return "\n".join(kept), len(filled) - len(set(filled)), total, lost
 
 
 def _repeat_words(hashes: np.ndarray, rows: np.ndarray, n_rows: int, width: int = 5) -> np.ndarray:

@@ -37,6 +37,24 @@ def test_quality_figures_match_brute_force(spark):
     assert {r["doc_id"] for r in rows if r["kept"]} == {len(ODD)}
 
 
+def test_menus_and_notices_of_four_languages_go(spark):
+    # Menus and notices are made up for the test.
+    body = prose(4, 40)
+    menu = "Home\nContact us\n\nLog in\nRead more"
+    notices = [
+        "All rights reserved.",
+        "Alle Rechte vorbehalten.",
+        "Tous droits réservés.",
+        "Todos los derechos reservados.",
+    ]
+    short = "Milk\nEggs\nBread"
+    texts = [f"{menu}\n{body}", *[f"{body}\n{n}" for n in notices], f"{short}\n{body}", f"{menu}\n{menu}\nOne short line of text, and nothing else here."]
+    rows = {r["doc_id"]: r for r in clean_lines(docs(spark, texts)).collect()}
+    assert {rows[i]["text"].strip() for i in range(5)} == {body}
+    assert rows[5]["text"] == texts[5]
+    assert [rows[i]["kept"] for i in range(7)] == [True] * 6 + [False]
+
+
 def test_lines_fail_by_rule():
     assert line_fault("Home | News | About | Contact") == "navigation"
     assert line_fault("All rights reserved.") == "boilerplate"
