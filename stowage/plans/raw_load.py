@@ -151,9 +151,10 @@ def ingest_raw(
     raw = trips.conform_raw(delivered)
     spine = month_spine(spark, start_year, end_year)
     in_spine = raw.where((F.col("source_year") >= start_year) & (F.col("source_year") < end_year))
-    landed = in_spine.select(F.col("source_year").alias("year"), F.col("source_month").alias("month"))
-    skipped = skipped_months(spine, landed)
-    return Ingest(load=load_raw_months(spark, wh, in_spine), skipped=skipped)
+    load = load_raw_months(spark, wh, in_spine)
+    # The plan names every month that has rows, so the deliveries are not read again for the gaps.
+    landed = spark.createDataFrame([(r["source_year"], r["source_month"]) for r in load.plan], "year int, month int")
+    return Ingest(load=load, skipped=skipped_months(spine, landed))
 
 
 def store_ingest_reports(done: Ingest, wh: Warehouse) -> Ingest:

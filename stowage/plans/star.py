@@ -23,7 +23,7 @@ from stowage.operators.keys import key_by_position, number_within_groups
 from stowage.plans import reports, trips
 from stowage.plans.raw_load import Month, ingest_raw, load_deliveries, load_raw_months, month_filter, month_order, reload_revised
 from stowage.plans.warehouse import Warehouse, new_warehouse, read_fact, read_raw
-from stowage.settings import BROADCAST_ROW_LIMIT, new_work_dir
+from stowage.settings import BROADCAST_ROW_LIMIT, passing_work_dir
 from stowage.sinks import append_rows, materialize, overwrite_partitions, write_clustered
 from stowage.sinks.writers import ROWS_PER_FILE
 from stowage.sources.files import table_exists, with_row_position
@@ -277,24 +277,24 @@ def cluster_fact(spark: SparkSession, wh: Warehouse, months: list[Month] | None
 
     The rows are first copied to a new folder and the rewrite reads that copy,
     so a failure while months are swapped in loses nothing: the error names
-    the folder that still holds every row.  The number of tasks follows the
-    number of rows.
+    the folder that still holds every row.  The copy goes once the stored rows
+    are counted.  The number of tasks follows the number of rows.
     """
     fact = read_fact(spark, wh)
     if months:
         fact = fact.where(month_filter(months))
-    copy = new_work_dir(spark, "fact-copy")
-    fact.write.parquet(copy)
-    rows = spark.read.schema(trips.FACT_SCHEMA).parquet(copy)
-    n = rows.count()
-    tasks = max(1, -(-n // ROWS_PER_FILE))
-    try:
-        write_clustered(rows, wh.fact, trips.PARTITION_COLUMNS, ["tpep_pickup_datetime"], ["trip_key"], tasks)
-    except Exception as error:
-        raise RuntimeError(f"rewriting {wh.fact} failed; all its rewritten months are kept in {copy}") from error
-    written = fact_rows_stored(spark, wh, months)
-    if written != n:
-        raise RuntimeError(f"{wh.fact} holds {written} of {n} rewritten rows; all are kept in {copy}")
+    with passing_work_dir(spark, "fact-copy") as copy:
+        fact.write.parquet(copy)
+        rows = spark.read.schema(trips.FACT_SCHEMA).parquet(copy)
+        n = rows.count()
+        tasks = max(1, -(-n // ROWS_PER_FILE))
+        try:
+            write_clustered(rows, wh.fact, trips.PARTITION_COLUMNS, ["tpep_pickup_datetime"], ["trip_key"], tasks)
+        except Exception as error:
+            raise RuntimeError(f"rewriting {wh.fact} failed; all its rewritten months are kept in {copy}") from error
+        written = fact_rows_stored(spark, wh, months)
+        if written != n:
+            raise RuntimeError(f"{wh.fact} holds {written} of {n} rewritten rows; all are kept in {copy}")
 
 
 def fact_rows_stored(spark: SparkSession, wh: Warehouse, months: list[Month] | None = None) -> int:

@@ -8,6 +8,8 @@ folder), never from a machine-local temporary directory.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -38,3 +40,11 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder under the shared checkpoint folder."""
     return f"{shared_dir(spark)}/stowage/{name}-{uuid.uuid4().hex[:12]}"
 
+
+@contextmanager
+def passing_work_dir(spark: SparkSession, name: str) -> Iterator[str]:
+    """A fresh folder for one block of work; it stays only if the block fails."""
+    path = new_work_dir(spark, name)
+    yield path
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stowage.plans import raw_load, reports, star, trips
 from stowage.plans.warehouse import Warehouse
+from stowage.settings import shared_dir
 from tests.builders import delivered, month_file, trip
 
 
@@ -94,6 +95,26 @@ def test_cluster_keeps_rows_and_orders_files(spark, scratch_dir):
                 assert times == sorted(times)
 
 
+def test_cluster_keeps_its_copy_only_after_a_failure(spark, scratch_dir, monkeypatch):
+    def copies():
+        folder = shared_dir(spark).removeprefix("file:") + "/stowage"
+        return {n for n in os.listdir(folder) if n.startswith("fact-copy-")}
+
+    def fail(*_):
+        raise OSError("no space left")
+
+    wh = _loaded(spark, scratch_dir, _rows())
+    star.build_star(spark, wh)
+    rows = spark.read.parquet(wh.fact).count()
+    before = copies() if os.path.isdir(shared_dir(spark).removeprefix("file:") + "/stowage") else set()
+    star.cluster_fact(spark, wh)
+    monkeypatch.setattr(star, "write_clustered", fail)
+    with pytest.raises(RuntimeError, match="kept in"):
+        star.cluster_fact(spark, wh)
+    (kept,) = copies() - before
+    assert spark.read.parquet(f"{shared_dir(spark)}/stowage/{kept}").count() == rows
+
+
 def test_star_refused_without_raw_rows(spark, scratch_dir):
     wh = Warehouse(tempfile.mkdtemp(prefix="star-", dir=scratch_dir))
     with pytest.raises(star.StarBuildRefused):
