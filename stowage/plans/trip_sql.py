@@ -605,6 +605,28 @@ LEFT JOIN picked p ON p.id = g.location_id AND p.day = g.day
 LEFT JOIN dropped d ON d.id = g.location_id AND d.day = g.day
 """
 
+# The mart keeps the full precision of the delivered numbers.
+TRIP_MART_SQL = TRIP_CTES.replace(" AS FLOAT)", " AS DOUBLE)") + f"""
+, zones AS (
+    SELECT * FROM (
+        SELECT CAST(LocationID AS INTEGER) AS id,
+               CASE WHEN Zone NOT IN ('NA', 'N/A') THEN Zone END AS zone,
+               CASE WHEN Borough NOT IN ('NA', 'N/A') THEN Borough END AS borough
+        FROM taxi_zones
+    ) QUALIFY ROW_NUMBER() OVER (PARTITION BY id ORDER BY zone NULLS LAST, borough NULLS LAST) = 1
+)
+SELECT source_year, source_month, tpep_pickup_datetime, tpep_dropoff_datetime, minutes AS trip_duration_minutes,
+       CASE WHEN vendorid IS NOT NULL THEN {_VENDOR_NAME} END AS vendor_name,
+       CASE WHEN payment_type IS NOT NULL THEN {_PAYMENT_DESCRIPTION} END AS payment_description,
+       CAST(pulocationid AS INTEGER) AS pickup_location, p.zone AS pickup_zone, p.borough AS pickup_borough,
+       CAST(dolocationid AS INTEGER) AS dropoff_location, d.zone AS dropoff_zone, d.borough AS dropoff_borough,
+       CAST(round_even(passenger_count, 0) AS INTEGER) AS passenger_count,
+       CAST(trip_distance AS DOUBLE) AS trip_distance, CAST(fare_amount AS DOUBLE) AS fare_amount,
+       CAST(tip_amount AS DOUBLE) AS tip_amount, CAST(tolls_amount AS DOUBLE) AS tolls_amount,
+       CAST(total_amount AS DOUBLE) AS total_amount
+FROM valid LEFT JOIN zones p ON p.id = pulocationid LEFT JOIN zones d ON d.id = dolocationid
+"""
+
 STREAM_ZONE_DEMAND_SQL = TRIP_CTES.replace("trip_resends", "(SELECT * FROM taxi_trips WHERE FALSE)") + """
 SELECT CAST(pulocationid AS INTEGER) AS pickup_location, date_trunc('hour', tpep_pickup_datetime) AS hour_start,
        COUNT(*) AS trips, CAST(SUM(CAST(total_amount AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS revenue

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stowage.plans import trip_sql, trips
 from stowage.plans.delivery_audit import changed_rows, diff_redelivered_months_job
+from stowage.plans.trip_mart import build_trip_mart_job, trip_mart
 from stowage.plans.zone_days import build_zone_day_mart_job, zone_days
 from stowage.streaming.demand import read_demand, start_zone_demand, write_demand_batch, zone_hours
 from tests.builders import PICKUP, delivered, month_file, trip
@@ -18,7 +19,8 @@ from tests.helpers import assert_same_rows, normalized
 @pytest.mark.parametrize("job,sql", [
     (diff_redelivered_months_job, trip_sql.DIFF_REDELIVERED_MONTHS_SQL),
     (build_zone_day_mart_job, trip_sql.ZONE_DAY_MART_SQL),
-], ids=["diff", "zone_days"])
+    (build_trip_mart_job, trip_sql.TRIP_MART_SQL),
+], ids=["diff", "zone_days", "trip_mart"])
 def test_jobs_match_sql(spark, small_dir, odd_dir, job, sql):
     for folder in (small_dir, odd_dir):
         assert_same_rows(job(spark, folder), folder, sql)
@@ -84,3 +86,17 @@ def test_a_repeated_batch_replaces_itself(spark, scratch_dir):
     for _ in range(3):
         write_demand_batch(delivered(spark, [trip()] * 4), 0, target)
     assert Counter(r["trips"] for r in read_demand(spark, target).collect()) == {4: 1}
+
+
+def test_trip_mart_keeps_every_trip_once(spark):
+    rows = [trip(PULocationID=57, VendorID=9), trip(PULocationID=57, VendorID=None), trip(PULocationID=None), trip(PULocationID=999)]
+    lookup = spark.createDataFrame(
+        [(57, "Queens", "Corona", "x"), (57, "Queens", "Arden", "x"), (57, "Bronx", None, "x")],
+        "LocationID long, Borough string, Zone string, service_zone string",
+    )
+    facts = trips.fact_trips(trips.valid_trips(trips.conform_raw(delivered(spark, rows))))
+    found = trip_mart(facts, lookup).select("pickup_location", "pickup_zone", "pickup_borough", "vendor_name").collect()
+    known = trips.VENDOR_NAMES[1]
+    assert Counter(map(tuple, found)) == Counter([
+        (57, "Arden", "Queens", "Unknown"), (57, "Arden", "Queens", None), (None, None, None, known), (999, None, None, known),
+    ])
