@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stowage.llm.columns import set_aside
 from stowage.llm.fuse_filter import build_filter, may_contain
 from stowage.llm.storage import saved
 
@@ -163,6 +164,7 @@ def exact_copies(docs: DataFrame) -> DataFrame:
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The input rows that :func:`exact_copies` keeps, with all their columns."""
     kept = exact_copies(docs).where("kept").select(F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_kept_sha"))
-    sha = docs.withColumn("_sha", F.sha2(normal_text().cast("binary"), 256))
+    held, restored = set_aside(docs, "doc_id", "text")
+    sha = held.withColumn("_sha", F.sha2(normal_text().cast("binary"), 256))
     same = sha["doc_id"].eqNullSafe(kept["_kept_id"]) & (sha["_sha"] == kept["_kept_sha"])
-    return sha.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_sha"]).drop("_sha")
+    return sha.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_sha"]).select(*restored)

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stowage.llm.columns import set_aside
 from stowage.llm.storage import saved
 from stowage.llm.words import find_words, mixed, text_blocks
 
@@ -251,7 +252,8 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     Each pass over a source gives a document at most once, with the words that
     the pass takes of it in their order; a document taken whole keeps its text
     as it is, and otherwise the words between two gaps keep the white space
-    between them.  ``n_chars``, where present, is the new text's length.
+    between them.  ``n_chars``, where present, is the new text's length.  Rows that
+    repeat a ``doc_id`` and text take their other columns from one of them.
     """
     mix = mix_sources(docs, **options)
     key = ["doc_id", "text_key"]
@@ -262,10 +264,11 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
         .agg(F.collect_list("parts").alias("takes"))
         .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "takes")
     )
-    keyed = docs.withColumn("_text_key", F.xxhash64("text")).dropDuplicates(["doc_id", "_text_key"])
+    held, restored = set_aside(docs, "doc_id", "text")
+    keyed = held.withColumn("_text_key", F.xxhash64("text")).dropDuplicates(["doc_id", "_text_key"])
     found = keyed.join(takes, keyed["doc_id"].eqNullSafe(takes["_id"]) & (keyed["_text_key"] == takes["_key"]))
-    found = found.select(*docs.columns, "takes")
-    names, place = docs.columns, docs.columns.index("text")
+    found = found.select(*held.columns, "takes")
+    names, place = held.columns, held.columns.index("text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -281,7 +284,7 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
                 out = batch.select(names).take(pa.array(source_rows, pa.int64()))
                 yield out.set_column(place, "text", pa.array(texts, pa.string()))
 
-    out = found.mapInArrow(cut, docs.schema)
+    out = found.mapInArrow(cut, held.schema).select(*restored)
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return out

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stowage.llm.columns import set_aside
 from stowage.llm.id_marks import texts_of
 from stowage.llm.storage import saved
 from stowage.llm.words import released
@@ -334,10 +335,13 @@ def score_toxicity(model: ToxicityModel, docs: DataFrame) -> DataFrame:
     """Replace ``text`` by ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on).
 
     The whole text is read; a null or empty text gets the score of a text
-    without hits.  Other columns stay.
+    without hits.  Other columns stay, but for earlier ones named ``score`` or
+    ``predicted``, which are replaced.
     """
-    features = _with_features(docs.drop("score", "predicted"), model.lexicon)
+    held, restored = set_aside(docs, "text")
+    features = _with_features(held, model.lexicon)
     terms = [F.get("features", F.lit(i)) * float(w) for i, w in enumerate(model.weights[:-1])]
     total = sum(terms, F.lit(float(model.weights[-1])))
-    scored = features.withColumn("score", 1 / (1 + F.exp(-total))).drop("features")
-    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    scored = features.withColumn("score", 1 / (1 + F.exp(-total)))
+    kept = [c for name, c in zip(docs.columns, restored) if name not in ("text", "score", "predicted")]
+    return scored.select(*kept, "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stowage.llm.columns import set_aside
 from stowage.llm.storage import saved
 
 WINDOW = 3
@@ -84,11 +85,12 @@ def remove_repeated_windows(docs: DataFrame) -> DataFrame:
     Lines end at ``\\n``; parts are compared without surrounding spaces, and
     blank lines neither count for a window nor go.  Returns ``docs`` with the
     remaining text in ``text``, and ``n_lines`` and ``n_removed`` (lines of
-    which nothing is left).  A null text stays null, with no lines.  Rows that
-    repeat both ``doc_id`` and text count as one document, so they all keep the
-    same parts.
+    which nothing is left).  Where ``docs`` has a column of either name, that one
+    stays instead.  A null text stays null, with no lines.  Rows that repeat both
+    ``doc_id`` and text count as one document, so they all keep the same parts.
     """
-    keyed = docs.withColumn("text_key", F.xxhash64("text"))
+    held, restored = set_aside(docs, "doc_id", "text")
+    keyed = held.withColumn("text_key", F.xxhash64("text"))
     places = F.flatten(F.transform(F.collect_set(F.struct("at", "until")), lambda x: F.sequence(x["at"], x["until"])))
     covered = (
         _repeats(keyed)
@@ -108,5 +110,5 @@ def remove_repeated_windows(docs: DataFrame) -> DataFrame:
         joined.withColumn("n_lines", F.coalesce(n_lines, F.lit(0)).cast("long"))
         .withColumn("n_removed", F.when(cut, n_lines - F.size(F.array_distinct(lines))).otherwise(0).cast("long"))
         .withColumn("text", F.when(cut, F.array_join(joints, "")).otherwise(F.col("text")))
-        .select(*docs.columns, "n_lines", "n_removed")
+        .select(*restored, *[c for c in ("n_lines", "n_removed") if c not in docs.columns])
     )

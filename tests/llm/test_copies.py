@@ -7,12 +7,15 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stowage.llm import ngram_join
 from stowage.llm.components import connected_components
 from stowage.llm.exact_dedup import drop_copies, exact_copies
 from stowage.llm.fuse_filter import build_filter, may_contain
+from stowage.llm.mixing import mixed_documents
 from stowage.llm.ngram_join import ngram_components
+from stowage.llm.toxicity import KINDS, ToxicityModel, score_toxicity
 from stowage.llm.window_dedup import remove_repeated_windows
 from tests.llm.builders import ODD, WORD, docs, prose
 
@@ -124,6 +127,39 @@ def test_repeated_passages_leave_their_first_place_only(spark):
     assert remove_repeated_windows(docs(spark, [])).count() == 0
 
 
+def _without_repeats(texts):
+    """Plain Python over texts of short lines, in order of their ids."""
+    seen, left = set(), {}
+    for i in sorted(texts):
+        lines = texts[i].split("\n")
+        filled = [k for k, x in enumerate(lines) if x.strip()]
+        gone = set()
+        for run in [filled[k : k + 3] for k in range(max(1, len(filled) - 2))]:
+            window = tuple(lines[k].strip() for k in run)
+            if window and window in seen:
+                gone.update(run)
+            seen.add(window)
+        left[i] = "\n".join(x for k, x in enumerate(lines) if k not in gone)
+    return left
+
+
+def test_repeated_windows_match_brute_force(spark):
+    rng = random.Random(11)
+    texts = {i: "\n".join(rng.choice(["", "  ", "a", " a", "b", "c", "d e", "f"]) for _ in range(rng.randrange(12))) for i in range(150)}
+    rows = remove_repeated_windows(docs(spark, texts)).collect()
+    assert {r["doc_id"]: r["text"] for r in rows} == _without_repeats(texts)
+
+
+def test_columns_of_any_name_stay(spark):
+    names = ["gone", "gone_id", "text_key", "left_parts", "n_lines", "takes", "_id", "_key", "_text_key", "_sha", "_kept_id", "features", "held_0", "a.b"]
+    table = docs(spark, [prose(1, 30), prose(2, 30)]).select("*", *[F.lit(k).alias(n) for k, n in enumerate(names)])
+    model = ToxicityModel({}, np.zeros(len(KINDS) + 1))
+    for found in (remove_repeated_windows(table), drop_copies(table), mixed_documents(table), score_toxicity(model, table)):
+        assert all(found.columns.count(c) == 1 for c in names)
+        rows = found.collect()
+        assert rows and all(r[n] == k for r in rows for k, n in enumerate(names))
+
+
 def test_repeated_paragraphs_and_short_texts_go(spark):
     paragraph = " ".join(f"Sentence {k} of the paragraph has a few more words." for k in range(6))
     single = "one long sentence " * 20 + "ends."
