@@ -10,9 +10,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stowage.llm.bpe import encode, read_ranks
+from stowage.llm.columns import set_aside
 from stowage.llm.exact_dedup import drop_copies
 from stowage.llm.mixing import mixed_documents
 from stowage.llm.ngram_join import ngram_components
@@ -24,7 +24,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     """Keep the documents that the labelled ones do not make look toxic."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
     model = fit_toxicity(labelled_texts(docs, labels))
-    return score_toxicity(model, docs.withColumn("_text", F.col("text"))).where("predicted = 0").withColumnRenamed("_text", "text").select(docs.columns)
+    held, restored = set_aside(docs)
+    texts = held.withColumn("text", restored[docs.columns.index("text")])
+    return score_toxicity(model, texts).where("predicted = 0").select(*restored)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
