@@ -101,3 +101,18 @@ def test_unparsed_file_name_loads_and_blocks_the_star(spark, scratch_dir):
     assert stored.count() == 3 and stored.where(F.col("source_year").isNull()).count() == 2
     with pytest.raises(star.StarBuildRefused):
         star.build_star(spark, wh)
+
+
+def test_partitioned_writes_gather_each_partition(spark, scratch_dir):
+    import os
+    import tempfile
+
+    from stowage.sinks import append_rows, overwrite_partitions, replace_partitioned
+
+    rows = spark.range(0, 600, 1, 6).selectExpr("id", "id % 3 AS part")
+    for write in (append_rows, overwrite_partitions, replace_partitioned):
+        path = tempfile.mkdtemp(prefix="gather-", dir=scratch_dir) + "/table"
+        write(rows, path, ["part"])
+        files = [f for part in range(3) for f in os.listdir(f"{path}/part={part}") if f.endswith(".parquet")]
+        assert len(files) == 3
+        assert spark.read.parquet(path).count() == 600
