@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from stowage.plans import raw_load, reports, trips, zoned
 from stowage.plans.warehouse import Warehouse
+from stowage.sinks import overwrite_partitions
+from stowage.streaming import raw_ingest
 from stowage.streaming.facts import BATCH_SCHEMA, start_fact_append, write_fact_batch
 from stowage.streaming.quality import read_quality, start_raw_quality
 from stowage.streaming.raw_ingest import start_raw_ingest
@@ -129,6 +131,23 @@ def test_delivery_in_several_files_is_kept_whole(spark, scratch_dir):
         assert sorted(r[0] for r in spark.read.parquet(wh.raw_trips).select("fare_amount").collect()) == [float(i) for i in range(1, 41)]
 
 
+def test_month_that_landed_as_many_files_is_written_once(spark, scratch_dir, monkeypatch):
+    work = tempfile.mkdtemp(prefix="st-", dir=scratch_dir)
+    wh, landing = Warehouse(work + "/wh"), work + "/landing"
+    written = []
+
+    def write(df, path, columns):
+        written.append(path)
+        overwrite_partitions(df, path, columns)
+
+    monkeypatch.setattr(raw_ingest, "overwrite_partitions", write)
+    for fares in (range(1, 41), range(50, 90)):
+        delivered(spark, [trip(fare_amount=float(i)) for i in fares]).repartition(4).write.mode("append").parquet(landing)
+        start_raw_ingest(spark, landing, _schema(spark), wh, work + "/ck", files_per_batch=1).awaitTermination()
+        assert sorted(r[0] for r in spark.read.parquet(wh.raw_trips).select("fare_amount").collect()) == [float(i) for i in fares]
+    assert written == [wh.raw_trips] * 2
+
+
 def test_half_written_fact_batch_is_completed(spark, scratch_dir):
     work = tempfile.mkdtemp(prefix="st-", dir=scratch_dir)
     whole, half = Warehouse(work + "/whole"), Warehouse(work + "/half")
