@@ -10,6 +10,10 @@ neighbours, and moves the word to the class that makes these likeliest.  Words
 of all frequencies take part.  Their counts and classes stay in a table: only
 the most frequent words are broadcast, and the others are looked up by a join.
 
+Texts are split into words once.  All passes read stored blocks of numbered
+words: a block looks each of its distinct words up once, and hands over one row
+for each of them, however many neighbours it has.
+
 As neighbours, words that occur once and words that are not broadcast share
 one class of their own, which is also that of unseen words.
 
@@ -28,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stowage.llm.storage import saved
-from stowage.llm.words import find_words, span_hashes, text_blocks
+from stowage.llm.words import find_words, released, span_hashes, text_blocks
 
 CLASSES = 60
 # Words that the first clustering exchanges one by one, and its sweeps.
@@ -38,13 +42,16 @@ SWEEPS = 6
 ROUNDS = 3
 # Words whose counts and classes are broadcast, at most: 24 bytes each.
 HEAD_WORDS = 500_000
-# Tokens that a task counts before it hands the counts over.
-HELD_TOKENS = 4_000_000
+# Tokens in a stored block, at least, unless the task's texts end before.
+BLOCK_TOKENS = 1_000_000
+# Rows of words whose neighbours a task sums at once.
+ROWS_AT_ONCE = 2_000
 # Weight of a class's overall share in each transition.
 TRANSITION_PRIOR = 5.0
 
 # The last bits of a token's number are free for a class beside the word: one
 # of CLASSES + 1 before it, or one of as many after it.
+_PLACE_BITS = 7
 _CLASS_BITS = 127
 _AFTER = CLASSES + 1
 _WORD = np.uint64(~_CLASS_BITS & (2**64 - 1))
@@ -62,31 +69,43 @@ def _tokens(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray
         yield start, end, tokens, cuts
 
 
-def _counted(keys: np.ndarray) -> pa.RecordBatch:
-    found, n = np.unique(keys, return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n.astype(np.int64))], names=["key", "n"])
-
+def _blocks(docs: DataFrame) -> DataFrame:
+    """All texts as stored blocks: ``words``, distinct, and ``at``, the place in them of every token."""
 
-def _task_counts(docs: DataFrame, keys_of) -> DataFrame:
-    """How often each key that ``keys_of`` finds in the tokens occurs, in parts: ``key, n``."""
+    def block(held: list[np.ndarray]) -> pa.RecordBatch:
+        found = pa.array(np.concatenate(held)).dictionary_encode()
+        columns = [found.dictionary.to_numpy().tobytes(), found.indices.to_numpy().astype(np.int32).tobytes()]
+        return pa.RecordBatch.from_arrays([pa.array([c], pa.binary()) for c in columns], names=["words", "at"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
             for _, _, tokens, _ in _tokens(batch.column(0)):
-                held.append(keys_of(tokens))
-                size += len(held[-1])
-                if size > HELD_TOKENS:
-                    yield _counted(np.concatenate(held))
+                held.append(tokens)
+                size += len(tokens)
+                if size >= BLOCK_TOKENS:
+                    yield block(held)
                     held, size = [], 0
         if held:
-            yield _counted(np.concatenate(held))
+            yield block(held)
+
+    return saved(docs.select("text").mapInArrow(lambda b: released(run(b)), "words binary, at binary"), "word-blocks")
+
+
+def _each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The distinct words of every block, and the place in them of every token."""
+    for batch in batches:
+        for words, at in zip(*batch.columns, strict=True):
+            yield np.frombuffer(words.as_buffer(), np.uint64), np.frombuffer(at.as_buffer(), np.int32)
 
-    return docs.select("text").mapInArrow(run, "key long, n long")
 
+def _counts(key: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n.astype(np.int64))], names=["key", "n"])
 
-def _sums(docs: DataFrame, keys_of) -> DataFrame:
-    return _task_counts(docs, keys_of).groupBy("key").agg(F.sum("n").alias("n"))
+
+def _sums(rows: DataFrame, count) -> DataFrame:
+    """The sums of ``n`` by ``key`` over all batches that ``count`` makes of the rows."""
+    return rows.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
 @dataclass(frozen=True)
@@ -153,17 +172,22 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SW
     return own
 
 
-def _seed_classes(docs: DataFrame, words: np.ndarray) -> tuple[Numbered, np.ndarray]:
+def _seed_classes(blocks: DataFrame, words: np.ndarray) -> tuple[Numbered, np.ndarray]:
     """Classes of ``words`` (sorted) by exchange, and how often class follows class."""
     size = len(words) + 1
     units = Numbered(words, np.arange(len(words)), len(words))
 
-    def pairs_of(tokens: np.ndarray) -> np.ndarray:
-        own = units.of(tokens)
-        return (np.r_[units.of(np.array([_END])), own[:-1]] * size + own).astype(np.uint64)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        end = units.of(np.array([_END])).astype(np.int32)
+        n = np.zeros(size * size, dtype=np.int64)
+        for known, at in _each_block(batches):
+            own = units.of(known).astype(np.int32)[at]
+            n += np.bincount(np.r_[end, own[:-1]] * np.int32(size) + own, minlength=len(n))
+        used = np.flatnonzero(n)
+        yield _counts(used, n[used])
 
     pairs = np.zeros(size * size)
-    found = _sums(docs, pairs_of).toArrow()
+    found = _sums(blocks, count).toArrow()
     pairs[found["key"].to_numpy()] = found["n"].to_numpy()
     pairs = pairs.reshape(size, size)[:-1, :-1]
     classes = exchange_classes(pairs)
@@ -185,57 +209,99 @@ def _evidence(before: np.ndarray, after: np.ndarray) -> np.ndarray:
     return np.concatenate(sides)
 
 
-def _classified(docs: DataFrame, near: Numbered, evidence: np.ndarray) -> DataFrame:
+def _packed(row: np.ndarray, place: np.ndarray, n: np.ndarray, rows: int) -> pa.Array:
+    """For each of ``rows`` its places and their counts, as bytes; ``row`` ascends."""
+    entries = (n.astype(np.int64) << _PLACE_BITS) | place
+    cuts = 8 * np.searchsorted(row, np.arange(rows + 1))
+    return pa.Array.from_buffers(pa.large_binary(), rows, [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(entries)]).cast(pa.binary())
+
+
+def _unpacked(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, place and count of all that ``_packed`` put into the column."""
+    column = column.cast(pa.large_binary())
+    cuts = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
+    entries = np.frombuffer(column.buffers()[2] or b"", np.uint8)[cuts[0] : cuts[-1]].view(np.int64)
+    return np.repeat(np.arange(len(column)), np.diff(cuts) // 8), entries & _CLASS_BITS, entries >> _PLACE_BITS
+
+
+def _neighbours(blocks: DataFrame, near: Numbered) -> DataFrame:
+    """For each distinct word of a block, how often each class is before and after it: ``key, beside``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        end = near.of(np.array([_END])).astype(np.uint8)
+        for words, at in _each_block(batches):
+            classes = near.of(words).astype(np.uint8)[at]
+            before = np.r_[end, classes[:-1]]
+            # The first word of a text follows an end token; let it be its own text's.
+            after = np.r_[classes[1:], classes[:1]]
+            ends = np.flatnonzero(at == np.flatnonzero(words == _END)[0])
+            after[ends] = classes[np.r_[0, ends[:-1] + 1]]
+            own = at.astype(np.int64) << _PLACE_BITS
+            found, n = np.unique(np.r_[own | before, own | (after + np.uint8(_AFTER))], return_counts=True)
+            beside = _packed(found >> _PLACE_BITS, found & _CLASS_BITS, n, len(words))
+            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), beside], names=["key", "beside"])
+
+    return blocks.mapInArrow(lambda b: released(run(b)), "key long, beside binary")
+
+
+def _whole_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Words and the sums of what is beside them, from rows in which a word's parts adjoin."""
+    last, rest = np.zeros(0, dtype=np.int64), np.zeros((0, 2 * _AFTER))
+    for batch in batches:
+        for start in range(0, len(batch), ROWS_AT_ONCE):
+            part = batch.slice(start, ROWS_AT_ONCE)
+            keys = np.r_[last, part.column(0).to_numpy()]
+            new = np.r_[True, keys[1:] != keys[:-1]]
+            word = np.cumsum(new) - 1
+            row, place, n = _unpacked(part.column(1))
+            size = word[-1] + 1
+            counts = np.bincount(word[len(last) :][row] * 2 * _AFTER + place, weights=n, minlength=size * 2 * _AFTER)
+            counts = counts.reshape(size, 2 * _AFTER)
+            counts[: len(last)] += rest
+            # The last word may go on in the next rows.
+            keys = keys[new]
+            yield keys[:-1], counts[:-1]
+            last, rest = keys[-1:], counts[-1:].copy()
+    yield last, rest
+
+
+def _classified(blocks: DataFrame, near: Numbered, evidence: np.ndarray) -> DataFrame:
     """Every word with the class that its neighbours' classes speak for.
 
-    Returns ``key, n, class`` and ``beside``, the counts of the neighbours'
-    classes (at most two for each class), as a stored table.
+    Returns ``key, n, class`` and ``beside``, the packed counts of the
+    neighbours' classes (at most two for each class), as a stored table.
     """
 
-    def keys_of(tokens: np.ndarray) -> np.ndarray:
-        classes = near.of(tokens)
-        before = np.r_[near.of(np.array([_END])), classes[:-1]]
-        # The first word of a text follows an end token; let it be its own text's.
-        after = np.r_[classes[1:], classes[:1]]
-        ends = np.flatnonzero(tokens == _END)
-        after[ends] = classes[np.r_[0, ends[:-1] + 1]]
-        return np.r_[tokens | before.astype(np.uint64), tokens | (after + _AFTER).astype(np.uint64)]
-
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            beside = batch.column(1)
-            found = beside.flatten()
-            place, n = found.field("place").to_numpy(), found.field("n").to_numpy()
-            row = np.repeat(np.arange(len(batch)), beside.value_lengths().to_numpy())
-            counts = np.bincount(row * len(evidence) + place, weights=n, minlength=len(batch) * len(evidence))
-            counts = counts.reshape(len(batch), len(evidence))
+        for keys, counts in _whole_words(batches):
+            row, place = np.nonzero(counts)
             columns = [
-                batch.column(0),
+                pa.array(keys),
                 pa.array(counts[:, :_AFTER].sum(axis=1).astype(np.int64)),
                 pa.array(np.argmax(counts @ evidence, axis=1).astype(np.int32)),
-                beside,
+                _packed(row, place, counts[row, place], len(keys)),
             ]
             yield pa.RecordBatch.from_arrays(columns, names=["key", "n", "class", "beside"])
 
-    place = F.col("key").bitwiseAND(F.lit(_CLASS_BITS)).cast("int")
-    beside = (
-        _task_counts(docs, keys_of)
-        .select(F.col("key").bitwiseAND(F.lit(~_CLASS_BITS)).alias("key"), place.alias("place"), "n")
-        .repartition("key")
-        .groupBy("key", "place")
-        .agg(F.sum("n").alias("n"))
-        .groupBy("key")
-        .agg(F.collect_list(F.struct("place", "n")).alias("beside"))
-    )
-    return saved(beside.mapInArrow(classify, "key long, n long, class int, beside array<struct<place:int,n:long>>"), "word-classes")
+    parts = _neighbours(blocks, near).repartition("key").sortWithinPartitions("key")
+    return saved(parts.mapInArrow(lambda b: released(classify(b)), "key long, n long, class int, beside binary"), "word-classes")
 
 
 def _beside_classes(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """How often each class is before, and after, the words of each class."""
-    counts = np.zeros((2 * _AFTER, CLASSES))
-    places = words.select("class", F.explode("beside").alias("b")).groupBy("class", "b.place").agg(F.sum("b.n").alias("n"))
-    found = places.toArrow()
-    counts[found["place"].to_numpy(), found["class"].to_numpy()] = found["n"].to_numpy()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(2 * _AFTER * CLASSES)
+        for batch in batches:
+            row, place, n = _unpacked(batch.column(1))
+            sums += np.bincount(place * CLASSES + batch.column(0).to_numpy()[row], weights=n, minlength=len(sums))
+        used = np.flatnonzero(sums)
+        yield _counts(used, sums[used])
+
+    found = _sums(words.select("class", "beside"), count).toArrow()
+    counts = np.zeros(2 * _AFTER * CLASSES)
+    counts[found["key"].to_numpy()] = found["n"].to_numpy()
+    counts = counts.reshape(2 * _AFTER, CLASSES)
     return counts[:_AFTER], counts[_AFTER:]
 
 
@@ -269,17 +335,23 @@ def fit_class_model(docs: DataFrame, rounds: int = ROUNDS) -> ClassModel:
     neighbours.  The driver gets at most ``HEAD_WORDS`` words and one count
     for each pair of classes or of ``SEED_WORDS``.
     """
-    counts = saved(_sums(docs, lambda tokens: tokens), "word-counts")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, at in _each_block(batches):
+            yield _counts(words, np.bincount(at, minlength=len(words)))
+
+    blocks = _blocks(docs)
+    counts = saved(_sums(blocks, count), "word-counts")
     by_count = counts.groupBy("n").agg(F.count("*").alias("words")).toPandas().sort_values("n", ascending=False)
     n_tokens, n_words = int((by_count["n"] * by_count["words"]).sum()), int(by_count["words"].sum())
     inside = by_count["n"][by_count["words"].cumsum() <= HEAD_WORDS]
     least = int(inside.min()) if len(inside) else 2**62
     head, n = _head(counts, least)
-    near, moves = _seed_classes(docs, np.unique(np.r_[head[np.lexsort((head, -n))[:SEED_WORDS]], _END]))
+    near, moves = _seed_classes(blocks, np.unique(np.r_[head[np.lexsort((head, -n))[:SEED_WORDS]], _END]))
     before, after = np.zeros((2, _AFTER, CLASSES))
     before[:-1], after[:-1] = moves, moves.T
     for turn in range(rounds):
-        words = _classified(docs, near, _evidence(before, after))
+        words = _classified(blocks, near, _evidence(before, after))
         before, after = _beside_classes(words)
         head, n, classes = _head(words.select("key", "n", "class"), least)
         if turn < rounds - 1:

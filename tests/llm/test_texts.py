@@ -195,6 +195,26 @@ def test_words_of_like_use_share_a_class(spark):
     assert len(set(own[:4])) == len(set(own[4:])) == 1 and own[0] != own[4]
 
 
+def test_each_word_of_a_block_is_one_row(spark):
+    lines = [f"the {w} of the {v}" for w in "abcdefg" for v in "hijklmn"]
+    near = class_lm.Numbered(*np.unique(next(class_lm._tokens(pa.array(["a b c d e f g"])))[2], return_index=True), class_lm.CLASSES)
+    rows = class_lm._neighbours(class_lm._blocks(docs(spark, lines).coalesce(1)), near).collect()
+    assert len(rows) == len({r["key"] for r in rows}) == 17
+
+
+def test_neighbours_of_a_word_add_up_over_batches(monkeypatch):
+    monkeypatch.setattr(class_lm, "ROWS_AT_ONCE", 2)
+    keys = [3, 3, 3, 3, 3, 5, 6, 6, 9]
+    beside = class_lm._packed(np.arange(9), np.array([1, 1, 2, 1, 121, 0, 7, 7, 8]), np.arange(1, 10), 9)
+    whole = pa.RecordBatch.from_arrays([pa.array(keys), beside], names=["key", "beside"])
+    found = {}
+    for words, counts in class_lm._whole_words([whole.slice(0, 3), whole.slice(3, 0), whole.slice(3)]):
+        for word, n in zip(words.tolist(), counts, strict=True):
+            assert word not in found
+            found[word] = {p: n[p] for p in np.flatnonzero(n).tolist()}
+    assert found == {3: {1: 7, 2: 3, 121: 5}, 5: {0: 6}, 6: {7: 15}, 9: {8: 9}}
+
+
 def test_toxicity_learns_and_softens(spark):
     texts = {i: f"{prose(i, 12)} You {'blorkel' if i % 3 == 0 else 'person'} there. {prose(i, 5)}" for i in range(90)}
     table = docs(spark, texts)
