@@ -56,17 +56,14 @@ def write_fact_batch(spark: SparkSession, batch: DataFrame, batch_id: int, wh: W
             top = read_fact(spark, wh).where(F.col("trip_key") > start).agg(F.max("trip_key")).first()[0]
             start = top if top is not None else start
         _record(spark, wh, stream, batch_id, start, "started")
-    rows = batch.persist()
-    try:
-        raw = trips.conform_raw(rows, carry=["_file", "_row"])
-        update = star.update_dimensions(spark, wh, raw)
-        facts = star.keyed_facts(spark, wh, raw, start, update.sizes)
-        if replay and table_exists(spark, wh.fact):
-            stored = read_fact(spark, wh).where(F.col("trip_key") > start).select("trip_key")
-            facts = facts.join(stored, "trip_key", "left_anti").select(*trips.FACT_COLUMNS)
-        append_rows(facts, wh.fact, trips.PARTITION_COLUMNS)
-    finally:
-        rows.unpersist()
+    # Reading the batch's files again costs less than holding their rows.
+    raw = trips.conform_raw(batch, carry=["_file", "_row"])
+    update = star.update_dimensions(spark, wh, raw)
+    facts = star.keyed_facts(spark, wh, raw, start, update.sizes)
+    if replay and table_exists(spark, wh.fact):
+        stored = read_fact(spark, wh).where(F.col("trip_key") > start).select("trip_key")
+        facts = facts.join(stored, "trip_key", "left_anti").select(*trips.FACT_COLUMNS)
+    append_rows(facts, wh.fact, trips.PARTITION_COLUMNS)
     _record(spark, wh, stream, batch_id, start, "finished")
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from stowage.plans import raw_load, reports, trips, zoned
 from stowage.plans.warehouse import Warehouse
-from stowage.sinks import overwrite_partitions
-from stowage.streaming import raw_ingest
+from stowage.sinks import append_rows, overwrite_partitions
+from stowage.streaming import facts, raw_ingest
 from stowage.streaming.facts import BATCH_SCHEMA, start_fact_append, write_fact_batch
 from stowage.streaming.quality import read_quality, start_raw_quality
 from stowage.streaming.raw_ingest import start_raw_ingest
@@ -162,6 +162,22 @@ def test_half_written_fact_batch_is_completed(spark, scratch_dir):
         assert sorted(r[0] for r in spark.read.parquet(half.fact).select("trip_key").collect()) == list(range(1, 11))
 
 
+def test_fact_batch_is_read_again_and_not_held(spark, scratch_dir, monkeypatch):
+    work = tempfile.mkdtemp(prefix="st-", dir=scratch_dir)
+    wh = Warehouse(work + "/wh")
+    delivered(spark, [trip()] * 3).write.parquet(work + "/landed")
+    batch = with_landing(spark.read.parquet(work + "/landed"), _schema(spark), "delivery_file")
+    held = []
+
+    def append(df, path, columns):
+        held.append(batch.is_cached)
+        append_rows(df, path, columns)
+
+    monkeypatch.setattr(facts, "append_rows", append)
+    write_fact_batch(spark, batch, 0, wh, "a")
+    assert held == [False] and spark.read.parquet(wh.fact).count() == 3
+
+
 def test_new_checkpoint_appends_to_an_existing_fact(spark, scratch_dir):
     work = tempfile.mkdtemp(prefix="st-", dir=scratch_dir)
     wh = Warehouse(work + "/wh")
