@@ -16,9 +16,14 @@ Work per step, none of it on the driver:
    document of each identical set goes on;
 3. test each document against the most central member of its prefix n-grams'
    lists, so that a group of near copies costs rows in proportion to its size;
-4. join the remaining pairs in the lists, between documents that the links of
+4. join the remaining pairs in short lists, between documents that the links of
    step 3 do not connect, and test those whose prefixes share enough;
-5. connected components of all links.
+5. give the documents of long lists new prefixes, by exact counts of their
+   n-grams, and repeat steps 3 and 4 with these.  Buckets of a large corpus hold
+   many n-grams each, so that their counts hardly tell a text's own n-grams from
+   those of its near copies; exact counts put the own ones first, and copies
+   that differ too much no longer meet;
+6. connected components of all links.
 """
 
 from __future__ import annotations
@@ -29,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowage.llm.components import connected_components
-from stowage.llm.id_marks import id_bit, is_marked, marked
+from stowage.llm.id_marks import id_bit, is_marked, marked, texts_of
 from stowage.llm.storage import saved
 from stowage.llm.words import find_words, mixed, ngrams, released, span_hashes, text_blocks
 
@@ -39,6 +44,8 @@ BUCKET_BITS = 18
 MOST_MATCHES = 8
 # Cost of testing a candidate, in list entries read.
 TEST_COST = 8.0
+# Lists with more documents of similar size are joined by exact counts.
+SHORT_LIST = 8
 
 
 def _grams(column: pa.Array, width: int):
@@ -197,6 +204,90 @@ def _plausible(pairs: DataFrame, unique: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _lists(profiles: DataFrame) -> DataFrame:
+    """The documents under each prefix n-gram that several have."""
+    listed = profiles.select(
+        F.col("doc_id").alias("id"), F.col("n_shingles").cast("int").alias("n"), "matches", F.posexplode("prefix").alias("at", "gram")
+    )
+    repeated = listed.groupBy("gram").agg(F.count("*").alias("entries")).where("entries > 1").select("gram")
+    return saved(listed.join(repeated, "gram"), "ngram-lists")
+
+
+def _central_links(docs: DataFrame, lists: DataFrame, profiles: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links between documents and the most central member of their lists."""
+    # The most central member of a list has the fewest rarer n-grams of its own.
+    centre = lists.groupBy("gram").agg(F.min(F.struct("at", "id", "n", "matches")).alias("c"))
+    centre = centre.select("gram", F.col("c.id").alias("v"), *[F.col(f"c.{c}").alias(f"c_{c}") for c in ("at", "n", "matches")])
+    # Each document is tested against the one centre that it shares most lists with.
+    best = (
+        lists.join(centre, "gram")
+        .where(F.col("id") != F.col("v"))
+        .where(_possible("n", "at", "c_n", "c_at", percent))
+        .groupBy(F.col("id").alias("u"), "v")
+        .agg(F.count("*").alias("shared"))
+        .groupBy("u")
+        .agg(F.max_by("v", F.struct("shared", "v")).alias("v"))
+    )
+    return saved(_linked(docs, _plausible(best, profiles, percent), width, percent), "ngram-central-links")
+
+
+def _open_lists(lists: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+    """The parts of lists, by size of set, whose members ``links`` do not all connect.
+
+    Sizes fall into classes so wide that linked documents are in one class or in
+    neighbouring ones.  Part ``c`` of a list holds class ``c``, and those of the
+    class below that may link with a larger set; ``members`` counts them.
+    """
+    size_class = f"CAST(floor(ln({{}}) / ln({100.1 / percent})) AS INT)"
+    largest = f"greatest({100 + percent} * (n - at) / {percent} - n, 1)"
+    groups = connected_components(links).select(F.col("node").alias("id"), F.col("component").alias("group"))
+    parts = (
+        lists.where(f"100 * (n - at) >= {percent} * n")
+        .join(groups, "id", "left")
+        .withColumn("group", F.coalesce("group", "id"))
+        .withColumn("class", F.expr(size_class.format("n")))
+        .withColumn("part", F.explode(F.expr(f"IF({size_class.format(largest)} > class, array(class, class + 1), array(class))")))
+    )
+    still_open = (
+        parts.groupBy("gram", "part")
+        .agg(F.count("*").alias("members"), F.min("group").alias("low"), F.max("group").alias("high"), F.max("class").alias("top"))
+        .where("low < high AND top = part")
+        .select("gram", "part", "members")
+    )
+    return saved(parts.join(still_open, ["gram", "part"]), "ngram-open-lists")
+
+
+def _meeting(lists: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(u, v)`` of unconnected documents in the same part of a list, which may link."""
+    x, y = (
+        lists.select("gram", "part", *[F.col(c).alias(f"{side}_{c}") for c in ("id", "n", "at", "group", "class")]) for side in "xy"
+    )
+    return (
+        x.join(y, ["gram", "part"])
+        .where("x_id < y_id AND x_group <> y_group AND part = greatest(x_class, y_class)")
+        .where(_first_shared("x_n", "x_at", "y_n", "y_at", percent))
+        .select(F.col("x_id").alias("u"), F.col("y_id").alias("v"))
+        .distinct()
+    )
+
+
+def _exact_profiles(docs: DataFrame, ids: DataFrame, width: int, percent: int) -> DataFrame:
+    """Prefixes of the documents in ``ids (doc_id)``, ordered by how many of them have an n-gram."""
+    sets = saved(_sets(docs, ids, width).join(ids, "doc_id", "left_semi"), "ngram-sets")
+    # Rows that repeat a doc_id keep their own sets.
+    own = ["doc_id", "set", "n_shingles"]
+    entries = sets.select("doc_id", F.xxhash64("grams").alias("set"), F.size("grams").alias("n_shingles"), F.explode("grams").alias("gram"))
+    counts = entries.groupBy("gram").agg(F.count("*").alias("n"))
+    need = f"CAST(({percent} * n_shingles + 99) div 100 AS INT)"
+    ordered = entries.join(counts, "gram").groupBy(*own).agg(F.sort_array(F.collect_set(F.struct("n", "gram"))).alias("ordered"))
+    return saved(
+        ordered.withColumn("matches", F.expr(f"least({MOST_MATCHES}, {need})")).select(
+            "doc_id", "n_shingles", "matches", F.expr(f"slice(ordered.gram, 1, n_shingles - {need} + matches)").alias("prefix")
+        ),
+        "ngram-exact-profiles",
+    )
+
+
 def ngram_components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents connected by n-gram similarity.
 
@@ -222,44 +313,19 @@ def ngram_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
         .select(*same_set, "first.*"),
         "ngram-unique",
     )
-    listed = unique.select(
-        F.col("doc_id").alias("id"), F.col("n_shingles").cast("int").alias("n"), "matches", F.posexplode("prefix").alias("at", "gram")
-    )
-    repeated = listed.groupBy("gram").agg(F.count("*").alias("entries")).where("entries > 1").select("gram")
-    lists = saved(listed.join(repeated, "gram"), "ngram-lists")
-
-    # The most central member of a list has the fewest rarer n-grams of its own.
-    centre = lists.groupBy("gram").agg(F.min(F.struct("at", "id", "n", "matches")).alias("c"))
-    centre = centre.select("gram", F.col("c.id").alias("v"), *[F.col(f"c.{c}").alias(f"c_{c}") for c in ("at", "n", "matches")])
-    # Each document is tested against the one centre that it shares most lists with.
-    best = (
-        lists.join(centre, "gram")
-        .where(F.col("id") != F.col("v"))
-        .where(_possible("n", "at", "c_n", "c_at", percent))
-        .groupBy(F.col("id").alias("u"), "v")
-        .agg(F.count("*").alias("shared"))
-        .groupBy("u")
-        .agg(F.max_by("v", F.struct("shared", "v")).alias("v"))
-    )
-    central = saved(_linked(docs, _plausible(best, unique, percent), width, percent), "ngram-central-links")
-
+    lists = _lists(unique)
+    central = _central_links(docs, lists, unique, width, percent)
     # Documents that these links connect need no test against each other.
-    groups = connected_components(central).select(F.col("node").alias("id"), F.col("component").alias("group"))
-    grouped = lists.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
-    open_lists = (
-        grouped.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("gram")
-    )
-    grouped = saved(grouped.join(open_lists, "gram", "left_semi"), "ngram-open-lists")
-    x = grouped.select("gram", *[F.col(c).alias(f"x_{c}") for c in ("id", "n", "at", "group")])
-    y = grouped.select("gram", *[F.col(c).alias(f"y_{c}") for c in ("id", "n", "at", "group")])
-    met = (
-        x.join(y, "gram")
-        .where("x_id < y_id AND x_group <> y_group")
-        .where(_first_shared("x_n", "x_at", "y_n", "y_at", percent))
-        .select(F.col("x_id").alias("u"), F.col("y_id").alias("v"))
-        .distinct()
-    )
-    links = central.unionByName(_linked(docs, _plausible(met, unique, percent), width, percent))
+    open_lists = _open_lists(lists, central, percent)
+    pairs = _plausible(_meeting(open_lists.where(f"members <= {SHORT_LIST}"), percent), unique, percent)
+
+    crowded = saved(open_lists.where(f"members > {SHORT_LIST}").select(F.col("id").alias("doc_id")).distinct(), "ngram-crowded")
+    texts = saved(texts_of(docs, crowded), "ngram-crowded-texts")
+    exact = _exact_profiles(texts, crowded, width, percent)
+    lists = _lists(exact)
+    central = central.unionByName(_central_links(texts, lists, exact, width, percent))
+    pairs = pairs.unionByName(_plausible(_meeting(_open_lists(lists, central, percent), percent), exact, percent))
+    links = central.unionByName(_linked(docs, pairs, width, percent))
     found = connected_components(links)
     sets = (
         unique.select(*same_set, F.col("doc_id").alias("node"))

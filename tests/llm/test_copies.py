@@ -84,6 +84,25 @@ def test_rows_grow_with_the_group(spark, monkeypatch):
         assert sum(joined) <= 2 * len(texts)
 
 
+def test_copies_that_differ_too_much_hardly_meet(spark, monkeypatch):
+    """In a large corpus a bucket's count says little about one n-gram; pairs still grow with the group."""
+    counts = np.random.default_rng(1).poisson(1000, 1 << ngram_join.BUCKET_BITS)
+    monkeypatch.setattr(ngram_join, "_bucket_counts", lambda docs, width: counts)
+    met = []
+    plausible = ngram_join._plausible
+
+    def counted(pairs, profiles, percent):
+        met.append(pairs.count())
+        return plausible(pairs, profiles, percent)
+
+    monkeypatch.setattr(ngram_join, "_plausible", counted)
+    base = prose(1, 200)
+    texts = dict(enumerate([_edited(base, 9, k) for k in range(150)] + [_edited(base, 1 + k % 5, 1000 + k) for k in range(50)]))
+    rows = ngram_components(docs(spark, texts)).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == _groups(texts, 5, 80)
+    assert sum(met) <= 4 * len(texts)
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 130)] + [(5, 5)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "u long, v long")).collect()}
